@@ -21,6 +21,9 @@ PADDED_NUMBER_PATTERN = r"(?i)^\s*[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infini
 
 DEFAULT_THRESHOLD = 0.7
 
+# The number grammar for whole-text matching in SQL engines with RE2 syntax.
+NUMBER_REGEX_SQL = r"(?i)[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity|nan)"
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c

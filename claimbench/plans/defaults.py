@@ -108,3 +108,15 @@ def busiest_batches(t: Tables, n: int = 2) -> list[str]:
 def default_scope(t: Tables) -> Scope:
     organization, project = busiest_benchmark(t)
     return Scope(organization=organization, project=project, standard=busiest_standard(t))
+
+# Common table expressions of the default parameters: the busiest benchmark (org,
+# project), the busiest standard (standard) and the default period (t0, t1), as SQL.
+SCOPE_CTES_SQL = f"""
+bench AS ({BUSIEST_BENCHMARK_SQL}),
+std AS ({BUSIEST_STANDARD_SQL}),
+scope AS (
+  SELECT bench.organization_id AS org, bench.name AS project, std.standard AS standard,
+         TIMESTAMPTZ '{DEFAULT_START.isoformat()} 00:00:00+00' AS t0,
+         TIMESTAMPTZ '{DEFAULT_END.isoformat()} 00:00:00+00' AS t1
+  FROM bench, std
+)"""

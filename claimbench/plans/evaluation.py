@@ -31,7 +31,8 @@ from claimbench.operators.records import invalid_job_records
 from claimbench.operators.sampling import balance_classes, sample_labels
 from claimbench.operators.scoring import add_prediction
 from claimbench.operators.selection import latest_per_key, limit_claims, result_candidates
-from claimbench.plans.defaults import Scope, default_scope
+from claimbench.plans.defaults import SCOPE_CTES_SQL, Scope, default_scope
+from claimbench.plans.measurement import METRICS_SELECT_SQL, score_sql
 from claimbench.schemas import JOB_RECORD
 from claimbench.sources.tables import Tables, load_tables
 
@@ -182,3 +183,102 @@ def evaluate_all_benchmarks(spark: SparkSession, source_dir: str) -> DataFrame:
     t = load_tables(spark, source_dir)
     s = default_scope(t)
     return evaluate_all(t, s.organization, s.start, s.end, s.independent_only, s.first_claim_only, s.threshold)
+
+
+# --- reference SQL ------------------------------------------------------------------
+
+# Claims of the busiest benchmark's patents (patents must exist, as for job records).
+_PROJECT_CLAIM_CTES_SQL = f"""{SCOPE_CTES_SQL},
+members AS (
+  SELECT pp.id AS membership_id, pp.patent_id FROM project_patents pp JOIN projects p ON p.id = pp.project_id
+  WHERE p.name = (SELECT project FROM scope) AND p.organization_id = (SELECT org FROM scope)
+),
+pclaims AS (SELECT * FROM patent_claims WHERE patent_id IN (SELECT patent_id FROM members))"""
+
+EVALUATE_PROJECT_SQL = f"""WITH {_PROJECT_CLAIM_CTES_SQL},
+labels AS (
+  SELECT claim_id, max(expected_essentiality) AS label FROM claim_labels
+  WHERE standard = (SELECT standard FROM scope) AND expected_essentiality IN (0, 1)
+    AND claim_id IN (SELECT id FROM pclaims)
+  GROUP BY claim_id
+),
+eligible AS (SELECT id FROM pclaims WHERE is_independent AND patent_id IN (SELECT id FROM patents)),
+cand AS (
+  SELECT j.id AS job_id, j.claim_id, j.created_at, r.essentiality_likelihood
+  FROM jobs j JOIN job_results r ON r.job_id = j.id
+  WHERE r.standard = (SELECT standard FROM scope)
+    AND j.created_at >= (SELECT t0 FROM scope) AND j.created_at <= (SELECT t1 FROM scope)
+    AND j.claim_id IN (SELECT claim_id FROM labels) AND j.claim_id IN (SELECT id FROM eligible)
+),
+latest AS (
+  SELECT * FROM cand
+  QUALIFY row_number() OVER (PARTITION BY claim_id ORDER BY created_at DESC NULLS FIRST, job_id DESC, essentiality_likelihood DESC NULLS LAST) = 1
+),
+scored AS (
+  SELECT lb.label, CASE WHEN coalesce({score_sql("l.essentiality_likelihood")}, 0.0) > 0.7 THEN 1 ELSE 0 END AS prediction
+  FROM latest l JOIN labels lb USING (claim_id)
+),
+counts AS (
+  SELECT count(*) FILTER (WHERE label = 1 AND prediction = 1) AS tp, count(*) FILTER (WHERE label = 0 AND prediction = 0) AS tn,
+         count(*) FILTER (WHERE label = 0 AND prediction = 1) AS fp, count(*) FILTER (WHERE label = 1 AND prediction = 0) AS fn
+  FROM scored
+)
+SELECT {METRICS_SELECT_SQL} FROM counts WHERE tp + tn + fp + fn > 0"""
+
+PROJECT_JOB_STATS_SQL = f"""WITH {_PROJECT_CLAIM_CTES_SQL},
+kept AS (
+  SELECT DISTINCT c.id AS claim_id, c.patent_id
+  FROM pclaims c JOIN jobs j ON j.claim_id = c.id
+  WHERE c.is_independent
+    AND j.created_at >= (SELECT t0 FROM scope) AND j.created_at <= (SELECT t1 FROM scope)
+    AND EXISTS (SELECT 1 FROM job_results r WHERE r.job_id = j.id AND r.standard = (SELECT standard FROM scope))
+)
+SELECT count(DISTINCT claim_id) AS total_jobs, count(DISTINCT patent_id) AS unique_patents FROM kept"""
+
+EVALUATE_ALL_BENCHMARKS_SQL = f"""WITH {SCOPE_CTES_SQL},
+names AS (
+  SELECT DISTINCT name AS project_name FROM projects
+  WHERE organization_id = (SELECT org FROM scope) AND is_benchmark AND name IS NOT NULL AND name <> ''
+),
+members AS (
+  SELECT n.project_name, pp.id AS membership_id, pp.patent_id
+  FROM names n JOIN projects p ON p.name = n.project_name AND p.organization_id = (SELECT org FROM scope)
+  JOIN project_patents pp ON pp.project_id = p.id
+),
+name_standards AS (
+  SELECT DISTINCT m.project_name, r.standard FROM members m JOIN jobs j ON j.project_patent_id = m.membership_id
+  JOIN job_results r ON r.job_id = j.id WHERE r.standard IS NOT NULL
+),
+name_claims AS (
+  SELECT DISTINCT m.project_name, c.id AS claim_id FROM members m JOIN patent_claims c ON c.patent_id = m.patent_id
+  WHERE c.is_independent AND c.patent_id IN (SELECT id FROM patents)
+),
+labels AS (
+  SELECT claim_id, standard, max(expected_essentiality) AS label FROM claim_labels
+  WHERE standard IS NOT NULL AND expected_essentiality IN (0, 1) GROUP BY claim_id, standard
+),
+wanted AS (
+  SELECT nc.project_name, l.claim_id, l.standard, l.label FROM name_claims nc JOIN labels l USING (claim_id)
+  JOIN name_standards ns ON ns.project_name = nc.project_name AND ns.standard = l.standard
+),
+cand AS (
+  SELECT w.project_name, w.standard, w.claim_id, w.label, j.id AS job_id, j.created_at, r.essentiality_likelihood
+  FROM wanted w JOIN jobs j ON j.claim_id = w.claim_id JOIN job_results r ON r.job_id = j.id AND r.standard = w.standard
+  WHERE j.created_at >= (SELECT t0 FROM scope) AND j.created_at <= (SELECT t1 FROM scope)
+),
+latest AS (
+  SELECT * FROM cand
+  QUALIFY row_number() OVER (PARTITION BY project_name, standard, claim_id ORDER BY created_at DESC NULLS FIRST, job_id DESC, essentiality_likelihood DESC NULLS LAST) = 1
+),
+scored AS (
+  SELECT project_name, standard, label,
+         CASE WHEN coalesce({score_sql("essentiality_likelihood")}, 0.0) > 0.7 THEN 1 ELSE 0 END AS prediction
+  FROM latest
+),
+counts AS (
+  SELECT project_name, standard,
+         count(*) FILTER (WHERE label = 1 AND prediction = 1) AS tp, count(*) FILTER (WHERE label = 0 AND prediction = 0) AS tn,
+         count(*) FILTER (WHERE label = 0 AND prediction = 1) AS fp, count(*) FILTER (WHERE label = 1 AND prediction = 0) AS fn
+  FROM scored GROUP BY project_name, standard
+)
+SELECT project_name, standard, {METRICS_SELECT_SQL} FROM counts"""

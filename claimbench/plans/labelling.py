@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimbench.operators import labels
-from claimbench.plans.defaults import busiest_standard, default_scope
+from claimbench.plans.defaults import SCOPE_CTES_SQL, busiest_standard, default_scope
 from claimbench.session import output_dir
 from claimbench.sources import manifests, sheets
 from claimbench.sources.sinks import write_parquet
@@ -101,3 +101,85 @@ def build_and_save_label_set(t: Tables, manifest_path: str) -> DataFrame:
 def build_label_set(spark: SparkSession, source_dir: str) -> DataFrame:
     t = load_tables(spark, source_dir)
     return build_and_save_label_set(t, output_dir(spark, "sheet-manifest"))
+
+
+# --- reference SQL ------------------------------------------------------------------
+
+BINARY_LABELS_SQL = f"""WITH {SCOPE_CTES_SQL}
+SELECT claim_id, expected_essentiality AS label FROM claim_labels
+WHERE standard = (SELECT standard FROM scope) AND expected_essentiality IN (0, 1)"""
+
+MERGE_LABEL_SETS_SQL = """
+SELECT claim_id, standard, max(expected_essentiality) AS label, count(*) AS n_rows,
+       max(expected_essentiality) <> min(expected_essentiality) AS conflicting
+FROM claim_labels WHERE standard IS NOT NULL AND expected_essentiality IN (0, 1)
+GROUP BY claim_id, standard"""
+
+PROJECT_LABELS_SQL = f"""WITH {SCOPE_CTES_SQL}
+SELECT claim_id, max(expected_essentiality) AS label FROM claim_labels
+WHERE standard = (SELECT standard FROM scope) AND expected_essentiality IN (0, 1)
+  AND claim_id IN (
+    SELECT c.id FROM patent_claims c WHERE c.patent_id IN (
+      SELECT pp.patent_id FROM project_patents pp JOIN projects p ON p.id = pp.project_id
+      WHERE p.name = (SELECT project FROM scope) AND p.organization_id = (SELECT org FROM scope)))
+GROUP BY claim_id"""
+
+LABEL_CONFLICTS_SQL = """
+WITH per_value AS (
+  SELECT claim_id, standard, expected_essentiality AS v, count(*) AS n FROM claim_labels GROUP BY ALL
+),
+per_pair AS (
+  SELECT claim_id, standard, sum(n) AS n_rows,
+         coalesce(sum(n) FILTER (WHERE v = 1), 0) AS n_positive,
+         coalesce(sum(n) FILTER (WHERE v = 0), 0) AS n_negative,
+         coalesce(sum(n) FILTER (WHERE v IS NULL OR v NOT IN (0, 1)), 0) AS n_other,
+         max(n) AS most_repeats
+  FROM per_value GROUP BY claim_id, standard
+)
+SELECT claim_id, standard, n_rows, n_positive, n_negative, n_other FROM per_pair
+WHERE (n_positive > 0 AND n_negative > 0) OR most_repeats > 1 OR n_other > 0"""
+
+UNSCORED_LABELLED_CLAIMS_SQL = """
+WITH labels AS (
+  SELECT claim_id, standard, max(expected_essentiality) AS label FROM claim_labels
+  WHERE standard IS NOT NULL AND expected_essentiality IN (0, 1) GROUP BY claim_id, standard
+)
+SELECT l.claim_id, l.standard, l.label,
+       EXISTS (SELECT 1 FROM jobs j WHERE j.claim_id = l.claim_id) AS has_jobs,
+       EXISTS (SELECT 1 FROM patent_claims c WHERE c.id = l.claim_id) AS known_claim
+FROM labels l
+WHERE NOT EXISTS (
+  SELECT 1 FROM jobs j JOIN job_results r ON r.job_id = j.id WHERE j.claim_id = l.claim_id AND r.standard = l.standard)"""
+
+READ_LABEL_MANIFEST_SQL = """
+SELECT manifest_id, 1 AS label, unnest(true_positives) AS claim_id FROM label_manifests
+UNION ALL
+SELECT manifest_id, 0 AS label, unnest(true_negatives) AS claim_id FROM label_manifests"""
+
+EXPORT_LABEL_MANIFEST_SQL = f"""WITH {SCOPE_CTES_SQL}
+SELECT claim_id, max(expected_essentiality) AS label FROM claim_labels
+WHERE standard = (SELECT standard FROM scope) AND expected_essentiality IN (0, 1) GROUP BY claim_id"""
+
+COMPLETE_LABEL_SHEET_ROWS_SQL = """
+SELECT sheet, publication_number, claim_number FROM label_sheets
+WHERE publication_number IS NOT NULL AND claim_number IS NOT NULL"""
+
+RESOLVE_CLAIM_IDS_SQL = """
+SELECT s.sheet, s.publication_number, s.claim_number, c.id AS claim_id
+FROM label_sheets s
+LEFT JOIN (patents p JOIN patent_claims c ON c.patent_id = p.id)
+  ON p.publication_number = s.publication_number AND c.number_in_patent = s.claim_number
+WHERE s.publication_number IS NOT NULL AND s.claim_number IS NOT NULL"""
+
+BUILD_LABEL_SET_SQL = """
+SELECT s.sheet AS label, c.id AS claim_id, s.publication_number, s.claim_number
+FROM label_sheets s
+JOIN patents p ON p.publication_number = s.publication_number
+JOIN patent_claims c ON c.patent_id = p.id AND c.number_in_patent = s.claim_number"""
+
+LABEL_LISTS_SQL = f"""
+WITH resolved AS ({BUILD_LABEL_SET_SQL}),
+classes AS (SELECT 'TRUE POSITIVES' AS label UNION ALL SELECT 'TRUE NEGATIVES')
+SELECT c.label, coalesce(list_sort(list(r.claim_id) FILTER (WHERE r.claim_id IS NOT NULL)), []) AS claim_ids,
+       count(r.claim_id) AS n_ids
+FROM classes c LEFT JOIN resolved r USING (label) GROUP BY c.label"""

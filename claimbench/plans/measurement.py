@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimbench.functions.scores import DEFAULT_THRESHOLD, is_finite, parse_score, parse_score_strict, predict
+from claimbench.functions.scores import NUMBER_REGEX_SQL, DEFAULT_THRESHOLD, is_finite, parse_score, parse_score_strict, predict
 from claimbench.operators import catalogue, metrics, selection
 from claimbench.operators.labels import claim_label_set
 from claimbench.operators.scoring import scored_claims
-from claimbench.plans.defaults import busiest_batches, busiest_standard
+from claimbench.plans.defaults import BUSIEST_BATCHES_SQL, SCOPE_CTES_SQL, busiest_batches, busiest_standard
 from claimbench.sources.tables import Tables, load_tables
 
 QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
@@ -190,3 +190,256 @@ def batch_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
     t = load_tables(spark, source_dir)
     a, b = busiest_batches(t, 2)
     return batch_agreement_of(t, busiest_standard(t), a, b)
+
+
+# --- reference SQL ------------------------------------------------------------------
+# Each constant states in SQL what the job of the same name returns over the source
+# tables (registered as views under their names); tests compare the two.
+
+
+
+def score_sql(expr: str) -> str:
+    """SQL of the parsed score of a text expression (null unless it is a number)."""
+    return f"CASE WHEN regexp_full_match({expr}, '{NUMBER_REGEX_SQL}') THEN TRY_CAST({expr} AS DOUBLE) END"
+
+
+# The scored set of the busiest standard: one row per labelled claim with its latest
+# finished job, parsed score and prediction at 0.7.
+SCORED_SET_CTES_SQL = f"""{SCOPE_CTES_SQL},
+cand AS (
+  SELECT j.id AS job_id, j.claim_id, j.created_at, j.batch_id, r.essentiality_likelihood
+  FROM jobs j JOIN job_results r ON r.job_id = j.id
+  WHERE r.standard = (SELECT standard FROM scope)
+),
+latest AS (
+  SELECT * FROM cand
+  QUALIFY row_number() OVER (PARTITION BY claim_id ORDER BY created_at DESC NULLS FIRST, job_id DESC, essentiality_likelihood DESC NULLS LAST) = 1
+),
+labels AS (
+  SELECT claim_id, max(expected_essentiality) AS label FROM claim_labels
+  WHERE standard = (SELECT standard FROM scope) AND expected_essentiality IN (0, 1)
+  GROUP BY claim_id
+),
+scored AS (
+  SELECT l.claim_id, l.job_id, l.essentiality_likelihood, lb.label, {score_sql("l.essentiality_likelihood")} AS score,
+         CASE WHEN coalesce({score_sql("l.essentiality_likelihood")}, 0.0) > 0.7 THEN 1 ELSE 0 END AS prediction
+  FROM latest l JOIN labels lb USING (claim_id)
+),
+counts AS (
+  SELECT count(*) FILTER (WHERE label = 1 AND prediction = 1) AS tp,
+         count(*) FILTER (WHERE label = 0 AND prediction = 0) AS tn,
+         count(*) FILTER (WHERE label = 0 AND prediction = 1) AS fp,
+         count(*) FILTER (WHERE label = 1 AND prediction = 0) AS fn
+  FROM scored
+)"""
+
+# The nine figures over a ``counts`` relation (with optional grouping columns first).
+METRICS_SELECT_SQL = """
+  tp + tn + fp + fn AS total_records,
+  CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp::DOUBLE / (tp + fp) END AS precision,
+  CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp::DOUBLE / (tp + fn) END AS recall,
+  CASE WHEN 2 * tp + fp + fn = 0 THEN 0.0 ELSE 2.0 * tp / (2 * tp + fp + fn) END AS f1,
+  (tp + tn)::DOUBLE / (tp + tn + fp + fn) AS accuracy,
+  tp, tn, fp, fn"""
+
+PARSE_SCORE_SQL = f"""
+SELECT job_id, essentiality_likelihood AS raw, {score_sql("essentiality_likelihood")} AS score FROM job_results
+"""
+
+PREDICT_ESSENTIAL_SQL = f"""
+SELECT job_id, essentiality_likelihood AS raw,
+       CASE WHEN coalesce({score_sql("essentiality_likelihood")}, 0.0) > 0.7 THEN 1 ELSE 0 END AS prediction
+FROM job_results
+"""
+
+CONFUSION_COUNTS_SQL = f"WITH {SCORED_SET_CTES_SQL} SELECT tp, tn, fp, fn FROM counts"
+
+CLASSIFICATION_METRICS_SQL = f"WITH {SCORED_SET_CTES_SQL} SELECT {METRICS_SELECT_SQL} FROM counts WHERE tp + tn + fp + fn > 0"
+
+PRECISION_RECALL_F1_SQL = f"""WITH {SCORED_SET_CTES_SQL}, m AS (SELECT {METRICS_SELECT_SQL} FROM counts WHERE tp + tn + fp + fn > 0)
+SELECT precision, recall, f1 FROM m"""
+
+OUTCOME_COUNTS_SQL = f"""WITH {SCORED_SET_CTES_SQL}
+SELECT 'FP' AS outcome, fp AS n FROM counts UNION ALL SELECT 'FN', fn FROM counts
+UNION ALL SELECT 'TP', tp FROM counts UNION ALL SELECT 'TN', tn FROM counts"""
+
+LABEL_COVERAGE_SQL = f"""WITH {SCORED_SET_CTES_SQL}
+SELECT count(*) AS n_rows, count(DISTINCT l.claim_id) AS n_claims, count(lb.label) AS n_labelled,
+       count(*) FILTER (WHERE lb.label = 1) AS n_positive, count(*) FILTER (WHERE lb.label = 0) AS n_negative
+FROM latest l LEFT JOIN labels lb USING (claim_id)"""
+
+# The scored set of every standard at once, latest job per (claim, standard).
+ALL_STANDARDS_SCORED_CTES_SQL = f"""
+cand AS (
+  SELECT j.id AS job_id, j.claim_id, j.created_at, r.standard, r.essentiality_likelihood
+  FROM jobs j JOIN job_results r ON r.job_id = j.id WHERE r.standard IS NOT NULL
+),
+latest AS (
+  SELECT * FROM cand
+  QUALIFY row_number() OVER (PARTITION BY claim_id, standard ORDER BY created_at DESC NULLS FIRST, job_id DESC, essentiality_likelihood DESC NULLS LAST) = 1
+),
+labels AS (
+  SELECT claim_id, standard, max(expected_essentiality) AS label FROM claim_labels
+  WHERE standard IS NOT NULL AND expected_essentiality IN (0, 1) GROUP BY claim_id, standard
+),
+scored AS (
+  SELECT l.standard, l.claim_id, lb.label, {score_sql("l.essentiality_likelihood")} AS score,
+         CASE WHEN coalesce({score_sql("l.essentiality_likelihood")}, 0.0) > 0.7 THEN 1 ELSE 0 END AS prediction
+  FROM latest l JOIN labels lb USING (claim_id, standard)
+)"""
+
+METRICS_BY_STANDARD_SQL = f"""WITH {ALL_STANDARDS_SCORED_CTES_SQL},
+counts AS (
+  SELECT standard,
+         count(*) FILTER (WHERE label = 1 AND prediction = 1) AS tp, count(*) FILTER (WHERE label = 0 AND prediction = 0) AS tn,
+         count(*) FILTER (WHERE label = 0 AND prediction = 1) AS fp, count(*) FILTER (WHERE label = 1 AND prediction = 0) AS fn
+  FROM scored GROUP BY standard
+)
+SELECT standard, {METRICS_SELECT_SQL} FROM counts"""
+
+
+def _grouped_metrics_sql(group_expr: str, group_name: str, where: str) -> str:
+    return f"""WITH {SCOPE_CTES_SQL},
+cand AS (
+  SELECT j.id AS job_id, j.claim_id, j.created_at, {group_expr} AS {group_name}, r.essentiality_likelihood
+  FROM jobs j JOIN job_results r ON r.job_id = j.id
+  WHERE r.standard = (SELECT standard FROM scope) AND {where}
+),
+latest AS (
+  SELECT * FROM cand
+  QUALIFY row_number() OVER (PARTITION BY claim_id, {group_name} ORDER BY created_at DESC NULLS FIRST, job_id DESC, essentiality_likelihood DESC NULLS LAST) = 1
+),
+labels AS (
+  SELECT claim_id, max(expected_essentiality) AS label FROM claim_labels
+  WHERE standard = (SELECT standard FROM scope) AND expected_essentiality IN (0, 1) GROUP BY claim_id
+),
+scored AS (
+  SELECT l.{group_name}, lb.label,
+         CASE WHEN coalesce({score_sql("l.essentiality_likelihood")}, 0.0) > 0.7 THEN 1 ELSE 0 END AS prediction
+  FROM latest l JOIN labels lb USING (claim_id)
+),
+counts AS (
+  SELECT {group_name},
+         count(*) FILTER (WHERE label = 1 AND prediction = 1) AS tp, count(*) FILTER (WHERE label = 0 AND prediction = 0) AS tn,
+         count(*) FILTER (WHERE label = 0 AND prediction = 1) AS fp, count(*) FILTER (WHERE label = 1 AND prediction = 0) AS fn
+  FROM scored GROUP BY {group_name}
+)
+SELECT {group_name}, {METRICS_SELECT_SQL} FROM counts"""
+
+
+METRICS_BY_BATCH_SQL = _grouped_metrics_sql("j.batch_id", "batch_id", "j.batch_id IS NOT NULL")
+METRICS_BY_MONTH_SQL = _grouped_metrics_sql(
+    "CAST(date_trunc('month', timezone('UTC', j.created_at)) AS DATE)", "month", "j.created_at IS NOT NULL"
+)
+
+METRICS_BY_CLAIM_KIND_SQL = f"""WITH {SCORED_SET_CTES_SQL},
+kinds AS (
+  SELECT s.label, s.prediction,
+         CASE WHEN c.is_independent THEN 'independent' WHEN NOT c.is_independent THEN 'dependent' ELSE 'unknown' END AS kind,
+         coalesce(c.number_in_patent = 1, false) AS first
+  FROM scored s JOIN patent_claims c ON c.id = s.claim_id
+),
+kcounts AS (
+  SELECT kind, first,
+         count(*) FILTER (WHERE label = 1 AND prediction = 1) AS tp, count(*) FILTER (WHERE label = 0 AND prediction = 0) AS tn,
+         count(*) FILTER (WHERE label = 0 AND prediction = 1) AS fp, count(*) FILTER (WHERE label = 1 AND prediction = 0) AS fn
+  FROM kinds GROUP BY kind, first
+)
+SELECT kind, first, {METRICS_SELECT_SQL} FROM kcounts"""
+
+THRESHOLD_SWEEP_SQL = f"""WITH {SCORED_SET_CTES_SQL},
+ladder AS (SELECT k / 20.0 AS threshold FROM range(0, 21) r(k)),
+swept AS (
+  SELECT t.threshold,
+         count(*) FILTER (WHERE s.label = 1 AND coalesce(s.score, 0.0) > t.threshold) AS tp,
+         count(*) FILTER (WHERE s.label = 0 AND NOT coalesce(s.score, 0.0) > t.threshold) AS tn,
+         count(*) FILTER (WHERE s.label = 0 AND coalesce(s.score, 0.0) > t.threshold) AS fp,
+         count(*) FILTER (WHERE s.label = 1 AND NOT coalesce(s.score, 0.0) > t.threshold) AS fn
+  FROM ladder t, scored s GROUP BY t.threshold
+)
+SELECT threshold, {METRICS_SELECT_SQL} FROM swept"""
+
+ROC_AUC_BY_STANDARD_SQL = f"""WITH {ALL_STANDARDS_SCORED_CTES_SQL},
+pairs AS (
+  SELECT p.standard,
+         sum(CASE WHEN coalesce(p.score, 0.0) > coalesce(n.score, 0.0) THEN 1.0
+                  WHEN coalesce(p.score, 0.0) = coalesce(n.score, 0.0) THEN 0.5 ELSE 0.0 END) AS wins
+  FROM scored p JOIN scored n ON p.standard = n.standard AND p.label = 1 AND n.label = 0
+  GROUP BY p.standard
+),
+sizes AS (
+  SELECT standard, count(*) FILTER (WHERE label = 1) AS n_positive, count(*) FILTER (WHERE label = 0) AS n_negative
+  FROM scored GROUP BY standard
+)
+SELECT s.standard, s.n_positive, s.n_negative, p.wins / (s.n_positive * s.n_negative) AS auc
+FROM sizes s JOIN pairs p USING (standard) WHERE s.n_positive > 0 AND s.n_negative > 0"""
+
+SCORE_CALIBRATION_BINS_SQL = f"""WITH {ALL_STANDARDS_SCORED_CTES_SQL}
+SELECT standard, CAST(least(floor(score * 10), 9) AS INTEGER) AS band, count(*) AS n,
+       avg(score) AS mean_score, avg(label::DOUBLE) AS positive_rate
+FROM scored WHERE isfinite(score) AND score >= 0 AND score <= 1
+GROUP BY standard, band"""
+
+SCORE_TEXT_ANOMALIES_SQL = f"""
+WITH forms AS (
+  SELECT CASE
+    WHEN essentiality_likelihood IS NULL THEN 'null'
+    WHEN essentiality_likelihood = '' THEN 'empty'
+    WHEN isfinite({score_sql("essentiality_likelihood")}) THEN 'number'
+    WHEN {score_sql("essentiality_likelihood")} IS NOT NULL THEN 'special'
+    WHEN regexp_full_match(regexp_replace(essentiality_likelihood, '^\\s+|\\s+$', '', 'g'), '{NUMBER_REGEX_SQL}') THEN 'padded'
+    ELSE 'other' END AS form
+  FROM job_results
+)
+SELECT form, count(*) AS n FROM forms GROUP BY form"""
+
+BEST_THRESHOLD_SQL = f"""WITH {ALL_STANDARDS_SCORED_CTES_SQL},
+cands AS (
+  SELECT DISTINCT standard, coalesce(score, 0.0) AS threshold FROM scored WHERE isfinite(coalesce(score, 0.0))
+  UNION SELECT DISTINCT standard, 0.7 FROM scored
+),
+curve AS (
+  SELECT c.standard, c.threshold,
+         count(*) FILTER (WHERE s.label = 1 AND coalesce(s.score, 0.0) > c.threshold) AS tp,
+         count(*) FILTER (WHERE s.label = 0 AND coalesce(s.score, 0.0) > c.threshold) AS fp,
+         count(*) FILTER (WHERE s.label = 1 AND NOT coalesce(s.score, 0.0) > c.threshold) AS fn
+  FROM cands c JOIN scored s USING (standard) GROUP BY c.standard, c.threshold
+),
+f AS (
+  SELECT standard, threshold,
+         CASE WHEN 2 * tp + fp + fn = 0 THEN 0.0 ELSE 2.0 * tp / (2 * tp + fp + fn) END AS f1,
+         CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp::DOUBLE / (tp + fp) END AS precision,
+         CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp::DOUBLE / (tp + fn) END AS recall
+  FROM curve
+)
+SELECT b.standard, b.threshold, b.f1, b.precision, b.recall, d.f1 AS f1_at_default
+FROM (SELECT * FROM f QUALIFY row_number() OVER (PARTITION BY standard ORDER BY f1 DESC, threshold) = 1) b
+JOIN f d ON d.standard = b.standard AND d.threshold = 0.7"""
+
+BATCH_AGREEMENT_SQL = f"""WITH {SCOPE_CTES_SQL},
+batches AS ({BUSIEST_BATCHES_SQL}),
+cand AS (
+  SELECT j.id AS job_id, j.claim_id, j.created_at, j.batch_id, r.essentiality_likelihood
+  FROM jobs j JOIN job_results r ON r.job_id = j.id
+  WHERE r.standard = (SELECT standard FROM scope) AND j.batch_id IN (SELECT batch_id FROM batches)
+),
+latest AS (
+  SELECT claim_id, batch_id, CASE WHEN coalesce({score_sql("essentiality_likelihood")}, 0.0) > 0.7 THEN 1 ELSE 0 END AS pred
+  FROM cand
+  QUALIFY row_number() OVER (PARTITION BY claim_id, batch_id ORDER BY created_at DESC NULLS FIRST, job_id DESC, essentiality_likelihood DESC NULLS LAST) = 1
+),
+a AS (SELECT claim_id, pred FROM latest WHERE batch_id = (SELECT batch_id FROM batches WHERE batch_rank = 1)),
+b AS (SELECT claim_id, pred FROM latest WHERE batch_id = (SELECT batch_id FROM batches WHERE batch_rank = 2)),
+labels AS (
+  SELECT claim_id, max(expected_essentiality) AS label FROM claim_labels
+  WHERE standard = (SELECT standard FROM scope) AND expected_essentiality IN (0, 1) GROUP BY claim_id
+)
+SELECT count(*) AS n_common, count(*) FILTER (WHERE a.pred = b.pred) AS n_agree,
+       count(*) FILTER (WHERE a.pred = 0 AND b.pred = 1) AS n_up, count(*) FILTER (WHERE a.pred = 1 AND b.pred = 0) AS n_down,
+       count(*) FILTER (WHERE l.label IS NOT NULL AND a.pred = l.label) AS correct_a,
+       count(*) FILTER (WHERE l.label IS NOT NULL AND b.pred = l.label) AS correct_b
+FROM a JOIN b USING (claim_id) LEFT JOIN labels l USING (claim_id)"""
+
+APPROX_SCORE_QUANTILE_COUNTS_SQL = f"""
+SELECT standard, count(*) AS n FROM job_results
+WHERE standard IS NOT NULL AND isfinite({score_sql("essentiality_likelihood")}) GROUP BY standard"""

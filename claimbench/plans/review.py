@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimbench.operators import inspection, metrics
 from claimbench.operators.scoring import scored_claims
 from claimbench.plans.defaults import busiest_standard
+from claimbench.plans.measurement import SCORED_SET_CTES_SQL
 from claimbench.session import output_dir
 from claimbench.sources.sinks import write_parquet
 from claimbench.sources.tables import Tables, load_tables
@@ -52,3 +53,50 @@ def export_error_cases(t: Tables, standard: str, path: str) -> DataFrame:
 def error_cases(spark: SparkSession, source_dir: str) -> DataFrame:
     t = load_tables(spark, source_dir)
     return export_error_cases(t, busiest_standard(t), output_dir(spark, "error-cases"))
+
+
+# --- reference SQL ------------------------------------------------------------------
+
+_TAGGED_CTES_SQL = f"""{SCORED_SET_CTES_SQL},
+tagged AS (
+  SELECT claim_id, job_id, essentiality_likelihood, label, prediction,
+         CASE WHEN label = 0 AND prediction = 1 THEN 'FP' WHEN label = 1 AND prediction = 0 THEN 'FN'
+              WHEN label = 1 AND prediction = 1 THEN 'TP' ELSE 'TN' END AS outcome
+  FROM scored
+),
+chosen AS (
+  SELECT t.*, r.essentiality_reasoning, r.implementation_likelihood, r.implementation_reasoning
+  FROM tagged t LEFT JOIN job_results r
+    ON r.job_id = t.job_id AND r.standard = (SELECT standard FROM scope)
+   AND r.essentiality_likelihood IS NOT DISTINCT FROM t.essentiality_likelihood
+  QUALIFY row_number() OVER (PARTITION BY t.claim_id ORDER BY r.essentiality_reasoning DESC NULLS LAST,
+                             r.implementation_likelihood DESC NULLS LAST, r.implementation_reasoning DESC NULLS LAST) = 1
+),
+detailed AS (
+  SELECT ch.*, c.number_in_patent AS claim_number, p.publication_number, c.text AS claim_text, c.is_independent
+  FROM chosen ch LEFT JOIN patent_claims c ON c.id = ch.claim_id LEFT JOIN patents p ON p.id = c.patent_id
+),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY outcome ORDER BY claim_id) AS position,
+         count(*) OVER (PARTITION BY outcome) AS n_in_outcome
+  FROM detailed
+)"""
+
+TAG_OUTCOMES_SQL = f"WITH {_TAGGED_CTES_SQL} SELECT claim_id, job_id, label, prediction, outcome FROM tagged"
+
+NUMBER_OUTCOMES_SQL = f"WITH {_TAGGED_CTES_SQL} SELECT claim_id, outcome, position, n_in_outcome FROM numbered"
+
+INSPECT_OUTCOME_SQL = f"""WITH {_TAGGED_CTES_SQL}
+SELECT position, n_in_outcome, job_id, claim_id, claim_number, publication_number, is_independent, claim_text,
+       essentiality_likelihood, implementation_likelihood, essentiality_reasoning, implementation_reasoning
+FROM numbered WHERE outcome = '{DEFAULT_OUTCOME}' AND position = 1"""
+
+FLAG_MISSING_REASONING_SQL = f"""WITH {_TAGGED_CTES_SQL}
+SELECT claim_id, outcome, coalesce(essentiality_reasoning, '') = '' AS no_essentiality_reasoning,
+       coalesce(implementation_reasoning, '') = '' AS no_implementation_reasoning
+FROM chosen"""
+
+ERROR_CASES_SQL = f"""WITH {_TAGGED_CTES_SQL}
+SELECT claim_id, job_id, outcome, claim_number, publication_number, claim_text, essentiality_likelihood,
+       essentiality_reasoning, implementation_reasoning
+FROM detailed WHERE outcome IN ('FP', 'FN')"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimbench.operators import filters, joins, labels, sampling, selection
-from claimbench.plans.defaults import DEFAULT_SEED, busiest_batches, busiest_standard, default_scope
+from claimbench.plans.defaults import BUSIEST_BATCHES_SQL, DEFAULT_SEED, SCOPE_CTES_SQL, busiest_batches, busiest_standard, default_scope
 from claimbench.sources.tables import load_tables
 
 DEFAULT_LIMIT = 100
@@ -154,3 +154,97 @@ def rescoring_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 100 most re-scored claims."""
     t = load_tables(spark, source_dir)
     return selection.rescoring_volume(t.jobs, 100)
+
+
+# --- reference SQL ------------------------------------------------------------------
+
+LATEST_JOB_PER_CLAIM_SQL = f"""WITH {SCOPE_CTES_SQL}
+SELECT j.claim_id, j.id AS job_id, j.created_at, j.batch_id, r.essentiality_likelihood
+FROM jobs j JOIN job_results r ON r.job_id = j.id
+WHERE r.standard = (SELECT standard FROM scope)
+QUALIFY row_number() OVER (PARTITION BY j.claim_id ORDER BY j.created_at DESC NULLS FIRST, j.id DESC, r.essentiality_likelihood DESC NULLS LAST) = 1"""
+
+LABELLED_JOBS_SQL = f"""WITH {SCOPE_CTES_SQL}
+SELECT id, claim_id, batch_id, created_at FROM jobs
+WHERE claim_id IN (SELECT claim_id FROM claim_labels WHERE standard = (SELECT standard FROM scope) AND expected_essentiality IN (0, 1))"""
+
+LABELS_WITH_JOBS_SQL = f"""WITH {SCOPE_CTES_SQL}
+SELECT claim_id, max(expected_essentiality) AS label FROM claim_labels
+WHERE standard = (SELECT standard FROM scope) AND expected_essentiality IN (0, 1)
+  AND claim_id IN (SELECT j.claim_id FROM jobs j JOIN job_results r ON r.job_id = j.id WHERE r.standard = (SELECT standard FROM scope))
+GROUP BY claim_id"""
+
+ATTACH_LABELS_SQL = f"""WITH latest AS ({LATEST_JOB_PER_CLAIM_SQL}),
+{SCOPE_CTES_SQL},
+labels AS (
+  SELECT claim_id, max(expected_essentiality) AS label FROM claim_labels
+  WHERE standard = (SELECT standard FROM scope) AND expected_essentiality IN (0, 1) GROUP BY claim_id
+)
+SELECT l.claim_id, l.job_id, l.essentiality_likelihood, lb.label FROM latest l JOIN labels lb USING (claim_id)"""
+
+LIMIT_CLAIMS_SQL = f"""SELECT * FROM ({LATEST_JOB_PER_CLAIM_SQL}) ORDER BY claim_id LIMIT {DEFAULT_LIMIT}"""
+
+JOBS_IN_PERIOD_SQL = f"""WITH {SCOPE_CTES_SQL}
+SELECT id, claim_id, project_patent_id, batch_id, created_at FROM jobs
+WHERE created_at >= (SELECT t0 FROM scope) AND created_at <= (SELECT t1 FROM scope)"""
+
+BATCH_JOBS_SQL = f"""WITH batches AS ({BUSIEST_BATCHES_SQL})
+SELECT id, claim_id, project_patent_id, batch_id, created_at FROM jobs
+WHERE batch_id = (SELECT batch_id FROM batches WHERE batch_rank = 1)"""
+
+STANDARD_RESULTS_SQL = f"""WITH {SCOPE_CTES_SQL}
+SELECT job_id, standard, essentiality_likelihood, implementation_likelihood FROM job_results
+WHERE standard = (SELECT standard FROM scope)"""
+
+INDEPENDENT_CLAIMS_SQL = "SELECT id, patent_id, number_in_patent FROM patent_claims WHERE is_independent"
+
+FIRST_CLAIMS_SQL = "SELECT id, patent_id, is_independent FROM patent_claims WHERE number_in_patent = 1"
+
+# Patent ids that are members of the busiest benchmark (by name within its organization).
+_MEMBER_PATENTS_SQL = """SELECT pp.patent_id FROM project_patents pp JOIN projects p ON p.id = pp.project_id
+  WHERE p.name = (SELECT project FROM scope) AND p.organization_id = (SELECT org FROM scope)"""
+
+PROJECT_CLAIMS_SQL = f"""WITH {SCOPE_CTES_SQL}
+SELECT c.id AS claim_id, c.patent_id, pat.publication_number, c.number_in_patent, c.is_independent
+FROM patent_claims c JOIN patents pat ON pat.id = c.patent_id
+WHERE c.patent_id IN ({_MEMBER_PATENTS_SQL})"""
+
+CLAIM_JOBS_SQL = f"""WITH claims AS ({PROJECT_CLAIMS_SQL})
+SELECT id AS job_id, claim_id, project_patent_id, batch_id, created_at FROM jobs WHERE claim_id IN (SELECT claim_id FROM claims)"""
+
+JOBS_WITH_RESULTS_SQL = """
+SELECT j.id AS job_id, j.claim_id, j.batch_id, j.created_at, r.standard, r.essentiality_likelihood, r.implementation_likelihood
+FROM jobs j LEFT JOIN job_results r ON r.job_id = j.id"""
+
+COMPLETED_JOBS_SQL = """
+SELECT j.id AS job_id, j.claim_id, j.batch_id, j.created_at, r.standard, r.essentiality_likelihood, r.implementation_likelihood
+FROM jobs j JOIN job_results r ON r.job_id = j.id"""
+
+# Membership ids of the busiest benchmark.
+_MEMBERSHIP_IDS_SQL = """SELECT pp.id FROM project_patents pp JOIN projects p ON p.id = pp.project_id
+  WHERE p.name = (SELECT project FROM scope) AND p.organization_id = (SELECT org FROM scope)"""
+
+PROJECT_RESULTS_SQL = f"""WITH {SCOPE_CTES_SQL}
+SELECT j.id AS job_id, j.claim_id, j.created_at, r.standard, r.essentiality_likelihood
+FROM jobs j JOIN job_results r ON r.job_id = j.id
+WHERE j.project_patent_id IN ({_MEMBERSHIP_IDS_SQL})"""
+
+PROJECT_STANDARDS_SQL = f"""SELECT DISTINCT standard FROM ({PROJECT_RESULTS_SQL})"""
+
+PENDING_NEWER_JOBS_SQL = """
+WITH flagged AS (
+  SELECT j.id, j.claim_id, j.created_at, j.id IN (SELECT job_id FROM job_results WHERE job_id IS NOT NULL) AS finished FROM jobs j
+),
+newest AS (
+  SELECT * FROM flagged QUALIFY row_number() OVER (PARTITION BY claim_id ORDER BY created_at DESC NULLS FIRST, id DESC) = 1
+),
+used AS (
+  SELECT * FROM flagged WHERE finished QUALIFY row_number() OVER (PARTITION BY claim_id ORDER BY created_at DESC NULLS FIRST, id DESC) = 1
+)
+SELECT n.claim_id, n.id AS newest_job_id, n.created_at AS newest_created_at, u.id AS used_job_id, u.created_at AS used_created_at
+FROM newest n LEFT JOIN used u USING (claim_id) WHERE NOT n.finished"""
+
+RESCORING_VOLUME_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, claim_id) AS INTEGER) AS rank, claim_id, count(*) AS n_jobs,
+       count(DISTINCT batch_id) AS n_batches, min(created_at) AS first_created_at, max(created_at) AS last_created_at
+FROM jobs GROUP BY claim_id ORDER BY rank LIMIT 100"""

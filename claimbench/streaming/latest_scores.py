@@ -235,3 +235,14 @@ def stream_metrics_by_standard(spark: SparkSession, source_dir: str) -> DataFram
     )
     return store.metrics()
 
+
+
+# --- reference SQL ------------------------------------------------------------------
+
+# What the latest-score table holds once every job and result has been merged.
+LATEST_SCORES_SQL = """
+SELECT j.claim_id, r.standard, j.id AS job_id, j.created_at, j.batch_id, r.essentiality_likelihood
+FROM jobs j JOIN job_results r ON r.job_id = j.id
+WHERE r.standard IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY j.claim_id, r.standard
+                           ORDER BY j.created_at DESC NULLS FIRST, j.id DESC, r.essentiality_likelihood DESC NULLS LAST) = 1"""
