@@ -60,7 +60,8 @@ def latest_job_per_claim(jobs: DataFrame, results: DataFrame, standard: str) ->
 
 
 def limit_claims(selected: DataFrame, n: int, key: str = "claim_id") -> DataFrame:
-    """The ``n`` rows with the smallest key in binary text order; ``n <= 0`` keeps all.
+    """The ``n`` rows with the smallest key in binary text order (a null key last);
+    ``n <= 0`` keeps all.
 
     Numbered in parallel by key prefix rather than by a single top-n task, so a limit of
     millions of claims costs the same as any other shuffle.
@@ -69,8 +70,8 @@ def limit_claims(selected: DataFrame, n: int, key: str = "claim_id") -> DataFram
         return selected
     numbered = number_rows(
         selected,
-        order=[F.col(key).asc()],
-        bucket=leading_bytes_bucket(key),
+        order=[F.col(key).asc_nulls_last()],
+        bucket=F.coalesce(leading_bytes_bucket(key), F.lit(1 << 24)),
         position="_position",
         group_size=None,
         limit=int(n),
@@ -122,8 +123,9 @@ def rescoring_volume(jobs: DataFrame, k: int = 100) -> DataFrame:
         F.min("created_at").alias("first_created_at"),
         F.max("created_at").alias("last_created_at"),
     )
-    top = per_claim.orderBy(F.col("n_jobs").desc(), F.col("claim_id").asc()).limit(int(k))
-    w = Window.orderBy(F.col("n_jobs").desc(), F.col("claim_id").asc())
+    order = [F.col("n_jobs").desc(), F.col("claim_id").asc_nulls_last()]
+    top = per_claim.orderBy(*order).limit(int(k))
+    w = Window.orderBy(*order)
     return top.select(
         F.row_number().over(w).cast("int").alias("rank"),
         "claim_id",

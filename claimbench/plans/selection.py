@@ -242,7 +242,7 @@ used AS (
   SELECT * FROM flagged WHERE finished QUALIFY row_number() OVER (PARTITION BY claim_id ORDER BY created_at DESC NULLS FIRST, id DESC) = 1
 )
 SELECT n.claim_id, n.id AS newest_job_id, n.created_at AS newest_created_at, u.id AS used_job_id, u.created_at AS used_created_at
-FROM newest n LEFT JOIN used u USING (claim_id) WHERE NOT n.finished"""
+FROM newest n LEFT JOIN used u ON u.claim_id IS NOT DISTINCT FROM n.claim_id WHERE NOT n.finished"""
 
 RESCORING_VOLUME_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, claim_id) AS INTEGER) AS rank, claim_id, count(*) AS n_jobs,
