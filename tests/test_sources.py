@@ -53,3 +53,26 @@ def test_sheets_from_csv_resolve_exactly(spark, tmp_path, small_dir):
     assert lists["TRUE NEGATIVES"] == 0
     assert lists["TRUE POSITIVES"] == len(matched)
     assert os.path.exists(str(pos))
+
+
+def test_manifest_object_round_trip(spark):
+    resolved = spark.createDataFrame(
+        [("TRUE POSITIVES", "b"), ("TRUE POSITIVES", "a"), ("TRUE POSITIVES", "a"), ("TRUE NEGATIVES", "c")], "label string, claim_id string"
+    )
+    from claimbench.sources.manifests import write_manifest_object
+
+    path = output_dir(spark, "manifest-object")
+    write_manifest_object(label_lists(resolved), path)
+    back = sorted((r["label"], r["claim_id"]) for r in read_manifest_object(spark, path, "m").collect())
+    assert back == [(0, "c"), (1, "a"), (1, "a"), (1, "b")]
+
+
+def test_keys_as_text_and_evaluation_table(spark):
+    from claimbench.functions.formatting import keys_as_text
+    from claimbench.operators.metrics import evaluation_table
+
+    df = spark.createDataFrame([(1, 1, 0)], "claim_id int, label int, prediction int")
+    out = evaluation_table(keys_as_text(df, ["claim_id"]))
+    assert out.columns == ["claim_id", "expected_essentiality", "is_predicted_ess_above_0.7"]
+    assert dict(out.dtypes)["claim_id"] == "string"
+    assert out.select("`is_predicted_ess_above_0.7`").first()[0] == 0
