@@ -7,8 +7,9 @@ express "latest per key, revised by late rows", so each micro-batch is merged wi
 ``foreachBatch`` into a store that keeps
 
 - ``jobs/batch=<v>`` and ``results/batch=<v>``: the narrow columns of every row seen,
-  so a late partner can still be paired;
-- ``latest/v=<v>``: the latest-score table after merge ``v``;
+  partitioned by a hash of the job id, so a late partner can still be paired;
+- ``latest/v=<v>/bucket=<b>``: the buckets of the latest-score table that merge ``v``
+  rewrote, and ``index/v=<v>``: which version holds each bucket after merge ``v``;
 - ``counts/v=<v>``: tp/tn/fp/fn per standard after merge ``v``, when labels are given;
 - ``commits/v=<v>``: written last; a version exists once its commit marker does.
 
@@ -27,7 +28,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimbench.functions.scores import DEFAULT_THRESHOLD
@@ -48,13 +49,28 @@ COUNTS_SCHEMA = "standard string, tp bigint, tn bigint, fp bigint, fn bigint"
 
 
 class LatestScoreStore:
-    """Versioned latest-score table below ``path`` (a shared folder)."""
-
-    def __init__(self, spark: SparkSession, path: str, labels: DataFrame | None = None, threshold: float = DEFAULT_THRESHOLD):
+    """Versioned latest-score table below ``path`` (a shared folder).
+
+    The table is split into ``n_buckets`` buckets by a hash of the claim id. A merge
+    rewrites only the buckets its new candidates fall in, under ``latest/v=<v>``, and
+    ``index/v=<v>`` records for every bucket the version holding its current rows. The
+    history of seen jobs and results is partitioned by a hash of the job id, so pairing new
+    rows reads only the history buckets those rows fall in.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        labels: DataFrame | None = None,
+        threshold: float = DEFAULT_THRESHOLD,
+        n_buckets: int = 32,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.labels = labels
         self.threshold = threshold
+        self.n_buckets = n_buckets
 
     def _read(self, folder: str, schema: str) -> DataFrame:
         try:
@@ -64,6 +80,9 @@ class LatestScoreStore:
                 return self.spark.createDataFrame([], schema)
             raise
 
+    def _bucket(self, key: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(key)), F.lit(self.n_buckets)).cast("int")
+
     def committed_version(self, below: int | None = None) -> int:
         """The newest committed version (0 when none), optionally below a version."""
         commits = self._read("commits", "version long")
@@ -75,15 +94,27 @@ class LatestScoreStore:
     def next_version(self) -> int:
         return self.committed_version() + 1
 
-    def _seen(self, kind: str, schema: str, upto: int) -> DataFrame:
-        rows = self._read(kind, f"{schema}, batch long")
-        return rows.where(F.col("batch") <= upto).drop("batch")
+    def _index(self, version: int) -> dict[int, int]:
+        """bucket -> version holding its rows, as of ``version`` (at most n_buckets rows)."""
+        if version == 0:
+            return {}
+        rows = self.spark.read.schema("bucket int, holder long").parquet(f"{self.path}/index/v={version}").collect()
+        return {r["bucket"]: r["holder"] for r in rows}
+
+    def _bucket_rows(self, index: dict[int, int], buckets=None) -> DataFrame:
+        wanted = sorted(index if buckets is None else [b for b in buckets if b in index])
+        if not wanted:
+            return self.spark.createDataFrame([], LATEST_SCHEMA)
+        paths = [f"{self.path}/latest/v={index[b]}/bucket={b}" for b in wanted]
+        return self.spark.read.schema(LATEST_SCHEMA).parquet(*paths)
+
+    def _seen(self, kind: str, schema: str, upto: int, buckets: list[int]) -> DataFrame:
+        rows = self._read(kind, f"{schema}, batch long, job_bucket int")
+        return rows.where((F.col("batch") <= upto) & F.col("job_bucket").isin(buckets)).drop("batch", "job_bucket")
 
     def latest(self, version: int | None = None) -> DataFrame:
         v = self.committed_version() if version is None else version
-        if v == 0:
-            return self.spark.createDataFrame([], LATEST_SCHEMA)
-        return self.spark.read.schema(LATEST_SCHEMA).parquet(f"{self.path}/latest/v={v}")
+        return self._bucket_rows(self._index(v))
 
     def counts(self, version: int | None = None) -> DataFrame:
         v = self.committed_version() if version is None else version
@@ -111,39 +142,57 @@ class LatestScoreStore:
 
     def merge(self, new_jobs: DataFrame, new_results: DataFrame, version: int) -> None:
         """Merge one delivery as ``version``; jobs have the job schema (or ``job_id``),
-        results the result schema."""
+        results the result schema. Writes for ``version`` overwrite only that version's
+        folders, and everything read comes from older versions, so a repeat is harmless."""
         prev_version = self.committed_version(below=version)
         jobs = new_jobs.select(
             F.col("job_id") if "job_id" in new_jobs.columns else F.col("id").alias("job_id"), "claim_id", "created_at", "batch_id"
         )
         results = new_results.select("job_id", "standard", "essentiality_likelihood")
-        jobs.write.mode("overwrite").parquet(f"{self.path}/jobs/batch={version}")
-        results.write.mode("overwrite").parquet(f"{self.path}/results/batch={version}")
-
-        new_j = self.spark.read.schema(SEEN_JOBS_SCHEMA).parquet(f"{self.path}/jobs/batch={version}")
-        new_r = self.spark.read.schema(SEEN_RESULTS_SCHEMA).parquet(f"{self.path}/results/batch={version}")
-        all_j = self._seen("jobs", SEEN_JOBS_SCHEMA, version)
-        all_r = self._seen("results", SEEN_RESULTS_SCHEMA, version).where(F.col("standard").isNotNull())
-        pairs = new_j.join(all_r, "job_id").unionByName(all_j.join(new_r.where(F.col("standard").isNotNull()), "job_id"))
-        best_new = latest_per_key(pairs, KEYS)
-
-        prev = self.latest(prev_version)
-        merged = latest_per_key(prev.unionByName(best_new.select(*LATEST_COLUMNS)), KEYS).select(*LATEST_COLUMNS)
-        merged.write.mode("overwrite").parquet(f"{self.path}/latest/v={version}")
-
-        if self.labels is not None:
-            current = self.latest(version)
-            touched = best_new.select(*KEYS).distinct()
-            delta = self._outcomes(current.join(touched, KEYS, "left_semi"), 1).unionByName(
-                self._outcomes(prev.join(touched, KEYS, "left_semi"), -1)
+        for rows, kind in ((jobs, "jobs"), (results, "results")):
+            bucketed = rows.withColumn("job_bucket", self._bucket("job_id"))
+            bucketed.repartition("job_bucket").write.mode("overwrite").partitionBy("job_bucket").parquet(
+                f"{self.path}/{kind}/batch={version}"
             )
-            counts = (
-                self.counts(prev_version)
-                .unionByName(delta)
-                .groupBy("standard")
-                .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("tp", "tn", "fp", "fn")])
+
+        new_j = self._read(f"jobs/batch={version}", f"{SEEN_JOBS_SCHEMA}, job_bucket int").drop("job_bucket")
+        new_r = self._read(f"results/batch={version}", f"{SEEN_RESULTS_SCHEMA}, job_bucket int").drop("job_bucket")
+        new_r = new_r.where(F.col("standard").isNotNull())
+        job_buckets = [r[0] for r in new_j.select(self._bucket("job_id")).distinct().collect()]
+        result_buckets = [r[0] for r in new_r.select(self._bucket("job_id")).distinct().collect()]
+        all_r = self._seen("results", SEEN_RESULTS_SCHEMA, version, job_buckets).where(F.col("standard").isNotNull())
+        all_j = self._seen("jobs", SEEN_JOBS_SCHEMA, version, result_buckets)
+        pairs = new_j.join(all_r, "job_id").unionByName(all_j.join(new_r, "job_id"))
+        best_new = latest_per_key(pairs, KEYS).select(*LATEST_COLUMNS).withColumn("bucket", self._bucket("claim_id"))
+        best_new = best_new.persist()
+        try:
+            touched_buckets = sorted(r[0] for r in best_new.select("bucket").distinct().collect())
+            prev_index = self._index(prev_version)
+            prev_rows = self._bucket_rows(prev_index, touched_buckets).withColumn("bucket", self._bucket("claim_id"))
+            # Clustering by bucket first lets the window reuse that partitioning and each
+            # bucket be written by one task as one file.
+            merged = latest_per_key(prev_rows.unionByName(best_new).repartition("bucket"), ["bucket", *KEYS]).select(*LATEST_COLUMNS, "bucket")
+            merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/latest/v={version}")
+
+            index = {**prev_index, **{b: version for b in touched_buckets}}
+            self.spark.createDataFrame(sorted(index.items()), "bucket int, holder long").coalesce(1).write.mode("overwrite").parquet(
+                f"{self.path}/index/v={version}"
             )
-            counts.write.mode("overwrite").parquet(f"{self.path}/counts/v={version}")
+
+            if self.labels is not None:
+                touched = best_new.select(*KEYS).distinct()
+                current = self._bucket_rows(index, touched_buckets).join(touched, KEYS, "left_semi")
+                before = prev_rows.drop("bucket").join(touched, KEYS, "left_semi")
+                delta = self._outcomes(current, 1).unionByName(self._outcomes(before, -1))
+                counts = (
+                    self.counts(prev_version)
+                    .unionByName(delta)
+                    .groupBy("standard")
+                    .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("tp", "tn", "fp", "fn")])
+                )
+                counts.write.mode("overwrite").parquet(f"{self.path}/counts/v={version}")
+        finally:
+            best_new.unpersist()
 
         self.spark.createDataFrame([(version,)], "version long").write.mode("overwrite").parquet(f"{self.path}/commits/v={version}")
 

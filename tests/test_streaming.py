@@ -50,3 +50,39 @@ def test_stream_equals_batch(spark, small_dir):
     version = store.committed_version()
     run_latest_scores_stream(spark, os.path.join(small_dir, "jobs.parquet"), os.path.join(small_dir, "job_results.parquet"), store, checkpoint)
     assert store.committed_version() == version
+
+
+def test_stream_pairs_rows_across_micro_batches(spark, small_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    t = load_tables(spark, small_dir)
+    jobs_dir, results_dir = str(tmp_path / "jobs"), str(tmp_path / "results")
+    # Jobs arrive in three files, newest first; results arrive in three files whose first
+    # file holds the results of the jobs that come last.
+    stamp = F.coalesce(F.unix_micros("created_at"), F.lit(0))
+    cuts = t.jobs.select(F.percentile_approx(stamp, [0.33, 0.66], 1000).alias("q")).first()["q"]
+    part = F.when(stamp < cuts[0], 2).when(stamp < cuts[1], 1).otherwise(0)
+    jobs = t.jobs.withColumn("part", part)
+    for i in range(3):
+        jobs.where(F.col("part") == i).drop("part").coalesce(1).write.mode("overwrite").parquet(f"{jobs_dir}/part{i}")
+    results = t.job_results.join(jobs.select(F.col("id").alias("job_id"), "part"), "job_id", "left")
+    for i, p in enumerate([2, 1, 0]):
+        results.where(F.coalesce(F.col("part"), F.lit(0)) == p).drop("part").coalesce(1).write.mode("overwrite").parquet(f"{results_dir}/part{i}")
+
+    labels = merged_labels(t.claim_labels)
+    store = LatestScoreStore(spark, output_dir(spark, "stream-split"), labels=labels, n_buckets=8)
+    from claimbench.streaming.latest_scores import LATEST_COLUMNS
+
+    def read_dir(d):
+        return [f"{d}/part{i}" for i in range(3)]
+
+    for i in range(3):
+        new_jobs = spark.read.parquet(read_dir(jobs_dir)[i])
+        new_results = spark.read.parquet(read_dir(results_dir)[i])
+        store.merge(new_jobs, new_results, store.next_version())
+    batch = classification_metrics(scored_claims(t.jobs, t.job_results, t.claim_labels), ["standard"])
+    assert _rows(store.metrics()) == _rows(batch)
+    full = LatestScoreStore(spark, output_dir(spark, "stream-full"), n_buckets=8)
+    full.merge(t.jobs, t.job_results, 1)
+    assert _rows(store.latest().select(*LATEST_COLUMNS)) == _rows(full.latest().select(*LATEST_COLUMNS))
+    assert os.path.isdir(jobs_dir)
