@@ -1,9 +1,9 @@
 """The scored set: labelled claims with their latest finished job, score and prediction.
 
 One row per key (the claim, plus the standard or another grouping) that has both a merged
-label and a finished job. Unlabelled claims are removed with a semi-join *before* the
-latest-job window, which is exact because the label restriction is per claim, and keeps
-the window's shuffle to the claims that will be measured.
+label and a finished job. The latest job is chosen before labels are joined: Spark limits
+each key to one row per map task ahead of the choice's shuffle, so a claim re-scored millions
+of times costs no more than any other, and the label join then sees one row per key.
 """
 
 from __future__ import annotations
@@ -38,9 +38,11 @@ def score_candidates(
     ``labels`` has ``label_keys`` (a subset of ``keys``) and ``label``, one row per key.
     """
     label_keys = list(label_keys)
-    labelled = candidates.join(labels.select(*label_keys), label_keys, "left_semi")
-    latest = latest_per_key(labelled, keys)
-    return add_prediction(latest.join(labels, label_keys, "inner"), threshold, allow_blanks)
+    # The choice runs first: its partial top-1 per map task bounds what crosses the network
+    # by one row per key and task, however many jobs a hot claim has. Joining labels before
+    # it would shuffle every job of a hot claim into one task.
+    latest = latest_per_key(candidates, keys)
+    return add_prediction(latest.join(labels.select(*label_keys, "label"), label_keys, "inner"), threshold, allow_blanks)
 
 
 def scored_claims(

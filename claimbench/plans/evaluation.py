@@ -147,7 +147,8 @@ def evaluate_all(t: Tables, organization: str, start, end, independent_only: boo
 
     jobs = filter_created(t.jobs, start, end)
     candidates = result_candidates(jobs, t.job_results, non_null_standard=True)
-    candidates = candidates.join(wanted.select("claim_id", "standard").distinct(), ["claim_id", "standard"], "left_semi")
+    # Chosen before the restriction to wanted keys, so a hot claim is cut to one row per
+    # map task before any shuffle by claim.
     latest = latest_per_key(candidates, ["claim_id", "standard"]).select("claim_id", "standard", "essentiality_likelihood")
     scored = add_prediction(wanted.join(latest, ["claim_id", "standard"]), threshold)
     return classification_metrics(scored, ["project_name", "standard"])
