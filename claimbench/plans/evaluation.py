@@ -62,9 +62,11 @@ def evaluate(t: Tables, scope: Scope) -> ProjectEvaluation:
     selected = latest_per_key(result_candidates(jobs, t.job_results, s.standard), ["claim_id"])
     selected = limit_claims(selected, s.limit).select("claim_id", "job_id", "created_at", "batch_id", "essentiality_likelihood")
 
-    kept = labels.join(selected.select("claim_id"), "claim_id", "left_semi")
+    # Labels of claims that kept a job; the inner join below applies that restriction, so it
+    # is only spelled out when balancing needs the class sizes after selection.
+    kept = labels
     if s.balance:
-        kept = balance_classes(kept, s.seed)
+        kept = balance_classes(labels.join(selected.select("claim_id"), "claim_id", "left_semi"), s.seed)
     scored = add_prediction(selected.join(kept, "claim_id", "inner"), s.threshold)
     metrics = classification_metrics(scored)
     coverage = label_coverage(selected, kept)
