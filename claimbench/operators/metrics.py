@@ -245,7 +245,7 @@ def metric_columns() -> tuple[str, ...]:
 
 
 def evaluation_table(scored: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """The scored rows as reviewers read them: ``label`` becomes ``expected_essentiality`` and
+    """The scored rows laid out for case review: ``label`` becomes ``expected_essentiality`` and
     ``prediction`` becomes ``is_predicted_ess_above_<threshold>``. Applied last, because the
     dotted name needs backticks in any later expression."""
     return scored.withColumnsRenamed({"label": "expected_essentiality", "prediction": f"is_predicted_ess_above_{threshold:g}"})

@@ -44,7 +44,7 @@ def balance_classes(labels: DataFrame, seed: int = 42, key: str = "claim_id", la
 
     With p positives and q negatives, m = min(p, q) rows of each class are kept: all of the
     smaller class and m seeded, uniform draws of the larger. An empty class leaves nothing.
-    The class sizes come from the small per-bucket count table, never from the driver.
+    The class sizes come from the small per-bucket count table and are never collected.
     """
     everything = Window.partitionBy(F.lit(0)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     smaller = F.least(
