@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from claimbench.functions.formatting import count_with_share, ratio_as_fraction, ratio_as_percent
 from claimbench.functions.scores import DEFAULT_THRESHOLD, is_finite, predict
+from claimbench.operators.ranking import double_bucket, running_sums
 from claimbench.schemas import METRIC_COLUMNS
 
 OUTCOMES = ("FP", "FN", "TP", "TN")
@@ -150,21 +151,20 @@ def best_threshold(scored: DataFrame, by: Sequence[str] = ("standard",), default
     recall and F1, and F1 at the default cut-off.
 
     Candidates are the default and every distinct finite effective score. Counts above a
-    candidate come from running sums over the distinct scores of a group, which is far
-    smaller than the scored set.
+    candidate come from running sums over the distinct scores of a group, computed per
+    score bucket in parallel (``ranking.running_sums``).
     """
     by = list(by)
     values = _score_value_counts(scored, by)
     default_rows = values.select(*by).distinct().select(*by, F.lit(float(default)).alias("s"), F.lit(0).cast("bigint").alias("pos"), F.lit(0).cast("bigint").alias("neg"))
     values = values.unionByName(default_rows).groupBy(*by, "s").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
-    upto = Window.partitionBy(*by).orderBy("s").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*by)
-    curve = values.select(
+    summed = running_sums(values, "s", double_bucket("s"), ["pos", "neg"], by)
+    curve = summed.select(
         *by,
         F.col("s").alias("threshold"),
-        (F.sum("pos").over(whole) - F.sum("pos").over(upto)).alias("tp"),
-        (F.sum("neg").over(whole) - F.sum("neg").over(upto)).alias("fp"),
-        F.sum("pos").over(upto).alias("fn"),
+        (F.col("pos_total") - F.col("pos_upto")).alias("tp"),
+        (F.col("neg_total") - F.col("neg_upto")).alias("fp"),
+        F.col("pos_upto").alias("fn"),
     ).where(is_finite(F.col("threshold")) | (F.col("threshold") == F.lit(float(default))))
     curve = curve.select(*by, "threshold", f1_col().alias("f1"), precision_col().alias("precision"), recall_col().alias("recall"))
     best = curve.groupBy(*by).agg(
@@ -184,17 +184,18 @@ def best_threshold(scored: DataFrame, by: Sequence[str] = ("standard",), default
 def roc_auc(scored: DataFrame, by: Sequence[str] = ("standard",)) -> DataFrame:
     """Probability that a positive outscores a negative, ties counting one half.
 
-    Computed from positives and negatives per distinct score and a running count of
-    negatives below each score (the Mann-Whitney statistic), never from pairs.
+    Computed from positives and negatives per distinct score and the number of negatives
+    at or below each score (the Mann-Whitney statistic), never from pairs; the running
+    counts are computed per score bucket in parallel.
     """
     by = list(by)
     values = _score_value_counts(scored, by)
-    below = Window.partitionBy(*by).orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
-    with_below = values.withColumn("neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
-    agg = with_below.groupBy(*by).agg(
+    summed = running_sums(values, "s", double_bucket("s"), ["neg"], by)
+    neg_below = F.col("neg_upto") - F.col("neg")
+    agg = summed.groupBy(*by).agg(
         F.sum("pos").alias("n_positive"),
         F.sum("neg").alias("n_negative"),
-        F.sum(F.col("pos").cast("double") * (F.col("neg_below") + F.col("neg") * F.lit(0.5))).alias("_wins"),
+        F.sum(F.col("pos").cast("double") * (neg_below + F.col("neg") * F.lit(0.5))).alias("_wins"),
     )
     return agg.where((F.col("n_positive") > 0) & (F.col("n_negative") > 0)).select(
         *by,

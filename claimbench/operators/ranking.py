@@ -84,3 +84,64 @@ def number_rows(
     if group_size is None:
         numbered = numbered.drop(size_col)
     return numbered
+
+
+def double_bucket(value: str | Column, bits: int = 12) -> Column:
+    """A bucket of a double that never decreases as the value grows, for any double:
+    ``atan`` maps the whole line onto a bounded interval, which is cut into 2^bits equal
+    parts; NaN, which Spark orders above every number, gets a bucket of its own on top."""
+    c = F.col(value) if isinstance(value, str) else value
+    scale = float(1 << bits) / 3.141592653589793
+    return F.when(F.isnan(c), F.lit(1 << bits)).otherwise(F.floor((F.atan(c) + F.lit(1.5707963267948966)) * F.lit(scale))).cast("long")
+
+
+def running_sums(
+    df: DataFrame,
+    order: str,
+    bucket: Column,
+    sums: Sequence[str],
+    by: Sequence[str] = (),
+    suffix: str = "_upto",
+) -> DataFrame:
+    """Add, for each row, the sums of ``sums`` over all rows of its group whose ``order``
+    value is at most its own (``<name><suffix>``), and the group totals (``<name>_total``).
+
+    ``df`` should hold one row per distinct ``order`` value per group. ``bucket`` must never
+    decrease as ``order`` grows. Per-bucket totals form a small table whose running offsets
+    are added to running sums computed inside each (group, bucket) in parallel, so a group
+    with millions of distinct values is not gathered into one task.
+    """
+    by = list(by)
+    b = df.withColumn("_bucket", bucket)
+    totals = b.groupBy(*by, "_bucket").agg(*[F.sum(c).alias(f"_b_{c}") for c in sums])
+    group_window = Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))
+    before = group_window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    whole = group_window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offsets = totals.select(
+        *by,
+        "_bucket",
+        *[F.coalesce(F.sum(f"_b_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in sums],
+        *[F.sum(f"_b_{c}").over(whole).alias(f"{c}_total") for c in sums],
+    )
+    left, right = b.alias("_rows"), offsets.alias("_offsets")
+    cond = [F.col(f"_rows.{c}").eqNullSafe(F.col(f"_offsets.{c}")) for c in [*by, "_bucket"]]
+    joined = left.join(right, cond, "inner").select(
+        "_rows.*", *[F.col(f"_offsets._off_{c}") for c in sums], *[F.col(f"_offsets.{c}_total") for c in sums]
+    )
+    inside = Window.partitionBy(*by, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = joined
+    for c in sums:
+        out = out.withColumn(f"{c}{suffix}", F.col(f"_off_{c}") + F.sum(c).over(inside))
+    return out.drop("_bucket", *[f"_off_{c}" for c in sums])
+
+
+def gather_sorted(df: DataFrame, by: Sequence[str], value: str, out: str, n_bytes: int = 2) -> DataFrame:
+    """Per group, all ``value``s (nulls dropped, duplicates kept) as one array in binary
+    text order. Values are first sorted in parallel within (group, key-prefix) parts; the
+    group's parts are then only concatenated in prefix order."""
+    by = list(by)
+    parts = df.where(F.col(value).isNotNull()).groupBy(*by, leading_bytes_bucket(value, n_bytes).alias("_part")).agg(
+        F.array_sort(F.collect_list(value)).alias("_values")
+    )
+    ordered = F.array_sort(F.collect_list(F.struct("_part", "_values")))
+    return parts.groupBy(*by).agg(F.flatten(F.transform(ordered, lambda p: p["_values"])).alias(out))

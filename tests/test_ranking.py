@@ -77,3 +77,35 @@ def test_large_balance_is_exact(spark):
     got = balance_classes(labels, seed=3)
     per = {r["label"]: r["count"] for r in got.groupBy("label").count().collect()}
     assert per == {1: 1234, 0: 1234}
+
+
+def test_running_sums_equal_one_ordered_window(spark):
+    from claimbench.operators.ranking import double_bucket, running_sums
+
+    rnd = random.Random(3)
+    values = [rnd.uniform(-5, 5) for _ in range(1500)] + [float("inf"), float("-inf"), float("nan"), 0.0, 85.0]
+    rows = [(g, v, rnd.randint(0, 3)) for g in ("A", "B") for v in values]
+    df = spark.createDataFrame(rows, "g string, s double, w long").repartition(6)
+    got = {(r["g"], r["s"] if r["s"] == r["s"] else "nan"): (r["w_upto"], r["w_total"]) for r in running_sums(df, "s", double_bucket("s", 8), ["w"], ["g"]).collect()}
+    upto = Window.partitionBy("g").orderBy("s").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    brute = df.select("g", "s", F.sum("w").over(upto).alias("u"), F.sum("w").over(Window.partitionBy("g")).alias("t")).collect()
+    assert got == {(r["g"], r["s"] if r["s"] == r["s"] else "nan"): (r["u"], r["t"]) for r in brute}
+
+
+def test_double_bucket_is_monotone(spark):
+    from claimbench.operators.ranking import double_bucket
+
+    values = [float("-inf"), -1e300, -3.0, -1e-9, 0.0, 1e-9, 0.5, 0.7, 1.0, 85.0, 1e300, float("inf"), float("nan")]
+    df = spark.createDataFrame([(v,) for v in values], "s double")
+    buckets = [r["b"] for r in df.select("s", double_bucket("s").alias("b")).orderBy("s").collect()]
+    assert buckets == sorted(buckets)
+
+
+def test_gather_sorted_keeps_duplicates_in_binary_order(spark):
+    from claimbench.operators.ranking import gather_sorted
+
+    ids = random_ids(2000) + ["Z", "a", "a", "été", None]
+    df = spark.createDataFrame([("k", v) for v in ids] + [("m", "x")], "g string, v string").repartition(5)
+    got = {r["g"]: r["vs"] for r in gather_sorted(df, ["g"], "v", "vs").collect()}
+    assert got["k"] == sorted([v for v in ids if v is not None], key=lambda s: s.encode("utf-8"))
+    assert got["m"] == ["x"]
