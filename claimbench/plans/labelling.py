@@ -14,27 +14,32 @@ from claimbench.sources.tables import Tables, load_tables
 
 
 def binary_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The busiest standard's usable label rows (values 0 and 1), repeats and conflicts kept."""
     t = load_tables(spark, source_dir)
     return labels.binary_labels(t.claim_labels, busiest_standard(t))
 
 
 def merge_label_sets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One label per claim and standard (positive wins), with row counts and a conflict flag."""
     t = load_tables(spark, source_dir)
     return labels.merge_label_sets(t.claim_labels)
 
 
 def project_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The busiest standard's labels on the busiest benchmark's claims, one per claim."""
     t = load_tables(spark, source_dir)
     s = default_scope(t)
     return labels.project_labels(t, s.organization, s.project, s.standard)
 
 
 def label_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Label pairs (claim, standard) that conflict, repeat or hold unusable values, for curation."""
     t = load_tables(spark, source_dir)
     return labels.label_conflicts(t.claim_labels)
 
 
 def unscored_labelled_claims(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Labelled (claim, standard) pairs no finished job has scored yet."""
     t = load_tables(spark, source_dir)
     return labels.unscored_labelled_claims(t)
 
@@ -60,11 +65,13 @@ def export_manifest(t: Tables, standard: str, path: str) -> DataFrame:
 
 
 def export_label_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The busiest standard's merged label set written as a manifest folder, read back and checked."""
     t = load_tables(spark, source_dir)
     return export_manifest(t, busiest_standard(t), output_dir(spark, "label-manifest"))
 
 
 def complete_label_sheet_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spreadsheet label rows that have both a publication number and a claim number."""
     t = load_tables(spark, source_dir)
     return sheets.complete_label_sheet_rows(t.label_sheets)
 
@@ -77,11 +84,13 @@ def resolve_and_set_aside(t: Tables, unresolved_path: str) -> DataFrame:
 
 
 def resolve_claim_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Complete spreadsheet rows with their matching claim ids; rows matching none are written aside."""
     t = load_tables(spark, source_dir)
     return resolve_and_set_aside(t, output_dir(spark, "unresolved-sheet-rows"))
 
 
 def label_lists(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Resolved spreadsheet claim ids gathered into one sorted list per class."""
     t = load_tables(spark, source_dir)
     return manifests.label_lists(sheets.build_label_set(t.label_sheets, t.patents, t.patent_claims))
 
@@ -99,6 +108,7 @@ def build_and_save_label_set(t: Tables, manifest_path: str) -> DataFrame:
 
 
 def build_label_set(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spreadsheet label rows resolved to claim ids, saved as a manifest folder by class."""
     t = load_tables(spark, source_dir)
     return build_and_save_label_set(t, output_dir(spark, "sheet-manifest"))
 

@@ -33,6 +33,7 @@ def _scored(t: Tables, standard: str | None = None) -> DataFrame:
 
 
 def scored_set(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The busiest standard's scored claims: latest finished job, label, score, prediction."""
     t = load_tables(spark, source_dir)
     return _scored(t, busiest_standard(t))
 
@@ -61,26 +62,32 @@ def predict_essential(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def confusion_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """True and false positives and negatives of the busiest standard's scored claims."""
     return metrics.confusion_counts(scored_set(spark, source_dir))
 
 
 def precision_recall_f1(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Precision, recall and F1 of the essential class for the busiest standard."""
     return metrics.precision_recall_f1(scored_set(spark, source_dir))
 
 
 def classification_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The nine figures of the busiest standard: record count, precision, recall, F1, accuracy, tp, tn, fp, fn."""
     return metrics.classification_metrics(scored_set(spark, source_dir))
 
 
 def confusion_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 3x3 actual-by-predicted report with margins, each cell a count and its share of all records."""
     return metrics.confusion_table(metrics.confusion_counts(scored_set(spark, source_dir)))
 
 
 def outcome_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The size of each of the four outcome groups, empty ones included."""
     return metrics.outcome_counts(metrics.confusion_counts(scored_set(spark, source_dir)))
 
 
 def format_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The four ratios of the busiest standard as two-decimal percentages."""
     return metrics.format_metrics(metrics.classification_metrics(scored_set(spark, source_dir)), "percent")
 
 
@@ -93,23 +100,27 @@ def label_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def metrics_by_standard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The nine figures for every standard at once, each with its own latest jobs and labels."""
     t = load_tables(spark, source_dir)
     return metrics.classification_metrics(_scored(t), ["standard"])
 
 
 def metrics_by_batch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The nine figures per scoring batch, each batch measured on its own latest scores."""
     t = load_tables(spark, source_dir)
     scored = scored_claims(t.jobs, t.job_results, t.claim_labels, busiest_standard(t), group_by=["batch_id"])
     return metrics.classification_metrics(scored, ["batch_id"])
 
 
 def metrics_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The nine figures per UTC calendar month of job creation."""
     t = load_tables(spark, source_dir)
     scored = scored_claims(t.jobs, t.job_results, t.claim_labels, busiest_standard(t), group_by=[utc_month("created_at")])
     return metrics.classification_metrics(scored.withColumnRenamed("group_0", "month"), ["month"])
 
 
 def metrics_by_claim_kind(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The nine figures for independent, dependent and unknown claims, first claims apart."""
     t = load_tables(spark, source_dir)
     claims = t.patent_claims.select(
         F.col("id").alias("claim_id"),
@@ -124,20 +135,24 @@ def metrics_by_claim_kind(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def threshold_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The nine figures at thresholds 0.00, 0.05, ..., 1.00."""
     return metrics.threshold_sweep(scored_set(spark, source_dir))
 
 
 def best_threshold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per standard, the score cut-off with the highest F1 over its scored claims, with F1 at 0.7 for comparison."""
     t = load_tables(spark, source_dir)
     return metrics.best_threshold(_scored(t), ["standard"])
 
 
 def roc_auc_by_standard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per standard, the probability that an essential claim outscores a non-essential one."""
     t = load_tables(spark, source_dir)
     return metrics.roc_auc(_scored(t), ["standard"])
 
 
 def score_calibration_bins(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per standard and tenth of the score range, the mean score and the observed essential rate."""
     t = load_tables(spark, source_dir)
     return metrics.calibration_bins(_scored(t), ["standard"])
 
@@ -161,6 +176,7 @@ def approx_score_quantiles(spark: SparkSession, source_dir: str, accuracy: int =
 
 
 def score_text_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Result rows per form of their score text: null, empty, number, special, padded or other."""
     t = load_tables(spark, source_dir)
     return catalogue.score_text_anomalies(t.job_results)
 

@@ -21,11 +21,13 @@ def tagged_claims(t: Tables, standard: str) -> DataFrame:
 
 
 def tag_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each scored claim of the busiest standard tagged TP, TN, FP or FN."""
     t = load_tables(spark, source_dir)
     return tagged_claims(t, busiest_standard(t)).select("claim_id", "job_id", "label", "prediction", "outcome")
 
 
 def number_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each scored claim's position i of n within its outcome, in claim id order, for paging."""
     t = load_tables(spark, source_dir)
     numbered = inspection.number_outcomes(tagged_claims(t, busiest_standard(t)))
     return numbered.select("claim_id", "outcome", "position", "n_in_outcome")
@@ -39,6 +41,7 @@ def inspect_outcome(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def flag_missing_reasoning(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per scored claim, whether the chosen result's essentiality or implementation reasoning is missing."""
     t = load_tables(spark, source_dir)
     s = busiest_standard(t)
     return inspection.flag_missing_reasoning(tagged_claims(t, s), t.job_results, s)
@@ -51,6 +54,7 @@ def export_error_cases(t: Tables, standard: str, path: str) -> DataFrame:
 
 
 def error_cases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every false positive and false negative with claim text and reasoning, written to a folder for study."""
     t = load_tables(spark, source_dir)
     return export_error_cases(t, busiest_standard(t), output_dir(spark, "error-cases"))
 
