@@ -58,9 +58,16 @@ def test_score_forms(spark):
 
 
 def test_report_cells_round_half_to_even(spark):
-    df = spark.createDataFrame([(1, 16), (238, 372), (0, 0), (372, 372)], "n bigint, t bigint")
+    df = spark.createDataFrame([(1, 16), (238, 372), (0, 0), (372, 372), (23, 80), (49, 80)], "n bigint, t bigint")
     cells = [r["c"] for r in df.select(count_with_share("n", "t").alias("c")).collect()]
-    assert cells == ["1 (6.2%)", "238 (64.0%)", "0 (0.0%)", "372 (100.0%)"]
+    assert cells == ["1 (6.2%)", "238 (64.0%)", "0 (0.0%)", "372 (100.0%)", "23 (28.8%)", "49 (61.2%)"]
+
+
+def test_report_cells_match_python_formatting_of_the_share(spark):
+    rows = [(n, t) for t in range(1, 161) for n in range(t + 1)]
+    df = spark.createDataFrame(rows, "n bigint, t bigint")
+    got = {(r["n"], r["t"]): r["c"] for r in df.select("n", "t", count_with_share("n", "t").alias("c")).collect()}
+    assert got == {(n, t): f"{n} ({100 * n / t:.1f}%)" for n, t in rows}
 
 
 def test_ratio_formats(spark):
@@ -74,3 +81,10 @@ def test_missing_reasoning(spark):
     df = spark.createDataFrame([(None,), ("",), ("  ",), ("text",)], "r string")
     assert [r["m"] for r in df.select(is_missing_text("r").alias("m")).collect()] == [True, True, False, False]
     assert df.select(F.count("*")).first()[0] == 4
+
+
+def test_ratio_formats_match_python_formatting(spark):
+    rows = [(a, b) for b in range(1, 121) for a in range(b + 1)]
+    df = spark.createDataFrame(rows, "a bigint, b bigint").withColumn("r", F.col("a").cast("double") / F.col("b").cast("double"))
+    got = {(r["a"], r["b"]): (r["p"], r["f"]) for r in df.select("a", "b", ratio_as_percent("r").alias("p"), ratio_as_fraction("r").alias("f")).collect()}
+    assert got == {(a, b): (f"{a / b:.2%}", f"{a / b:.4f}") for a, b in rows}
