@@ -26,7 +26,8 @@ from claimbench.operators.catalogue import approx_job_stats, project_job_stats
 from claimbench.operators.filters import filter_batch, filter_claim_kind, filter_created
 from claimbench.operators.joins import project_claims
 from claimbench.operators.labels import merged_labels, project_labels
-from claimbench.operators.metrics import classification_metrics, label_coverage
+from claimbench.operators import inspection
+from claimbench.operators.metrics import classification_metrics, evaluation_table, label_coverage
 from claimbench.operators.records import invalid_job_records
 from claimbench.operators.sampling import balance_classes, sample_labels
 from claimbench.operators.scoring import add_prediction
@@ -181,6 +182,36 @@ def approx_job_stats_report(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def evaluation_rows(t: Tables, scope: Scope) -> DataFrame:
+    """One row per scored claim of a project evaluation: the job record fields, the
+    expected label and the prediction, under the names reviewers see. Text fields are
+    joined back only for the scored claims."""
+    ev = evaluate(t, scope)
+    detailed = inspection.with_details(ev.scored, t, scope.standard)
+    rows = detailed.select(
+        F.col("job_id").alias("job_uuid"),
+        F.col("claim_id").alias("claim_uuid"),
+        "publication_number",
+        F.col("created_at").alias("job_created_at"),
+        "claim_number",
+        "claim_text",
+        "is_independent",
+        "essentiality_likelihood",
+        "essentiality_reasoning",
+        "implementation_likelihood",
+        "implementation_reasoning",
+        "label",
+        "prediction",
+    )
+    return evaluation_table(rows, scope.threshold)
+
+
+def evaluation_table_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The review table of the busiest benchmark's evaluation: one row per scored claim."""
+    t = load_tables(spark, source_dir)
+    return evaluation_rows(t, default_scope(t))
+
+
 def evaluate_all_benchmarks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every benchmark of the busiest benchmark's organization against its standards."""
     t = load_tables(spark, source_dir)
@@ -285,3 +316,38 @@ counts AS (
   FROM scored GROUP BY project_name, standard
 )
 SELECT project_name, standard, {METRICS_SELECT_SQL} FROM counts"""
+
+EVALUATION_TABLE_SQL = f"""WITH {_PROJECT_CLAIM_CTES_SQL},
+labels AS (
+  SELECT claim_id, max(expected_essentiality) AS label FROM claim_labels
+  WHERE standard = (SELECT standard FROM scope) AND expected_essentiality IN (0, 1)
+    AND claim_id IN (SELECT id FROM pclaims)
+  GROUP BY claim_id
+),
+eligible AS (SELECT id FROM pclaims WHERE is_independent AND patent_id IN (SELECT id FROM patents)),
+cand AS (
+  SELECT j.id AS job_id, j.claim_id, j.created_at, r.essentiality_likelihood
+  FROM jobs j JOIN job_results r ON r.job_id = j.id
+  WHERE r.standard = (SELECT standard FROM scope)
+    AND j.created_at >= (SELECT t0 FROM scope) AND j.created_at <= (SELECT t1 FROM scope)
+    AND j.claim_id IN (SELECT claim_id FROM labels) AND j.claim_id IN (SELECT id FROM eligible)
+),
+latest AS (
+  SELECT * FROM cand
+  QUALIFY row_number() OVER (PARTITION BY claim_id ORDER BY created_at DESC NULLS FIRST, job_id DESC, essentiality_likelihood DESC NULLS LAST) = 1
+),
+chosen AS (
+  SELECT l.*, r.essentiality_reasoning, r.implementation_likelihood, r.implementation_reasoning
+  FROM latest l LEFT JOIN job_results r
+    ON r.job_id = l.job_id AND r.standard = (SELECT standard FROM scope)
+   AND r.essentiality_likelihood IS NOT DISTINCT FROM l.essentiality_likelihood
+  QUALIFY row_number() OVER (PARTITION BY l.claim_id ORDER BY r.essentiality_reasoning DESC NULLS LAST,
+                             r.implementation_likelihood DESC NULLS LAST, r.implementation_reasoning DESC NULLS LAST) = 1
+)
+SELECT ch.job_id AS job_uuid, ch.claim_id AS claim_uuid, p.publication_number, ch.created_at AS job_created_at,
+       c.number_in_patent AS claim_number, c.text AS claim_text, c.is_independent, ch.essentiality_likelihood,
+       ch.essentiality_reasoning, ch.implementation_likelihood, ch.implementation_reasoning,
+       lb.label AS expected_essentiality,
+       CASE WHEN coalesce({score_sql("ch.essentiality_likelihood")}, 0.0) > 0.7 THEN 1 ELSE 0 END AS "is_predicted_ess_above_0.7"
+FROM chosen ch JOIN labels lb USING (claim_id)
+LEFT JOIN patent_claims c ON c.id = ch.claim_id LEFT JOIN patents p ON p.id = c.patent_id"""

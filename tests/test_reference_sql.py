@@ -76,6 +76,7 @@ CASES = [
     (evaluation.evaluate_project, evaluation.EVALUATE_PROJECT_SQL),
     (evaluation.project_job_stats_report, evaluation.PROJECT_JOB_STATS_SQL),
     (evaluation.evaluate_all_benchmarks, evaluation.EVALUATE_ALL_BENCHMARKS_SQL),
+    (evaluation.evaluation_table_report, evaluation.EVALUATION_TABLE_SQL),
     (manifests.evaluate_manifest, manifests.EVALUATE_MANIFEST_SQL),
     (manifests.scored_manifest_rows, manifests.SCORED_MANIFEST_ROWS_SQL),
     (manifests.evaluate_label_sheets, manifests.EVALUATE_LABEL_SHEETS_SQL),
