@@ -481,3 +481,32 @@ def learned_score_calibration(spark: SparkSession, source_dir: str) -> DataFrame
     return steps.join(report, "standard", "left").select(
         "standard", "score_from", "score_to", "probability", "n", "n_test", "brier_raw", "brier_calibrated"
     )
+
+
+def _cell_sql(count: str) -> str:
+    return f"({count})::VARCHAR || ' (' || printf('%.1f', CASE WHEN t = 0 THEN 0.0 ELSE 100.0 * ({count})::DOUBLE / t END) || '%)'"
+
+
+CONFUSION_TABLE_SQL = f"""WITH {SCORED_SET_CTES_SQL},
+c AS (SELECT *, tp + tn + fp + fn AS t FROM counts)
+SELECT 'Positive' AS actual, {_cell_sql("tp")} AS positive, {_cell_sql("fn")} AS negative, {_cell_sql("tp + fn")} AS total FROM c
+UNION ALL
+SELECT 'Negative', {_cell_sql("fp")}, {_cell_sql("tn")}, {_cell_sql("fp + tn")} FROM c
+UNION ALL
+SELECT 'Total', {_cell_sql("tp + fp")}, {_cell_sql("fn + tn")}, {_cell_sql("t")} FROM c"""
+
+FORMAT_METRICS_SQL = f"""WITH {SCORED_SET_CTES_SQL},
+m AS (SELECT {METRICS_SELECT_SQL} FROM counts WHERE tp + tn + fp + fn > 0)
+SELECT printf('%.2f', precision * 100) || '%' AS precision, printf('%.2f', recall * 100) || '%' AS recall,
+       printf('%.2f', f1 * 100) || '%' AS f1, printf('%.2f', accuracy * 100) || '%' AS accuracy
+FROM m"""
+
+# The busiest standard's score texts read strictly: blanks around a number are allowed and any
+# other malformed text stops the query.
+PARSE_SCORE_STRICT_SQL = f"""WITH {SCOPE_CTES_SQL}
+SELECT job_id, essentiality_likelihood AS raw,
+       CASE WHEN essentiality_likelihood IS NULL THEN NULL
+            WHEN regexp_full_match(trim(essentiality_likelihood, ' \t\n\r\f\v'), '{NUMBER_REGEX_SQL}')
+              THEN TRY_CAST(trim(essentiality_likelihood, ' \t\n\r\f\v') AS DOUBLE)
+            ELSE error('invalid essentiality_likelihood text: ' || essentiality_likelihood) END AS score
+FROM job_results WHERE standard = (SELECT standard FROM scope)"""

@@ -38,6 +38,8 @@ CASES = [
     (measurement.precision_recall_f1, measurement.PRECISION_RECALL_F1_SQL),
     (measurement.classification_metrics, measurement.CLASSIFICATION_METRICS_SQL),
     (measurement.outcome_counts, measurement.OUTCOME_COUNTS_SQL),
+    (measurement.confusion_table, measurement.CONFUSION_TABLE_SQL),
+    (measurement.format_metrics, measurement.FORMAT_METRICS_SQL),
     (measurement.label_coverage, measurement.LABEL_COVERAGE_SQL),
     (measurement.metrics_by_standard, measurement.METRICS_BY_STANDARD_SQL),
     (measurement.metrics_by_batch, measurement.METRICS_BY_BATCH_SQL),
@@ -79,6 +81,7 @@ CASES = [
     (evaluation.evaluation_table_report, evaluation.EVALUATION_TABLE_SQL),
     (manifests.evaluate_manifest, manifests.EVALUATE_MANIFEST_SQL),
     (manifests.scored_manifest_rows, manifests.SCORED_MANIFEST_ROWS_SQL),
+    (manifests.evaluate_manifest_strict, manifests.EVALUATE_MANIFEST_STRICT_SQL),
     (manifests.evaluate_label_sheets, manifests.EVALUATE_LABEL_SHEETS_SQL),
     (latest_scores.stream_latest_scores, latest_scores.LATEST_SCORES_SQL),
     (latest_scores.stream_metrics_by_standard, measurement.METRICS_BY_STANDARD_SQL),
@@ -120,3 +123,11 @@ def test_job_matches_reference_sql(spark, source, job, sql):
     names = [d[0] for d in res.description]
     expected = _sorted([tuple(_norm(r[names.index(c)]) for c in cols) for r in res.fetchall()])
     assert got == expected
+
+
+def test_strict_parsing_fails_on_both_engines(spark, source):
+    path, con = source
+    with pytest.raises(Exception, match="invalid essentiality_likelihood text"):
+        measurement.parse_score_strict_report(spark, path).collect()
+    with pytest.raises(Exception, match="invalid essentiality_likelihood text"):
+        con.execute(measurement.PARSE_SCORE_STRICT_SQL).fetchall()
