@@ -9,12 +9,14 @@ ids. The period defaults to all of 2025 and 2026 up to 15 December 2026.
 from __future__ import annotations
 
 import datetime as dt
+import os
 from dataclasses import dataclass, replace
 
 from pyspark.sql import functions as F
 
 from claimbench.functions.scores import DEFAULT_THRESHOLD
-from claimbench.sources.tables import Tables
+from claimbench.session import local_path
+from claimbench.sources.tables import Tables, table_path
 
 DEFAULT_START = dt.date(2025, 1, 1)
 DEFAULT_END = dt.date(2026, 12, 15)
@@ -105,9 +107,45 @@ def busiest_batches(t: Tables, n: int = 2) -> list[str]:
     return [r["batch_id"] for r in rows]
 
 
+_RESOLVED: dict = {}
+
+
+def _signature(t: Tables, names: tuple[str, ...]):
+    """Size and modification time of each local table file, or None when a table is not a
+    local file or folder (then nothing is memoized)."""
+    parts = []
+    for name in names:
+        path = local_path(table_path(t.source_dir, name))
+        if not os.path.exists(path):
+            return None
+        files = [path] if os.path.isfile(path) else sorted(os.path.join(path, f) for f in os.listdir(path))
+        parts.append(tuple((f, os.path.getsize(f), os.path.getmtime(f)) for f in files))
+    return tuple(parts)
+
+
+def _memoized(t: Tables, kind: str, names: tuple[str, ...], compute):
+    """Resolve a default once per set of unchanged local table files."""
+    sig = _signature(t, names)
+    if sig is None:
+        return compute()
+    key = (kind, t.source_dir, sig)
+    if key not in _RESOLVED:
+        _RESOLVED[key] = compute()
+    return _RESOLVED[key]
+
+
 def default_scope(t: Tables) -> Scope:
-    organization, project = busiest_benchmark(t)
-    return Scope(organization=organization, project=project, standard=busiest_standard(t))
+    organization, project = _memoized(t, "benchmark", ("projects", "project_patents"), lambda: busiest_benchmark(t))
+    standard = _memoized(t, "standard", ("job_results",), lambda: busiest_standard(t))
+    return Scope(organization=organization, project=project, standard=standard)
+
+
+def default_standard(t: Tables) -> str:
+    return _memoized(t, "standard", ("job_results",), lambda: busiest_standard(t))
+
+
+def default_batches(t: Tables, n: int = 2) -> list[str]:
+    return _memoized(t, f"batches{n}", ("jobs",), lambda: busiest_batches(t, n))
 
 # Common table expressions of the default parameters: the busiest benchmark (org,
 # project), the busiest standard (standard) and the default period (t0, t1), as SQL.

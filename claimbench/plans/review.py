@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimbench.operators import inspection, metrics
 from claimbench.operators.scoring import scored_claims
-from claimbench.plans.defaults import busiest_standard
+from claimbench.plans.defaults import default_standard
 from claimbench.plans.measurement import SCORED_SET_CTES_SQL
 from claimbench.session import output_dir
 from claimbench.sources.sinks import write_parquet
@@ -23,27 +23,27 @@ def tagged_claims(t: Tables, standard: str) -> DataFrame:
 def tag_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each scored claim of the busiest standard tagged TP, TN, FP or FN."""
     t = load_tables(spark, source_dir)
-    return tagged_claims(t, busiest_standard(t)).select("claim_id", "job_id", "label", "prediction", "outcome")
+    return tagged_claims(t, default_standard(t)).select("claim_id", "job_id", "label", "prediction", "outcome")
 
 
 def number_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each scored claim's position i of n within its outcome, in claim id order, for paging."""
     t = load_tables(spark, source_dir)
-    numbered = inspection.number_outcomes(tagged_claims(t, busiest_standard(t)))
+    numbered = inspection.number_outcomes(tagged_claims(t, default_standard(t)))
     return numbered.select("claim_id", "outcome", "position", "n_in_outcome")
 
 
 def inspect_outcome(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first false-negative case with its claim text and reasoning."""
     t = load_tables(spark, source_dir)
-    s = busiest_standard(t)
+    s = default_standard(t)
     return inspection.inspect_outcome(tagged_claims(t, s), t, s, DEFAULT_OUTCOME, 0, 1)
 
 
 def flag_missing_reasoning(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per scored claim, whether the chosen result's essentiality or implementation reasoning is missing."""
     t = load_tables(spark, source_dir)
-    s = busiest_standard(t)
+    s = default_standard(t)
     return inspection.flag_missing_reasoning(tagged_claims(t, s), t.job_results, s)
 
 
@@ -56,7 +56,7 @@ def export_error_cases(t: Tables, standard: str, path: str) -> DataFrame:
 def error_cases(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every false positive and false negative with claim text and reasoning, written to a folder for study."""
     t = load_tables(spark, source_dir)
-    return export_error_cases(t, busiest_standard(t), output_dir(spark, "error-cases"))
+    return export_error_cases(t, default_standard(t), output_dir(spark, "error-cases", source_dir))
 
 
 # --- reference SQL ------------------------------------------------------------------

@@ -267,9 +267,9 @@ def _stream_source(source_dir: str, name: str) -> str:
 
 def stream_latest_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the jobs and results tables into a latest-score store; return its table."""
-    store = LatestScoreStore(spark, output_dir(spark, "latest-scores"))
+    store = LatestScoreStore(spark, output_dir(spark, "latest-scores", source_dir))
     run_latest_scores_stream(
-        spark, _stream_source(source_dir, "jobs"), _stream_source(source_dir, "job_results"), store, output_dir(spark, "latest-scores-checkpoint")
+        spark, _stream_source(source_dir, "jobs"), _stream_source(source_dir, "job_results"), store, output_dir(spark, "latest-scores-checkpoint", source_dir)
     )
     return store.latest()
 
@@ -278,9 +278,9 @@ def stream_metrics_by_standard(spark: SparkSession, source_dir: str) -> DataFram
     """Stream jobs and results against the static label table; return the current
     per-standard metrics."""
     labels = merged_labels(load_tables(spark, source_dir).claim_labels)
-    store = LatestScoreStore(spark, output_dir(spark, "latest-scores"), labels=labels)
+    store = LatestScoreStore(spark, output_dir(spark, "latest-scores-with-metrics", source_dir), labels=labels)
     run_latest_scores_stream(
-        spark, _stream_source(source_dir, "jobs"), _stream_source(source_dir, "job_results"), store, output_dir(spark, "latest-scores-checkpoint")
+        spark, _stream_source(source_dir, "jobs"), _stream_source(source_dir, "job_results"), store, output_dir(spark, "latest-scores-with-metrics-checkpoint", source_dir)
     )
     return store.metrics()
 

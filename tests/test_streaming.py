@@ -86,3 +86,12 @@ def test_stream_pairs_rows_across_micro_batches(spark, small_dir, tmp_path):
     full.merge(t.jobs, t.job_results, 1)
     assert _rows(store.latest().select(*LATEST_COLUMNS)) == _rows(full.latest().select(*LATEST_COLUMNS))
     assert os.path.isdir(jobs_dir)
+
+
+def test_rerunning_a_stream_job_resumes_with_the_same_result(spark, small_dir):
+    from claimbench.streaming.latest_scores import stream_latest_scores, stream_metrics_by_standard
+
+    first = _rows(stream_metrics_by_standard(spark, small_dir))
+    again = _rows(stream_metrics_by_standard(spark, small_dir))
+    assert first == again and first
+    assert _rows(stream_latest_scores(spark, small_dir)) == _rows(stream_latest_scores(spark, small_dir))
