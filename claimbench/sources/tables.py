@@ -7,6 +7,8 @@ say, and lets Spark prune columns and push filters into the scan.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,17 +51,41 @@ def scan_jdbc_table(
     return raw.select([F.col(lower[f.name.lower()]).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def time_range_predicates(column: str, start: str, end: str, parts: int) -> list[str]:
+    """``parts`` non-overlapping SQL predicates covering ``column`` from ``start`` to ``end``
+    (ISO timestamps), plus one for values outside that range and nulls, so a JDBC read of a
+    table keyed by UUIDs can still run as ``parts + 1`` parallel queries."""
+    t0, t1 = dt.datetime.fromisoformat(start), dt.datetime.fromisoformat(end)
+    step = (t1 - t0) / parts
+    bounds = [t0 + step * i for i in range(parts)] + [t1]
+    fmt = "%Y-%m-%d %H:%M:%S.%f"
+    preds = [
+        f"{column} >= '{bounds[i].strftime(fmt)}' AND {column} < '{bounds[i + 1].strftime(fmt)}'" for i in range(parts)
+    ]
+    preds.append(f"{column} IS NULL OR {column} < '{t0.strftime(fmt)}' OR {column} >= '{t1.strftime(fmt)}'")
+    return preds
+
+
 @dataclass
 class Tables:
-    """The source tables of one data set, each scanned on first use."""
+    """The source tables of one data set, each read on first use.
+
+    By default a table is the Parquet file or folder ``<source_dir>/<name>.parquet``;
+    ``reader`` replaces that with any function from a table name to a DataFrame with the
+    declared schema (for example a JDBC read).
+    """
 
     spark: SparkSession
     source_dir: str
+    reader: Callable[[str], DataFrame] | None = None
     _cache: dict = field(default_factory=dict, repr=False)
 
     def get(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = scan_table(self.spark, self.source_dir, name)
+            if self.reader is not None:
+                self._cache[name] = self.reader(name)
+            else:
+                self._cache[name] = scan_table(self.spark, self.source_dir, name)
         return self._cache[name]
 
     @property
@@ -103,6 +129,28 @@ def load_tables(spark: SparkSession, source_dir: str) -> Tables:
     return Tables(spark, source_dir)
 
 
+def load_jdbc_tables(
+    spark: SparkSession,
+    url: str,
+    properties: dict | None = None,
+    predicates: dict[str, list[str]] | None = None,
+    table_names: dict[str, str] | None = None,
+) -> Tables:
+    """Source tables read over JDBC and cast to the declared schemas.
+
+    ``predicates`` maps a table to the predicates that split its read (see
+    ``time_range_predicates``); ``table_names`` maps a table to its name in the database
+    when they differ.
+    """
+    preds = predicates or {}
+    names = table_names or {}
+
+    def read(name: str) -> DataFrame:
+        return scan_jdbc_table(spark, url, name, properties, preds.get(name), names.get(name))
+
+    return Tables(spark, url, reader=read)
+
+
 def snapshot_tables(tables: Tables, target_dir: str, names: tuple[str, ...] = RELATIONAL_TABLES) -> DataFrame:
     """Copy source tables into Parquet folders with declared types and report row counts.
 
