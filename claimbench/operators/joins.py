@@ -82,7 +82,11 @@ def project_results(t: Tables, organization: str, name: str) -> DataFrame:
 
 
 def project_standards(t: Tables, organization: str, name: str) -> DataFrame:
-    """Distinct standards among the project's results, ascending with null last."""
+    """Distinct standards among the project's results, ascending with null last.
+
+    Jobs are first cut to the project's memberships (a map-side semi-join when the
+    memberships are small), so one project's standards never cost a pass over all results.
+    """
     return (
         project_results(t, organization, name)
         .select("standard")

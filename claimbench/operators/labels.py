@@ -69,7 +69,7 @@ def project_labels(t: Tables, organization: str, name: str, standard: str) -> Da
 
 def labelled_jobs(jobs: DataFrame, claim_labels: DataFrame, standard: str) -> DataFrame:
     """Jobs whose claim has a usable label for the standard, each job once."""
-    ids = usable_labels(claim_labels, standard).select("claim_id")
+    ids = usable_labels(claim_labels, standard).select("claim_id").distinct()
     return jobs.join(ids, "claim_id", "left_semi").select("id", "claim_id", "batch_id", "created_at")
 
 

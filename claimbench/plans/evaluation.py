@@ -58,8 +58,11 @@ def evaluate(t: Tables, scope: Scope) -> ProjectEvaluation:
         labels = sample_labels(labels, s.limit, s.seed)
 
     claims = filter_claim_kind(project_claims(t, s.organization, s.project, with_text=True), s.independent_only, s.first_claim_only)
-    jobs = filter_batch(filter_created(t.jobs, s.start, s.end), s.batch_id)
-    jobs = jobs.join(labels.select("claim_id"), "claim_id", "left_semi").join(claims.select("claim_id"), "claim_id", "left_semi")
+    # The two claim restrictions are intersected on the small side first, so jobs meet one
+    # semi-join on claim id, followed by a shuffle on job id: adaptive execution may then
+    # split a hot claim's partition.
+    eligible = labels.select("claim_id").join(claims.select("claim_id"), "claim_id", "left_semi")
+    jobs = filter_batch(filter_created(t.jobs, s.start, s.end), s.batch_id).join(eligible, "claim_id", "left_semi")
     selected = latest_per_key(result_candidates(jobs, t.job_results, s.standard), ["claim_id"])
     selected = limit_claims(selected, s.limit).select("claim_id", "job_id", "created_at", "batch_id", "essentiality_likelihood")
 
@@ -130,15 +133,16 @@ def evaluate_all(t: Tables, organization: str, start, end, independent_only: boo
     ).select(F.col("id").alias("project_id"), "project_name")
     members = t.project_patents.join(named, "project_id").select(F.col("id").alias("membership_id"), "project_id", "patent_id", "project_name")
 
-    # Standards of each name: results of jobs launched through the name's memberships.
-    launched = t.jobs.select(F.col("id").alias("job_id"), F.col("project_patent_id").alias("membership_id")).join(
-        members.select("membership_id", "project_name"), "membership_id"
-    )
-    name_standards = (
-        launched.join(t.job_results.select("job_id", "standard").where(F.col("standard").isNotNull()), "job_id")
-        .select("project_name", "standard")
+    # Standards of each name: results of jobs launched through the name's memberships. Jobs
+    # are reduced to distinct (membership, standard) pairs before meeting the memberships,
+    # so a membership that launched a third of all jobs is a handful of rows.
+    launched = (
+        t.jobs.select(F.col("id").alias("job_id"), F.col("project_patent_id").alias("membership_id"))
+        .join(t.job_results.select("job_id", "standard").where(F.col("standard").isNotNull()), "job_id")
+        .select("membership_id", "standard")
         .distinct()
     )
+    name_standards = launched.join(members.select("membership_id", "project_name"), "membership_id").select("project_name", "standard").distinct()
 
     # Claims of each name (the patent must exist), after the claim-kind filters.
     claims = filter_claim_kind(t.patent_claims, independent_only, first_claim_only).select(F.col("id").alias("claim_id"), "patent_id")

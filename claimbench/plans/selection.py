@@ -31,7 +31,7 @@ def labelled_jobs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _labels_with_jobs(t, standard: str) -> DataFrame:
     merged = labels.claim_label_set(t.claim_labels, standard)
-    scored_claims = selection.result_candidates(t.jobs, t.job_results, standard).select("claim_id")
+    scored_claims = selection.result_candidates(t.jobs, t.job_results, standard).select("claim_id").distinct()
     return merged.join(scored_claims, "claim_id", "left_semi")
 
 
