@@ -8,7 +8,6 @@ microseconds and do not depend on it.
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 import uuid
 
@@ -77,7 +76,3 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
-
-
-def is_local_folder(path: str) -> bool:
-    return os.path.isdir(local_path(path))

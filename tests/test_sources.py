@@ -105,3 +105,12 @@ def test_tables_with_a_custom_reader(spark, small_dir):
     scope = default_scope(plain)
     assert sorted(map(tuple, evaluate(custom, scope).metrics.collect())) == sorted(map(tuple, evaluate(plain, scope).metrics.collect()))
     assert "jobs" in reads
+
+
+def test_union_label_sheets_tags_and_keeps_repeats(spark):
+    from claimbench.sources.sheets import union_label_sheets
+
+    pos = spark.createDataFrame([("US1B1", 1), ("US1B1", 1)], "publication_number string, claim_number bigint")
+    neg = spark.createDataFrame([("US2B1", None)], "publication_number string, claim_number bigint")
+    rows = sorted(map(tuple, union_label_sheets(pos, neg).collect()), key=str)
+    assert rows == [("TRUE NEGATIVES", "US2B1", None), ("TRUE POSITIVES", "US1B1", 1), ("TRUE POSITIVES", "US1B1", 1)]
