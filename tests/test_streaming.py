@@ -95,3 +95,36 @@ def test_rerunning_a_stream_job_resumes_with_the_same_result(spark, small_dir):
     again = _rows(stream_metrics_by_standard(spark, small_dir))
     assert first == again and first
     assert _rows(stream_latest_scores(spark, small_dir)) == _rows(stream_latest_scores(spark, small_dir))
+
+
+def test_stream_over_many_micro_batches_equals_batch(spark, small_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    t = load_tables(spark, small_dir)
+    jobs_dir, results_dir = str(tmp_path / "jobs"), str(tmp_path / "results")
+    # Four job files and four result files; result file i holds the results of job file
+    # 3 - i, so most results arrive before their jobs.
+    jobs = t.jobs.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(4)))
+    results = t.job_results.join(jobs.select(F.col("id").alias("job_id"), "part"), "job_id", "left").withColumn(
+        "part", 3 - F.coalesce(F.col("part"), F.lit(0))
+    )
+    for i in range(4):
+        jobs.where(F.col("part") == i).drop("part").coalesce(1).write.mode("overwrite").parquet(f"{jobs_dir}/p{i}")
+        results.where(F.col("part") == i).drop("part").coalesce(1).write.mode("overwrite").parquet(f"{results_dir}/p{i}")
+    labels = merged_labels(t.claim_labels)
+    store = LatestScoreStore(spark, output_dir(spark, "stream-many"), labels=labels, n_buckets=8)
+    checkpoint = output_dir(spark, "stream-many-checkpoint")
+    flat_jobs, flat_results = str(tmp_path / "jobs_flat"), str(tmp_path / "results_flat")
+    os.makedirs(flat_jobs)
+    os.makedirs(flat_results)
+    import glob
+    import shutil
+
+    for i in range(4):
+        for k, src in ((flat_jobs, jobs_dir), (flat_results, results_dir)):
+            for f in glob.glob(f"{src}/p{i}/*.parquet"):
+                shutil.copy(f, f"{k}/p{i}.parquet")
+    run_latest_scores_stream(spark, flat_jobs, flat_results, store, checkpoint, max_files_per_trigger=1)
+    assert store.committed_version() >= 4
+    batch = classification_metrics(scored_claims(t.jobs, t.job_results, t.claim_labels), ["standard"])
+    assert _rows(store.metrics()) == _rows(batch)
