@@ -158,8 +158,15 @@ class LatestScoreStore:
         new_j = self._read(f"jobs/batch={version}", f"{SEEN_JOBS_SCHEMA}, job_bucket int").drop("job_bucket")
         new_r = self._read(f"results/batch={version}", f"{SEEN_RESULTS_SCHEMA}, job_bucket int").drop("job_bucket")
         new_r = new_r.where(F.col("standard").isNotNull())
-        job_buckets = [r[0] for r in new_j.select(self._bucket("job_id")).distinct().collect()]
-        result_buckets = [r[0] for r in new_r.select(self._bucket("job_id")).distinct().collect()]
+        # History buckets the new rows fall in, from one small action (at most 2 x n_buckets rows).
+        buckets = (
+            new_j.select(F.lit("job").alias("kind"), self._bucket("job_id").alias("b"))
+            .unionByName(new_r.select(F.lit("result").alias("kind"), self._bucket("job_id").alias("b")))
+            .distinct()
+            .collect()
+        )
+        job_buckets = [r["b"] for r in buckets if r["kind"] == "job"]
+        result_buckets = [r["b"] for r in buckets if r["kind"] == "result"]
         all_r = self._seen("results", SEEN_RESULTS_SCHEMA, version, job_buckets).where(F.col("standard").isNotNull())
         all_j = self._seen("jobs", SEEN_JOBS_SCHEMA, version, result_buckets)
         pairs = new_j.join(all_r, "job_id").unionByName(all_j.join(new_r, "job_id"))
@@ -167,7 +174,7 @@ class LatestScoreStore:
         best_new = best_new.persist()
         try:
             touched_buckets = sorted(r[0] for r in best_new.select("bucket").distinct().collect())
-            prev_index = self._index(prev_version)
+            prev_index = self._index(prev_version) if prev_version else {}
             prev_rows = self._bucket_rows(prev_index, touched_buckets).withColumn("bucket", self._bucket("claim_id"))
             # Clustering by bucket first lets the window reuse that partitioning and each
             # bucket be written by one task as one file.
