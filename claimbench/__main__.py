@@ -27,8 +27,9 @@ def jobs() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "source_dir"] and len(params) == 2:
+            params = list(inspect.signature(fn).parameters.values())
+            extra_have_defaults = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            if [p.name for p in params[:2]] == ["spark", "source_dir"] and extra_have_defaults:
                 found[name] = fn
     return found
 
