@@ -33,7 +33,7 @@ from claimbench.operators.sampling import balance_classes, sample_labels
 from claimbench.operators.scoring import add_prediction
 from claimbench.operators.selection import latest_per_key, limit_claims, result_candidates
 from claimbench.plans.defaults import SCOPE_CTES_SQL, Scope, default_scope
-from claimbench.plans.measurement import METRICS_SELECT_SQL, score_sql
+from claimbench.plans.measurement import METRICS_SELECT_SQL, score_sql, utc_month
 from claimbench.schemas import JOB_RECORD
 from claimbench.sources.tables import Tables, load_tables
 
@@ -114,7 +114,16 @@ def evaluate(t: Tables, scope: Scope) -> ProjectEvaluation:
     return ProjectEvaluation(s, labels, selected, scored, metrics, coverage, records, invalid_job_records(records), stats)
 
 
-def evaluate_all(t: Tables, organization: str, start, end, independent_only: bool = True, first_claim_only: bool = False, threshold: float = 0.7) -> DataFrame:
+def evaluate_all(
+    t: Tables,
+    organization: str,
+    start,
+    end,
+    independent_only: bool = True,
+    first_claim_only: bool = False,
+    threshold: float = 0.7,
+    by_month: bool = False,
+) -> DataFrame:
     """The project evaluation for every usable benchmark name of an organization and every
     standard among that name's own results, in one job.
 
@@ -154,11 +163,16 @@ def evaluate_all(t: Tables, organization: str, start, end, independent_only: boo
 
     jobs = filter_created(t.jobs, start, end)
     candidates = result_candidates(jobs, t.job_results, non_null_standard=True)
+    keys, groups = ["claim_id", "standard"], ["project_name", "standard"]
+    if by_month:
+        # The month joins the latest-job key, so each month keeps its own latest job.
+        candidates = candidates.withColumn("month", utc_month("created_at"))
+        keys, groups = [*keys, "month"], [*groups, "month"]
     # Chosen before the restriction to wanted keys, so a hot claim is cut to one row per
     # map task before any shuffle by claim.
-    latest = latest_per_key(candidates, ["claim_id", "standard"]).select("claim_id", "standard", "essentiality_likelihood")
+    latest = latest_per_key(candidates, keys).select(*keys, "essentiality_likelihood")
     scored = add_prediction(wanted.join(latest, ["claim_id", "standard"]), threshold)
-    return classification_metrics(scored, ["project_name", "standard"])
+    return classification_metrics(scored, groups)
 
 
 # --- jobs of (spark, source_dir) -------------------------------------------------------
@@ -216,6 +230,14 @@ def evaluation_table_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return evaluation_rows(t, default_scope(t))
 
 
+def metrics_by_project_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The nine figures per benchmark, standard and UTC month of job creation, for the
+    busiest benchmark's organization: each month is measured on its own latest jobs."""
+    t = load_tables(spark, source_dir)
+    s = default_scope(t)
+    return evaluate_all(t, s.organization, s.start, s.end, s.independent_only, s.first_claim_only, s.threshold, by_month=True)
+
+
 def evaluate_all_benchmarks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every benchmark of the busiest benchmark's organization against its standards."""
     t = load_tables(spark, source_dir)
@@ -273,7 +295,12 @@ kept AS (
 )
 SELECT count(DISTINCT claim_id) AS total_jobs, count(DISTINCT patent_id) AS unique_patents FROM kept"""
 
-EVALUATE_ALL_BENCHMARKS_SQL = f"""WITH {SCOPE_CTES_SQL},
+def _all_benchmarks_sql(by_month: bool) -> str:
+    """Every benchmark name of the busiest benchmark's organization against its standards,
+    optionally per UTC month of job creation (the month joins the latest-job key)."""
+    month_col = ", CAST(date_trunc('month', timezone('UTC', j.created_at)) AS DATE) AS month" if by_month else ""
+    month_key = ", month" if by_month else ""
+    return f"""WITH {SCOPE_CTES_SQL},
 names AS (
   SELECT DISTINCT name AS project_name FROM projects
   WHERE organization_id = (SELECT org FROM scope) AND is_benchmark AND name IS NOT NULL AND name <> ''
@@ -300,26 +327,31 @@ wanted AS (
   JOIN name_standards ns ON ns.project_name = nc.project_name AND ns.standard = l.standard
 ),
 cand AS (
-  SELECT w.project_name, w.standard, w.claim_id, w.label, j.id AS job_id, j.created_at, r.essentiality_likelihood
+  SELECT w.project_name, w.standard, w.claim_id, w.label, j.id AS job_id, j.created_at, r.essentiality_likelihood{month_col}
   FROM wanted w JOIN jobs j ON j.claim_id = w.claim_id JOIN job_results r ON r.job_id = j.id AND r.standard = w.standard
   WHERE j.created_at >= (SELECT t0 FROM scope) AND j.created_at <= (SELECT t1 FROM scope)
 ),
 latest AS (
   SELECT * FROM cand
-  QUALIFY row_number() OVER (PARTITION BY project_name, standard, claim_id ORDER BY created_at DESC NULLS FIRST, job_id DESC, essentiality_likelihood DESC NULLS LAST) = 1
+  QUALIFY row_number() OVER (PARTITION BY project_name, standard, claim_id{month_key}
+                             ORDER BY created_at DESC NULLS FIRST, job_id DESC, essentiality_likelihood DESC NULLS LAST) = 1
 ),
 scored AS (
-  SELECT project_name, standard, label,
+  SELECT project_name, standard{month_key}, label,
          CASE WHEN coalesce({score_sql("essentiality_likelihood")}, 0.0) > 0.7 THEN 1 ELSE 0 END AS prediction
   FROM latest
 ),
 counts AS (
-  SELECT project_name, standard,
+  SELECT project_name, standard{month_key},
          count(*) FILTER (WHERE label = 1 AND prediction = 1) AS tp, count(*) FILTER (WHERE label = 0 AND prediction = 0) AS tn,
          count(*) FILTER (WHERE label = 0 AND prediction = 1) AS fp, count(*) FILTER (WHERE label = 1 AND prediction = 0) AS fn
-  FROM scored GROUP BY project_name, standard
+  FROM scored GROUP BY project_name, standard{month_key}
 )
-SELECT project_name, standard, {METRICS_SELECT_SQL} FROM counts"""
+SELECT project_name, standard{month_key}, {METRICS_SELECT_SQL} FROM counts"""
+
+
+EVALUATE_ALL_BENCHMARKS_SQL = _all_benchmarks_sql(by_month=False)
+METRICS_BY_PROJECT_MONTH_SQL = _all_benchmarks_sql(by_month=True)
 
 EVALUATION_TABLE_SQL = f"""WITH {_PROJECT_CLAIM_CTES_SQL},
 labels AS (

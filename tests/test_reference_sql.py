@@ -79,6 +79,7 @@ CASES = [
     (evaluation.project_job_stats_report, evaluation.PROJECT_JOB_STATS_SQL),
     (evaluation.evaluate_all_benchmarks, evaluation.EVALUATE_ALL_BENCHMARKS_SQL),
     (evaluation.evaluation_table_report, evaluation.EVALUATION_TABLE_SQL),
+    (evaluation.metrics_by_project_month, evaluation.METRICS_BY_PROJECT_MONTH_SQL),
     (manifests.evaluate_manifest, manifests.EVALUATE_MANIFEST_SQL),
     (manifests.scored_manifest_rows, manifests.SCORED_MANIFEST_ROWS_SQL),
     (manifests.evaluate_manifest_strict, manifests.EVALUATE_MANIFEST_STRICT_SQL),
