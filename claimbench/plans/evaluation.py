@@ -75,28 +75,22 @@ def evaluate(t: Tables, scope: Scope) -> ProjectEvaluation:
     metrics = classification_metrics(scored)
     coverage = label_coverage(selected, kept)
 
-    results = t.job_results.where(F.col("standard") == F.lit(s.standard)).select(
-        F.col("job_id"), "essentiality_likelihood", "essentiality_reasoning", "implementation_likelihood", "implementation_reasoning"
-    )
-    records = (
-        scored.select("claim_id", "job_id", "created_at", "essentiality_likelihood")
-        .join(claims, "claim_id")
-        .join(results.withColumnRenamed("job_id", "_job").withColumnRenamed("essentiality_likelihood", "_text"),
-              (F.col("job_id") == F.col("_job")) & F.col("essentiality_likelihood").eqNullSafe(F.col("_text")), "left")
-        .select(
-            F.col("job_id").alias("job_uuid"),
-            F.col("claim_id").alias("claim_uuid"),
-            "publication_number",
-            F.col("created_at").alias("job_created_at"),
-            F.col("number_in_patent").alias("claim_number"),
-            F.col("text").alias("claim_text"),
-            "is_independent",
-            F.lit(s.standard).alias("standard"),
-            "essentiality_likelihood",
-            "essentiality_reasoning",
-            "implementation_likelihood",
-            "implementation_reasoning",
-        )
+    # One typed record per scored claim: the claim, its patent and the chosen result row,
+    # joined back only for the scored claims.
+    detailed = inspection.with_details(scored.select("claim_id", "job_id", "created_at", "essentiality_likelihood"), t, s.standard)
+    records = detailed.select(
+        F.col("job_id").alias("job_uuid"),
+        F.col("claim_id").alias("claim_uuid"),
+        "publication_number",
+        F.col("created_at").alias("job_created_at"),
+        "claim_number",
+        "claim_text",
+        "is_independent",
+        F.lit(s.standard).alias("standard"),
+        "essentiality_likelihood",
+        "essentiality_reasoning",
+        "implementation_likelihood",
+        "implementation_reasoning",
     )
     records = records.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in JOB_RECORD.fields])
     stats = project_job_stats(

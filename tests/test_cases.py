@@ -127,3 +127,17 @@ def test_paging_wraps_past_the_end(spark, tmp_path, offset, expected):
     assert page[0]["n_in_outcome"] == 2
     assert page[0]["claim_text"] == f"claim {expected[1]}"
     assert inspect_outcome(tagged, t, "S", "FP", 0, 1).count() == 0
+
+
+def test_evaluation_records_are_one_per_scored_claim(spark, tmp_path):
+    rows = base_rows(2)
+    rows["claim_labels"] = [("c0", "S", 1), ("c1", "S", 0)]
+    rows["jobs"] = [("j0", "c0", "m1", "b", T0), ("j1", "c1", "m1", "b", None)]
+    # The chosen result of j0 is stored twice.
+    rows["job_results"] = [("j0", "S", "0.9", "r", None, None), ("j0", "S", "0.9", "r", None, None), ("j1", "S", "0.1", None, None, None)]
+    t = tables(spark, tmp_path, **rows)
+    ev = evaluate(t, scope())
+    records = ev.records.collect()
+    assert sorted(r["claim_uuid"] for r in records) == ["c0"]
+    assert [(f.name, f.dataType) for f in ev.records.schema] == [(f.name, f.dataType) for f in JOB_RECORD]
+    assert ev.invalid_records.count() == 0
