@@ -93,3 +93,19 @@ def test_label_merge_and_conflicts(spark):
     conflicts = {r["claim_id"]: (r["n_rows"], r["n_positive"], r["n_negative"], r["n_other"]) for r in label_conflicts(labels).collect()}
     assert conflicts == {"c": (3, 2, 1, 0), "d": (2, 0, 0, 2)}
     assert F is not None
+
+
+def test_periods_and_months_do_not_depend_on_the_session_time_zone(spark, small_dir):
+    from claimbench.plans import measurement, selection
+
+    def snapshot():
+        period = selection.jobs_in_period(spark, small_dir).select(F.unix_micros("created_at").alias("u"), "id")
+        return sorted(map(tuple, period.collect())), sorted(map(tuple, measurement.metrics_by_month(spark, small_dir).collect()))
+
+    before = snapshot()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+        assert snapshot() == before
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
