@@ -1,6 +1,6 @@
 """Run one job over a folder of source tables and write its result as Parquet.
 
-    spark-submit -m claimbench evaluate_project /data/claims /data/out/evaluation
+    spark-submit --py-files claimbench.zip claimbench/__main__.py evaluate_project /data/claims /data/out/evaluation
     python -m claimbench --list
 
 Each job is a function of ``(spark, source_dir)`` from ``claimbench.plans`` or
