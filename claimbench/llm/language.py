@@ -150,8 +150,8 @@ def train(docs: DataFrame, per_language: int = 400, doc_id: str = "doc_id", text
     return fit(features, [r["lang"] for r in rows])
 
 
-def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """``docs`` with lang_pred, score (0 to 1) and accepted, from the whole text alone.
+def identify(docs: DataFrame, model: LanguageModel, text: str = "text", into: tuple[str, str, str] = ("lang_pred", "score", "accepted")) -> DataFrame:
+    """``docs`` with the columns ``into``: language, score (0 to 1) and whether it is accepted, from the whole text alone.
 
     A text that is null or has no letter is `und`, scores 0 and is not accepted; nor is one that
     scores less than the model's least score. Columns of ``docs`` with these names are replaced.
@@ -167,9 +167,9 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
     names = F.array(*[F.lit(x) for x in model.languages])
     found = docs.withColumn("__found", predict(F.col(text)))
     return found.withColumns({
-        "lang_pred": F.when(has_letter, names[F.col("__found.at")]).otherwise(UNKNOWN),
-        "score": F.when(has_letter, F.col("__found.score")).otherwise(0.0),
-        "accepted": has_letter & (F.col("__found.score") >= model.least_score),
+        into[0]: F.when(has_letter, names[F.col("__found.at")]).otherwise(UNKNOWN),
+        into[1]: F.when(has_letter, F.col("__found.score")).otherwise(0.0),
+        into[2]: has_letter & (F.col("__found.score") >= model.least_score),
     }).drop("__found")
 
 

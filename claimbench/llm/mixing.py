@@ -92,16 +92,16 @@ def plan_mix(
     return spark.read.parquet(f"{folder}/plan")
 
 
-def apply_mix(docs: DataFrame, plan: DataFrame, seed: int = 0, doc_id: str = "doc_id", source: str = "source") -> DataFrame:
-    """``docs`` with a column ``copies``: how often the plan uses each document, at least once.
+def apply_mix(docs: DataFrame, plan: DataFrame, seed: int = 0, doc_id: str = "doc_id", source: str = "source", into: str = "copies") -> DataFrame:
+    """``docs`` with a column ``into``: how often the plan uses each document, at least once.
 
     The plan has a row per source, so Spark broadcasts it if its files are small enough and
-    otherwise splits large sources in the join. A column of ``docs`` named copies is replaced.
+    otherwise splits large sources in the join. A column of ``docs`` with this name is replaced.
     """
     uses = plan.select(F.col("source").alias("__of"), F.col("passes").alias("__passes"), F.col("cut").alias("__cut"))
     extra = F.coalesce(place(F.col(doc_id), seed) <= F.col("__cut"), F.lit(False)).cast("int")
     joined = docs.join(uses, F.col(source).eqNullSafe(F.col("__of")), "left")
-    return joined.withColumn("copies", F.coalesce(F.col("__passes"), F.lit(1)) + extra).drop("__of", "__passes", "__cut")
+    return joined.withColumn(into, F.coalesce(F.col("__passes"), F.lit(1)) + extra).drop("__of", "__passes", "__cut")
 
 
 def mixed_sources(spark: SparkSession, source_dir: str) -> DataFrame:
