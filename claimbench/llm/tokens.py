@@ -13,12 +13,13 @@ from tokenizers import Tokenizer
 #: Tokenizer file that the jobs use, in the folder named by TOKENIZER_DIR.
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
-#: Words kept per process; about 200 bytes each.
-MAX_WORDS = 600_000
+#: Pieces kept per process in each of two generations; about 200 bytes each.
+MAX_PIECES = 500_000
 
-#: A run of white space with the word after it. Byte-level splitting never joins a character
-#: with white space that follows it, so the ids of a text are those of these pieces in a row.
-PIECE = re.compile(r"\s*\S+|\s+")
+#: Pieces whose ids, in a row, are those of the text: white space with the letters after it, if
+#: ASCII that is no letter follows, or else with all up to the next white space. Byte-level
+#: splitting never joins a letter with such a character, nor any character with white space after it.
+PIECE = re.compile(r"\s*[A-Za-zÀ-ÖØ-öø-ʯ]+(?![^\s!-@\[-`{-~])|\s*\S+|\s+")
 
 #: White space for Python, but not for the tokenizer; texts that hold any are encoded whole.
 SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -34,6 +35,7 @@ class TextEncoder(dict):
 
     def __init__(self, path: str):
         super().__init__()
+        self.older = {}
         self.tokenizer = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as f:
             config = json.load(f)
@@ -47,9 +49,10 @@ class TextEncoder(dict):
         )
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= MAX_WORDS:
+        if len(self) >= MAX_PIECES:
+            self.older = dict(self)
             self.clear()
-        ids = self[piece] = self.whole(piece)
+        ids = self[piece] = self.older.get(piece) or self.whole(piece)
         return ids
 
     def whole(self, text: str) -> bytes:
