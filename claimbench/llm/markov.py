@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimbench.llm.words import word_hashes
+from claimbench.llm.words import in_chunks, word_hashes
 from claimbench.session import output_dir
 
 #: Hidden states, words with a symbol of their own, word classes, and words whose counts every task has at hand.
@@ -215,8 +215,8 @@ def train(docs: DataFrame, words: Vocabulary, sample: int = 1000, rounds: int =
             words, model = shared.value
             sums = None
             for batch in batches:
-                if batch.num_rows:
-                    hashes, endings, bounds = tokens_of(batch.column("text"))
+                for _, texts in in_chunks(batch.column("text")):
+                    hashes, endings, bounds = tokens_of(texts)
                     found = add_up(model, words.look_up(hashes, endings)[0], bounds)
                     sums = found if sums is None else tuple(a + b for a, b in zip(sums, found))
             if sums is not None:
@@ -248,24 +248,23 @@ def score_texts(docs: DataFrame, counts: DataFrame, words: Vocabulary, model: Ma
         words, model = shared.value
         rest = np.log10(words.total + PRIOR * (words.distinct + 1))
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            hashes, endings, bounds = tokens_of(batch.column("text"))
-            symbols, n, in_class = words.look_up(hashes, endings)
-            at_hand = n >= 0
-            weight = np.where(at_hand, np.log10(np.maximum(n, 0) + PRIOR), 0.0)
-            # Every text has its end, so no slice is empty.
-            total = lambda x: np.add.reduceat(x, bounds[:-1])
-            within = np.where(in_class, weight - np.log10(words.class_mass[endings]), 0.0)
-            missing = np.concatenate([[0], np.cumsum(~at_hand)])[bounds]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"), pa.array(np.diff(bounds)), pa.array(total((n > 0).astype(np.int64))),
-                    pa.array(total(weight) - np.diff(bounds) * rest), pa.array(total(within) + log10_likelihood(model, symbols, bounds)),
-                    pa.ListArray.from_arrays(pa.array(missing, pa.int32()), pa.array(hashes[~at_hand].view(np.int64))),
-                ],
-                ["doc_id", "n_tokens", "n_known", "base_score", "score", "missing"],
-            )
+            for first, texts in in_chunks(batch.column("text"), 16 << 20):
+                hashes, endings, bounds = tokens_of(texts)
+                symbols, n, in_class = words.look_up(hashes, endings)
+                at_hand = n >= 0
+                weight = np.where(at_hand, np.log10(np.maximum(n, 0) + PRIOR), 0.0)
+                within = np.where(in_class, weight - np.log10(words.class_mass[endings]), 0.0)
+                missing = np.concatenate([[0], np.cumsum(~at_hand)])[bounds]
+                # Every text has its end, so no slice is empty.
+                known, base, inside = (np.add.reduceat(x, bounds[:-1]) for x in ((n > 0).astype(np.int64), weight, within))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column("doc_id")[first : first + len(texts)], pa.array(np.diff(bounds)), pa.array(known),
+                        pa.array(base - np.diff(bounds) * rest), pa.array(inside + log10_likelihood(model, symbols, bounds)),
+                        pa.ListArray.from_arrays(pa.array(missing, pa.int32()), pa.array(hashes[~at_hand].view(np.int64))),
+                    ],
+                    ["doc_id", "n_tokens", "n_known", "base_score", "score", "missing"],
+                )
 
     schema = "doc_id long, n_tokens long, n_known long, base_score double, score double, missing array<long>"
     partial = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(score, schema)

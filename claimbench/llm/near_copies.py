@@ -12,7 +12,7 @@ different groups. A group of many copies thus costs a few links a text, not one
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +20,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimbench.llm.components import connected_components
-from claimbench.llm.words import mix, word_hashes
+from claimbench.llm.words import in_chunks, mix, word_hashes
 from claimbench.session import output_dir
 
 WORDS, PERCENT = 5, 80
-#: Bytes of text whose shingles are computed at once, and most texts on one side of a tile.
-CHUNK, TILE_ROWS = 4 << 20, 4096
+#: Most texts on one side of a tile.
+TILE_ROWS = 4096
 
 
 def shingle_sets(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
@@ -53,16 +53,6 @@ def shingle_sets(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     return hashed[new], np.searchsorted(text[new], np.arange(len(n) + 1))
 
 
-def in_chunks(texts: pa.StringArray) -> Iterator[tuple[int, pa.StringArray]]:
-    """Slices of about ``CHUNK`` bytes, or one longer text, with the position of the first text."""
-    sizes = np.cumsum(texts.fill_null("").cast(pa.binary()).to_pandas().str.len().to_numpy() if len(texts) else [])
-    first = 0
-    while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(sizes, (sizes[first - 1] if first else 0) + CHUNK, side="right")))
-        yield first, texts[first:last]
-        first = last
-
-
 def set_id(shingles: np.ndarray) -> int:
     """64 bits that stand for a set."""
     total = np.add.reduce(mix(shingles ^ np.uint64(0x5851F42D4C957F2D)), keepdims=True) + np.uint64(len(shingles))

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 #: Pieces kept per process in each of two generations; about 200 bytes each.
-MAX_PIECES = 500_000
+MAX_PIECES = 200_000
 
 #: Pieces whose ids, in a row, are those of the text: white space with the letters after it, if
 #: ASCII that is no letter follows, or else with all up to the next white space. Byte-level

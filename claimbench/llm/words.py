@@ -7,6 +7,7 @@ carriage return, with A to Z in lower case.
 from __future__ import annotations
 
 import functools
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,15 @@ def column_bytes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     return data, bounds - bounds[0]
 
 
+def in_chunks(texts: pa.StringArray, size: int = 4 << 20) -> Iterator[tuple[int, pa.StringArray]]:
+    """Slices of at most ``size`` bytes, or of one longer text, each with the position of its first text."""
+    bounds, first = column_bytes(texts)[1], 0
+    while first < len(texts):
+        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + size, side="right")) - 1)
+        yield first, texts[first:last]
+        first = last
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit integers so that every bit depends on all others."""
     x = (x ^ x >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
