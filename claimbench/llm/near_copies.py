@@ -3,16 +3,16 @@
 The join is exact. Two such sets share one of their smallest shingles, so only texts that share
 one meet. They meet in tiles: texts with a shingle in common and of about the same size. Each
 brings a bitmap of its hashed shingles; the bits that one has and the other lacks bound
-their overlap from above and rule out most pairs. For what is left, shingles are intersected.
+their overlap from above and rule out nearly all pairs. What the bitmaps allow ties texts
+into groups, which hold all links; within them, shingles are intersected.
 
-Only links that can join two groups are followed up. The first round takes, from each tile, as
-many pairs as tie together what the bitmaps allow; the second takes all pairs that are still in
-different groups. A group of many copies thus costs a few links a text, not one for each pair.
+Both steps skip pairs that are tied together already. A group of many copies thus costs a few
+links a text, not one for each pair.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +24,8 @@ from claimbench.llm.words import in_chunks, mix, word_hashes
 from claimbench.session import output_dir
 
 WORDS, PERCENT = 5, 80
-#: Most texts on one side of a tile.
-TILE_ROWS = 4096
+#: Most texts on one side of a tile, and most shingles on one side of a group.
+TILE_ROWS, GROUP_SHINGLES = 4096, 2_000_000
 
 
 def shingle_sets(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
@@ -64,9 +64,10 @@ def prefix_size(n: int) -> int:
     return n - -(-PERCENT * n // 100) + 1
 
 
-def bitmap(shingles: np.ndarray) -> bytes:
-    """A bit for each shingle's low bits; as many bits as the next power of two from the set's size, at least 64."""
-    width = 1 << max(6, (len(shingles) - 1).bit_length())
+def bitmap(shingles: np.ndarray, width: int = 0) -> bytes:
+    """A bit for each shingle's low bits, in ``width`` bits or, by default, the next power of two from twice
+    the set's size, at least 64."""
+    width = width or 1 << max(6, (len(shingles) - 1).bit_length() + 1)
     bits = np.zeros(width, np.uint8)
     bits[(shingles & np.uint64(width - 1)).astype(np.int64)] = 1
     return np.packbits(bits, bitorder="little").tobytes()
@@ -103,66 +104,65 @@ def features(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(read, "doc_id long, n_shingles long, node long, prefix array<long>, bits binary")
 
 
-def tiles(found: DataFrame, folder: str) -> DataFrame:
+def tiles(found: DataFrame) -> DataFrame:
     """Texts that may be similar, side by side: token, band, low, high, block, node, n, bits.
 
     Rows with the same first four columns are a tile. Its rows are of one block or of two; in
     the latter case only pairs across them count.
     """
-    spark = found.sparkSession
-    postings = found.where("prefix IS NOT NULL").select(F.explode("prefix").alias("token"), "node", F.col("n_shingles").alias("n"))
+    postings = found.select(F.explode("prefix").alias("token"), "node", F.col("n_shingles").alias("n"))
     same = Window.partitionBy("token")
     shared = postings.withColumn("first", F.min("node").over(same)).withColumn("last", F.max("node").over(same)).where("first != last").select("token", "node", "n").distinct()
-    shared.write.parquet(f"{folder}/shared")
-    shared = spark.read.parquet(f"{folder}/shared")
 
     # Near copies share many shingles; of those that the same texts share, one will do.
     members = shared.groupBy("token").agg(F.count("*").alias("c"), F.expr("bit_xor(xxhash64(node))").alias("x"), F.min("node").alias("m"))
     enough = members.groupBy("c", "x", "m").agg(F.min("token").alias("token")).select("token")
 
     # A band holds the sizes with equally wide bitmaps, and larger texts that can be similar to one of these.
-    band = F.greatest(F.lit(6), F.ceil(F.log2("n")).cast("int"))
-    lower = F.when((band > 6) & (F.col("n") * PERCENT <= F.pow(F.lit(2), band - 1) * 100), F.array(band, band - 1)).otherwise(F.array(band))
+    band = F.greatest(F.lit(6), F.length(F.bin(F.col("n") - 1)) + 1)
+    lower = F.when((band > 6) & (F.col("n") * PERCENT <= F.pow(F.lit(2), band - 2) * 100), F.array(band, band - 1)).otherwise(F.array(band))
     banded = shared.join(enough, "token", "left_semi").withColumn("band", F.explode(lower))
     counts = banded.groupBy("token", "band").agg(F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("blocks"), F.count("*").alias("rows")).where("rows > 1").drop("rows")
     placed = banded.join(counts, ["token", "band"]).withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    bits = found.where("bits IS NOT NULL").select("node", "bits").groupBy("node").agg(F.first("bits").alias("bits"))
+    bits = found.groupBy("node").agg(F.first("bits").alias("bits"))
     return placed.join(bits, "node").select("token", "band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "n", "bits")
 
 
-def may_link(sizes: np.ndarray, bits: np.ndarray, i: int, others: np.ndarray) -> np.ndarray:
-    """Which of ``others`` the sizes and bitmaps allow to be similar to ``i``."""
-    total = sizes[i] + sizes[others]
+def may_link(sizes: np.ndarray, bits: np.ndarray, i: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``others`` the sizes and bitmaps allow to be similar to ``i``, and in how many bits they differ."""
     # Least overlap with which a pair is similar: 80 / 180 of both sizes, rounded up.
-    needed = -(-PERCENT * total // (100 + PERCENT))
-    others = others[(needed <= sizes[i]) & (needed <= sizes[others])]
     needed = -(-PERCENT * (sizes[i] + sizes[others]) // (100 + PERCENT))
+    fit = (needed <= sizes[i]) & (needed <= sizes[others])
+    others, needed = others[fit], needed[fit]
     theirs = bits[others]
     lacking = np.bitwise_count(bits[i] & ~theirs).sum(axis=1, dtype=np.int64)
     lacked = np.bitwise_count(theirs & ~bits[i]).sum(axis=1, dtype=np.int64)
-    return others[(lacking <= sizes[i] - needed) & (lacked <= sizes[others] - needed)]
+    fit = (lacking <= sizes[i] - needed) & (lacked <= sizes[others] - needed)
+    return others[fit], (lacking + lacked)[fit]
 
 
-def tile_pairs(sizes: np.ndarray, bits: np.ndarray, blocks: np.ndarray, roots: np.ndarray | None) -> Iterator[tuple[int, int]]:
-    """Pairs of a tile to follow up: with ``roots``, all that have different ones; else as many as tie together what may be similar."""
-    across = len(blocks) and blocks.min() != blocks.max()
-    group = np.arange(len(sizes)) if roots is None else roots
+def ties(sizes: np.ndarray, bits: np.ndarray, blocks: np.ndarray, similar: Callable[[int, int], bool] | None = None) -> Iterator[tuple[int, int]]:
+    """Pairs that tie together all texts which bitmaps, and ``similar`` if given, allow to be similar.
+
+    With rows of two blocks, only pairs across them count.
+    """
+    across = blocks.min() != blocks.max()
+    group = np.arange(len(sizes))
     for i in range(1, len(sizes)):
         others = np.arange(i)
         if across:
             others = others[blocks[:i] != blocks[i]]
-        if roots is not None:
-            others = others[roots[others] != roots[i]]
-        if not len(others):
-            continue
-        others = may_link(sizes, bits, i, others)
-        if roots is not None:
-            yield from ((i, j) for j in others)
-        elif len(others):
-            for g, at in zip(*np.unique(group[others], return_index=True)):
-                yield i, others[at]
-                group[group == g] = group[i]
+        others, differing = may_link(sizes, bits, i, others)
+        if similar:
+            others = others[np.argsort(differing, kind="stable")]
+        while len(others):
+            if group[others[0]] != group[i] and (similar is None or similar(i, others[0])):
+                yield i, others[0]
+                group[group == group[others[0]]] = group[i]
+                others = others[group[others] != group[i]]
+            else:
+                others = others[1:]
 
 
 def same_width(bits: list[bytes], band: int) -> np.ndarray:
@@ -171,64 +171,77 @@ def same_width(bits: list[bytes], band: int) -> np.ndarray:
     return np.array([np.frombuffer(b, "<u8") if len(b) == size else np.frombuffer(b[:size], "<u8") | np.frombuffer(b[size:], "<u8") for b in bits])
 
 
-def candidate_pairs(tiled: DataFrame, with_roots: bool) -> DataFrame:
-    """Distinct pairs (a, b) of nodes to follow up, from tiles with a column root or without."""
+def runs(batches: Iterator[pa.RecordBatch], n_keys: int) -> Iterator[pa.Table]:
+    """The rows of each key, in input sorted by its first ``n_keys`` columns."""
+    rest = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = pa.Table.from_batches([batch])
+        rows = rows if rest is None else pa.concat_tables([rest, rows])
+        keys = np.stack([rows[i].to_numpy() for i in range(n_keys)], axis=1)
+        cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+        for a, b in zip([0, *cuts], cuts):
+            yield rows[a:b]
+        rest = rows[cuts[-1] if len(cuts) else 0 :]
+    if rest is not None:
+        yield rest
+
+
+def pairs_batch(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
+    a, b = zip(*pairs) if pairs else ((), ())
+    return pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def possible_links(tiled: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) of nodes that tie together all that the bitmaps of a tile allow to be similar."""
     key = ["token", "band", "low", "high"]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest, sent = None, set()
-
-        def pairs_of(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-            keys = np.stack([rows[c].to_numpy() for c in key], axis=1)
-            cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
-            nodes, sizes, blocks = (rows[c].to_numpy() for c in ("node", "n", "block"))
-            roots = rows["root"].to_numpy() if with_roots else None
-            bits, out = rows["bits"].to_pylist(), []
-            for a, b in zip([0, *cuts], [*cuts, len(keys)]):
-                if roots is None or (roots[a:b] != roots[a]).any():
-                    found = tile_pairs(sizes[a:b], same_width(bits[a:b], keys[a, 1]), blocks[a:b], None if roots is None else roots[a:b])
-                    out += [(nodes[a + i], nodes[a + j]) for i, j in found]
-            new = set(out) - sent
-            sent.update(new)
-            if len(sent) > 1_000_000:
-                sent.clear()
-            a, b = zip(*new) if new else ((), ())
-            yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
-
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            rows = pa.Table.from_batches([batch])
-            rows = rows if rest is None else pa.concat_tables([rest, rows])
-            # The last tile may go on in the next batch.
-            last = np.stack([rows[c].to_numpy() for c in key], axis=1)
-            begin = int(np.argmax((last == last[-1]).all(axis=1)))
-            if begin:
-                yield from pairs_of(rows[:begin])
-            rest = rows[begin:]
-        if rest is not None:
-            yield from pairs_of(rest)
+        found = set()
+        for rows in runs(batches, len(key)):
+            if len(rows) > 1:
+                nodes, sizes, blocks = (rows[c].to_numpy() for c in ("node", "n", "block"))
+                bits = same_width(rows["bits"].to_pylist(), rows["band"][0].as_py())
+                found.update((int(nodes[i]), int(nodes[j])) for i, j in ties(sizes, bits, blocks))
+            if len(found) > 500_000:
+                yield pairs_batch(list(found))
+                found.clear()
+        yield pairs_batch(list(found))
 
     return tiled.repartition(*key).sortWithinPartitions(*key, "node").mapInArrow(read, "a long, b long").distinct()
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose texts (node, text) are similar, by intersecting their shingles."""
-    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+def links_within(groups: DataFrame) -> DataFrame:
+    """Pairs (a, b) of similar nodes that tie together all similar texts of each group.
 
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, left in in_chunks(batch.column("text_a")):
-                right = batch.column("text_b")[first : first + len(left)]
-                (x, at), (y, to) = shingle_sets(left), shingle_sets(right)
-                keep = []
-                for i in range(len(left)):
-                    p, q = x[at[i] : at[i + 1]], y[to[i] : to[i + 1]]
-                    common = len(np.intersect1d(p, q, assume_unique=True))
-                    keep.append(100 * common >= PERCENT * (len(p) + len(q) - common))
-                yield pa.RecordBatch.from_arrays([batch.column(c)[first : first + len(left)] for c in ("a", "b")], ["a", "b"]).filter(pa.array(keep))
+    ``groups`` has root, low, high (what is compared at once), block, node and text.
+    """
+    key = ["root", "low", "high"]
 
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = []
+        for rows in runs(batches, len(key)):
+            nodes, blocks, sets = rows["node"].to_numpy(), rows["block"].to_numpy(), []
+            for part in rows["text"].chunks:
+                for _, texts in in_chunks(part):
+                    shingles, bounds = shingle_sets(texts)
+                    sets += [shingles[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+            sizes = np.array([len(x) for x in sets])
+            width = 1 << max(6, (8 * int(sizes.max())).bit_length())
+            bits = np.array([np.frombuffer(bitmap(x, width), "<u8") for x in sets])
+
+            def similar(i: int, j: int) -> bool:
+                common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                return 100 * common >= PERCENT * (sizes[i] + sizes[j] - common)
+
+            found += [(int(nodes[i]), int(nodes[j])) for i, j in ties(sizes, bits, blocks, similar)]
+            if len(found) > 100_000:
+                yield pairs_batch(found)
+                found = []
+        yield pairs_batch(found)
+
+    return groups.select(*key, "block", "node", "text").repartition(*key).sortWithinPartitions(*key).mapInArrow(read, "a long, b long")
 
 
 def mark_near_copies(docs: DataFrame, folder: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -247,20 +260,18 @@ def mark_near_copies(docs: DataFrame, folder: str, doc_id: str = "doc_id", text:
         return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
 
     found = stored(features(docs), "features")
-    tiled = stored(tiles(found.where("doc_id IS NOT NULL"), folder), "tiles")
-
-    first = stored(candidate_pairs(tiled, with_roots=False), "first-pairs")
-    nodes = first.select("a").union(first.select("b")).distinct().toDF("node")
-    owners = found.where("bits IS NOT NULL AND doc_id IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(nodes, "node", "left_semi")
-    texts = stored(docs.join(owners, "doc_id").select("node", "text"), "texts")
-    links = stored(similar_pairs(first, texts), "first-links")
-    roots = connected_components(links, f"{folder}/first-components")
+    known = found.where("bits IS NOT NULL")
+    roots = connected_components(stored(possible_links(tiles(known)), "possible"), f"{folder}/groups")
+    # Roots belong to their groups too.
+    members = roots.union(roots.select("root", "root")).distinct().join(known.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n")), "node")
+    sizes = members.groupBy("root").agg(F.ceil(F.sum("n") / GROUP_SHINGLES).cast("int").alias("blocks"))
+    members = members.join(sizes, "root").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    groups = docs.join(members, "doc_id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    links = links_within(groups.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}))
 
-    left = tiled.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    second = stored(similar_pairs(candidate_pairs(left, with_roots=True), texts), "second-links")
     # Rows that repeat an id with another text.
     repeated = found.where("node IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a != b").select("a", "b")
-    roots = connected_components(roots.toDF("a", "b").union(second).union(repeated), f"{folder}/components")
+    roots = connected_components(links.union(repeated), f"{folder}/components")
 
     rooted = found.select("doc_id", "n_shingles", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = rooted.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("members")).where("members > 1")
