@@ -56,7 +56,8 @@ def needed_cells(pivots: np.ndarray, data: dict[int, tuple[int, float]], queries
 
 def best_in_block(queries: pa.Table, data: pa.Table, dims: int, k: int) -> pa.Table:
     """The ``k`` best matches of each query (query_id, query) among ``data`` (vec_id, vector); ties go to the smaller vec_id."""
-    data = data.sort_by("vec_id")
+    # Repeated rows would take each other's places.
+    data = data.group_by(["vec_id", "vector"]).aggregate([]).sort_by("vec_id")
     ids, asked = data["vec_id"].to_numpy(), queries["query_id"].to_numpy()
     found = []
     if len(ids) and len(asked):
