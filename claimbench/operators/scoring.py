@@ -104,7 +104,7 @@ def score_listed_claims(
     batch or, without one, in any non-null batch. The latest candidate is chosen once per
     claim, because it does not depend on the set, and then joined to every set listing
     the claim. Score text may carry blanks around the number; with ``strict`` any other
-    malformed text of a chosen row fails the query.
+    malformed text of a chosen row fails the query. ``score_text`` is the chosen text.
     """
     from claimbench.functions.scores import parse_score_strict
 
@@ -115,7 +115,7 @@ def score_listed_claims(
     claims = listed.select("claim_id").distinct()
     j = jobs.join(claims, "claim_id", "left_semi").select(F.col("id").alias("job_id"), "claim_id", "created_at", "batch_id")
     candidates = j.join(results.select("job_id", "essentiality_likelihood"), "job_id", "inner")
-    latest = latest_per_key(candidates, ["claim_id"]).select("claim_id", "job_id", F.col("essentiality_likelihood").alias("_text"))
+    latest = latest_per_key(candidates, ["claim_id"]).select("claim_id", "job_id", F.col("essentiality_likelihood").alias("score_text"))
     scored = listed.join(latest, "claim_id", "inner")
-    score = parse_score_strict("_text", "essentiality_likelihood") if strict else parse_score("_text", allow_blanks=True)
+    score = parse_score_strict("score_text", "essentiality_likelihood") if strict else parse_score("score_text", allow_blanks=True)
     return scored.withColumn("essentiality_likelihood", score).withColumn("prediction", predict("essentiality_likelihood", threshold))

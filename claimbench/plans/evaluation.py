@@ -35,6 +35,7 @@ from claimbench.operators.selection import latest_per_key, limit_claims, result_
 from claimbench.plans.defaults import SCOPE_CTES_SQL, Scope, default_scope
 from claimbench.plans.measurement import METRICS_SELECT_SQL, score_sql, utc_month
 from claimbench.schemas import JOB_RECORD
+from claimbench.session import output_dir
 from claimbench.sources.tables import Tables, load_tables
 
 
@@ -173,9 +174,20 @@ def evaluate_all(
 
 
 def evaluate_project(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Metrics of the busiest benchmark project against the busiest standard."""
+    """Metrics of the busiest benchmark project against the busiest standard.
+
+    Job records that lack a required field and the job statistics are written next to each
+    other, as ``invalid_records`` and ``job_stats``, in a new folder below the working folder.
+    """
     t = load_tables(spark, source_dir)
-    return evaluate(t, default_scope(t)).metrics
+    return report_evaluation(evaluate(t, default_scope(t)), output_dir(spark, "evaluation"))
+
+
+def report_evaluation(evaluation: ProjectEvaluation, folder: str) -> DataFrame:
+    """Write an evaluation's invalid records and job statistics below ``folder``; return its metrics."""
+    evaluation.invalid_records.write.parquet(f"{folder}/invalid_records")
+    evaluation.job_stats.write.parquet(f"{folder}/job_stats")
+    return evaluation.metrics
 
 
 def project_job_stats_report(spark: SparkSession, source_dir: str) -> DataFrame:

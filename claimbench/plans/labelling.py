@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimbench.operators import labels
-from claimbench.plans.defaults import SCOPE_CTES_SQL, default_scope, default_standard
+from claimbench.plans.defaults import SCOPE_CTES_SQL, default_scope, busiest_standard
 from claimbench.session import output_dir
 from claimbench.sources import manifests, sheets
 from claimbench.sources.sinks import write_parquet
@@ -16,7 +16,7 @@ from claimbench.sources.tables import Tables, load_tables
 def binary_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     """The busiest standard's usable label rows (values 0 and 1), repeats and conflicts kept."""
     t = load_tables(spark, source_dir)
-    return labels.binary_labels(t.claim_labels, default_standard(t))
+    return labels.binary_labels(t.claim_labels, busiest_standard(t))
 
 
 def merge_label_sets(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def export_manifest(t: Tables, standard: str, path: str) -> DataFrame:
 def export_label_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
     """The busiest standard's merged label set written as a manifest folder, read back and checked."""
     t = load_tables(spark, source_dir)
-    return export_manifest(t, default_standard(t), output_dir(spark, "label-manifest", source_dir))
+    return export_manifest(t, busiest_standard(t), output_dir(spark, "label-manifest"))
 
 
 def complete_label_sheet_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def resolve_and_set_aside(t: Tables, unresolved_path: str) -> DataFrame:
 def resolve_claim_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """Complete spreadsheet rows with their matching claim ids; rows matching none are written aside."""
     t = load_tables(spark, source_dir)
-    return resolve_and_set_aside(t, output_dir(spark, "unresolved-sheet-rows", source_dir))
+    return resolve_and_set_aside(t, output_dir(spark, "unresolved-sheet-rows"))
 
 
 def label_lists(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -110,7 +110,7 @@ def build_and_save_label_set(t: Tables, manifest_path: str) -> DataFrame:
 def build_label_set(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spreadsheet label rows resolved to claim ids, saved as a manifest folder by class."""
     t = load_tables(spark, source_dir)
-    return build_and_save_label_set(t, output_dir(spark, "sheet-label-set", source_dir))
+    return build_and_save_label_set(t, output_dir(spark, "sheet-label-set"))
 
 
 # --- reference SQL ------------------------------------------------------------------

@@ -15,7 +15,7 @@ from claimbench.operators import catalogue, metrics, selection
 from claimbench.operators.calibration import apply_calibration, brier_scores, fit_isotonic, holdout_fraction
 from claimbench.operators.labels import claim_label_set
 from claimbench.operators.scoring import scored_claims
-from claimbench.plans.defaults import BUSIEST_BATCHES_SQL, SCOPE_CTES_SQL, default_batches, default_standard
+from claimbench.plans.defaults import BUSIEST_BATCHES_SQL, SCOPE_CTES_SQL, busiest_batches, busiest_standard
 from claimbench.sources.tables import Tables, load_tables
 
 QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
@@ -35,7 +35,7 @@ def _scored(t: Tables, standard: str | None = None) -> DataFrame:
 def scored_set(spark: SparkSession, source_dir: str) -> DataFrame:
     """The busiest standard's scored claims: latest finished job, label, score, prediction."""
     t = load_tables(spark, source_dir)
-    return _scored(t, default_standard(t))
+    return _scored(t, busiest_standard(t))
 
 
 def parse_score_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -47,11 +47,13 @@ def parse_score_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def parse_score_strict_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The busiest standard's score texts read as a database cast would; malformed text
-    fails the query."""
+    fails the query, whichever columns are read."""
     t = load_tables(spark, source_dir)
     raw = F.col("essentiality_likelihood")
-    rows = t.job_results.where(F.col("standard") == F.lit(default_standard(t)))
-    return rows.select("job_id", raw.alias("raw"), parse_score_strict(raw, "essentiality_likelihood").alias("score"))
+    rows = t.job_results.where(F.col("standard") == F.lit(busiest_standard(t)))
+    score = parse_score_strict(raw, "essentiality_likelihood")
+    # As a filter, the check can't be optimized away with the column.
+    return rows.where(raw.isNull() | score.isNotNull()).select("job_id", raw.alias("raw"), score.alias("score"))
 
 
 def predict_essential(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -94,7 +96,7 @@ def format_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 def label_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Selected claims of the busiest standard and how many carry ground truth."""
     t = load_tables(spark, source_dir)
-    s = default_standard(t)
+    s = busiest_standard(t)
     selected = selection.latest_job_per_claim(t.jobs, t.job_results, s)
     return metrics.label_coverage(selected, claim_label_set(t.claim_labels, s))
 
@@ -108,14 +110,14 @@ def metrics_by_standard(spark: SparkSession, source_dir: str) -> DataFrame:
 def metrics_by_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     """The nine figures per scoring batch, each batch measured on its own latest scores."""
     t = load_tables(spark, source_dir)
-    scored = scored_claims(t.jobs, t.job_results, t.claim_labels, default_standard(t), group_by=["batch_id"])
+    scored = scored_claims(t.jobs, t.job_results, t.claim_labels, busiest_standard(t), group_by=["batch_id"])
     return metrics.classification_metrics(scored, ["batch_id"])
 
 
 def metrics_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """The nine figures per UTC calendar month of job creation."""
     t = load_tables(spark, source_dir)
-    scored = scored_claims(t.jobs, t.job_results, t.claim_labels, default_standard(t), group_by=[utc_month("created_at")])
+    scored = scored_claims(t.jobs, t.job_results, t.claim_labels, busiest_standard(t), group_by=[utc_month("created_at")])
     return metrics.classification_metrics(scored.withColumnRenamed("group_0", "month"), ["month"])
 
 
@@ -130,7 +132,7 @@ def metrics_by_claim_kind(spark: SparkSession, source_dir: str) -> DataFrame:
         .alias("kind"),
         F.coalesce(F.col("number_in_patent") == 1, F.lit(False)).alias("first"),
     )
-    scored = _scored(t, default_standard(t)).join(claims, "claim_id")
+    scored = _scored(t, busiest_standard(t)).join(claims, "claim_id")
     return metrics.classification_metrics(scored, ["kind", "first"])
 
 
@@ -205,8 +207,8 @@ def batch_agreement_of(t: Tables, standard: str, batch_a: str, batch_b: str, thr
 def batch_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
     """The two busiest batches compared on the busiest standard."""
     t = load_tables(spark, source_dir)
-    a, b = default_batches(t, 2)
-    return batch_agreement_of(t, default_standard(t), a, b)
+    a, b = busiest_batches(t, 2)
+    return batch_agreement_of(t, busiest_standard(t), a, b)
 
 
 # --- reference SQL ------------------------------------------------------------------

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimbench.operators import filters, joins, labels, sampling, selection
-from claimbench.plans.defaults import BUSIEST_BATCHES_SQL, DEFAULT_SEED, SCOPE_CTES_SQL, default_batches, default_scope, default_standard
+from claimbench.plans.defaults import BUSIEST_BATCHES_SQL, DEFAULT_SEED, SCOPE_CTES_SQL, busiest_batches, default_scope, busiest_standard
 from claimbench.sources.tables import load_tables
 
 DEFAULT_LIMIT = 100
@@ -20,13 +20,13 @@ DEFAULT_SAMPLE = 100
 def latest_job_per_claim(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each claim's latest finished job for the busiest standard."""
     t = load_tables(spark, source_dir)
-    return selection.latest_job_per_claim(t.jobs, t.job_results, default_standard(t))
+    return selection.latest_job_per_claim(t.jobs, t.job_results, busiest_standard(t))
 
 
 def labelled_jobs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Jobs whose claim is labelled for the busiest standard."""
     t = load_tables(spark, source_dir)
-    return labels.labelled_jobs(t.jobs, t.claim_labels, default_standard(t))
+    return labels.labelled_jobs(t.jobs, t.claim_labels, busiest_standard(t))
 
 
 def _labels_with_jobs(t, standard: str) -> DataFrame:
@@ -38,13 +38,13 @@ def _labels_with_jobs(t, standard: str) -> DataFrame:
 def labels_with_jobs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Labelled claims of the busiest standard that have a finished job for it."""
     t = load_tables(spark, source_dir)
-    return _labels_with_jobs(t, default_standard(t))
+    return _labels_with_jobs(t, busiest_standard(t))
 
 
 def attach_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each labelled claim's latest finished job with its merged label."""
     t = load_tables(spark, source_dir)
-    s = default_standard(t)
+    s = busiest_standard(t)
     latest = selection.latest_job_per_claim(t.jobs, t.job_results, s)
     return latest.join(labels.claim_label_set(t.claim_labels, s), "claim_id").select(
         "claim_id", "job_id", "essentiality_likelihood", "label"
@@ -54,21 +54,21 @@ def attach_labels(spark: SparkSession, source_dir: str) -> DataFrame:
 def limit_claims(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first 100 claims, in claim id order, of the latest finished jobs."""
     t = load_tables(spark, source_dir)
-    latest = selection.latest_job_per_claim(t.jobs, t.job_results, default_standard(t))
+    latest = selection.latest_job_per_claim(t.jobs, t.job_results, busiest_standard(t))
     return selection.limit_claims(latest, DEFAULT_LIMIT)
 
 
 def sample_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     """A seeded uniform sample of 100 labelled claims of the busiest standard."""
     t = load_tables(spark, source_dir)
-    population = labels.claim_label_set(t.claim_labels, default_standard(t))
+    population = labels.claim_label_set(t.claim_labels, busiest_standard(t))
     return sampling.sample_labels(population, DEFAULT_SAMPLE, DEFAULT_SEED)
 
 
 def balance_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Labelled claims with finished jobs, the larger class downsampled to the smaller."""
     t = load_tables(spark, source_dir)
-    return sampling.balance_classes(_labels_with_jobs(t, default_standard(t)), DEFAULT_SEED)
+    return sampling.balance_classes(_labels_with_jobs(t, busiest_standard(t)), DEFAULT_SEED)
 
 
 def jobs_in_period(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -81,13 +81,13 @@ def jobs_in_period(spark: SparkSession, source_dir: str) -> DataFrame:
 def batch_jobs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Jobs of the busiest batch."""
     t = load_tables(spark, source_dir)
-    return filters.filter_batch(t.jobs, default_batches(t, 1)[0]).select("id", "claim_id", "project_patent_id", "batch_id", "created_at")
+    return filters.filter_batch(t.jobs, busiest_batches(t, 1)[0]).select("id", "claim_id", "project_patent_id", "batch_id", "created_at")
 
 
 def standard_results(spark: SparkSession, source_dir: str) -> DataFrame:
     """Result rows of the busiest standard."""
     t = load_tables(spark, source_dir)
-    return filters.filter_standard(t.job_results, default_standard(t)).select(
+    return filters.filter_standard(t.job_results, busiest_standard(t)).select(
         "job_id", "standard", "essentiality_likelihood", "implementation_likelihood"
     )
 

@@ -7,7 +7,6 @@ microseconds and do not depend on it.
 
 from __future__ import annotations
 
-import hashlib
 import tempfile
 import uuid
 
@@ -56,16 +55,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
-def output_dir(spark: SparkSession, name: str, *keys: str) -> str:
-    """A folder below the shared working folder for output named ``name``.
-
-    With ``keys`` (for example the source folder) the folder is the same on every run, so a
-    rerun after a stop overwrites partial output and a restarted stream resumes from its
-    checkpoint; without keys each call gets a new folder.
-    """
-    if keys:
-        digest = hashlib.sha1("\x00".join(keys).encode("utf-8")).hexdigest()[:12]
-        return f"{checkpoint_dir(spark)}/{name}-{digest}"
+def output_dir(spark: SparkSession, name: str) -> str:
+    """A new folder below the shared working folder, for output named ``name``."""
     return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 

@@ -272,25 +272,17 @@ def _stream_source(source_dir: str, name: str) -> str:
     return table_path(source_dir, name)
 
 
-# Part of the store's folder names: a store written with another layout is never reused.
-STORE_LAYOUT = "bucketed1"
-
-
-def _work_dirs(spark: SparkSession, source_dir: str, kind: str, work_dir: str | None) -> tuple[str, str]:
-    if work_dir:
-        return f"{work_dir.rstrip('/')}/store", f"{work_dir.rstrip('/')}/checkpoint"
-    return (
-        output_dir(spark, f"{kind}-{STORE_LAYOUT}", source_dir),
-        output_dir(spark, f"{kind}-{STORE_LAYOUT}-checkpoint", source_dir),
-    )
+def _work_dirs(spark: SparkSession, kind: str, work_dir: str | None) -> tuple[str, str]:
+    folder = work_dir.rstrip("/") if work_dir else output_dir(spark, kind)
+    return f"{folder}/store", f"{folder}/checkpoint"
 
 
 def stream_latest_scores(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the jobs and results tables into a latest-score store; return its table.
 
-    Without ``work_dir`` the store lives in a folder fixed per source below the shared
-    working folder, so a rerun resumes from its checkpoint."""
-    store_path, checkpoint = _work_dirs(spark, source_dir, "latest-scores", work_dir)
+    A stream resumes only from a ``work_dir`` that the caller names; without one it starts
+    from an empty store, so replaced source tables leave nothing behind."""
+    store_path, checkpoint = _work_dirs(spark, "latest-scores", work_dir)
     store = LatestScoreStore(spark, store_path)
     run_latest_scores_stream(spark, _stream_source(source_dir, "jobs"), _stream_source(source_dir, "job_results"), store, checkpoint)
     return store.latest()
@@ -300,7 +292,7 @@ def stream_metrics_by_standard(spark: SparkSession, source_dir: str, work_dir: s
     """Stream jobs and results against the static label table; return the current
     per-standard metrics, revised as newer jobs replace older ones."""
     labels = merged_labels(load_tables(spark, source_dir).claim_labels)
-    store_path, checkpoint = _work_dirs(spark, source_dir, "latest-scores-with-metrics", work_dir)
+    store_path, checkpoint = _work_dirs(spark, "latest-scores-with-metrics", work_dir)
     store = LatestScoreStore(spark, store_path, labels=labels)
     run_latest_scores_stream(spark, _stream_source(source_dir, "jobs"), _stream_source(source_dir, "job_results"), store, checkpoint)
     return store.metrics()

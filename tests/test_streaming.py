@@ -88,7 +88,7 @@ def test_stream_pairs_rows_across_micro_batches(spark, small_dir, tmp_path):
     assert os.path.isdir(jobs_dir)
 
 
-def test_rerunning_a_stream_job_resumes_with_the_same_result(spark, small_dir):
+def test_rerunning_a_stream_job_gives_the_same_result(spark, small_dir):
     from claimbench.streaming.latest_scores import stream_latest_scores, stream_metrics_by_standard
 
     first = _rows(stream_metrics_by_standard(spark, small_dir))
