@@ -154,5 +154,5 @@ WITH v AS (
   FROM v q JOIN v x ON q.vec_id <> x.vec_id WHERE q.vec_id % 20 = 0
 )
 SELECT query_id, (row_number() OVER best)::INT AS rank, vec_id, score FROM scored
-QUALIFY row_number() OVER best <= 20 WINDOW best AS (PARTITION BY query_id ORDER BY score DESC, vec_id)
+WINDOW best AS (PARTITION BY query_id ORDER BY score DESC, vec_id) QUALIFY row_number() OVER best <= 20
 """
