@@ -4,20 +4,26 @@
     python -m claimbench --list
 
 Each job is a function of ``(spark, source_dir)`` from ``claimbench.plans`` or
-``claimbench.streaming`` that uses the data-derived defaults of ``plans.defaults``.
+``claimbench.streaming`` that uses the data-derived defaults of ``plans.defaults``. Evaluation
+jobs also take what to evaluate:
+
+    python -m claimbench run_evaluation /data/claims /data/out/run --organization o1 --project P --standard S --balance
 """
 
 from __future__ import annotations
 
 import argparse
+import dataclasses
+import datetime as dt
 import inspect
 import sys
 
-from claimbench.plans import catalogue, evaluation, labelling, manifests, measurement, review, selection
+from claimbench.plans import catalogue, coverage, evaluation, labelling, manifests, measurement, reliability, review, selection
+from claimbench.plans.defaults import Scope
 from claimbench.session import build_session
 from claimbench.streaming import latest_scores
 
-MODULES = (selection, labelling, measurement, review, catalogue, evaluation, manifests, latest_scores)
+MODULES = (selection, labelling, measurement, review, catalogue, evaluation, coverage, reliability, manifests, latest_scores)
 
 
 def jobs() -> dict:
@@ -28,12 +34,33 @@ def jobs() -> dict:
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
             params = list(inspect.signature(fn).parameters.values())
-            extra_have_defaults = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            extra_have_defaults = all(p.default is not p.empty or p.kind is p.VAR_KEYWORD for p in params[2:])
             if [p.name for p in params[:2]] == ["spark", "source_dir"] and extra_have_defaults:
                 found[name] = fn
     return found
 
 
+def takes_choices(job) -> bool:
+    """Whether a job lets the caller choose what to evaluate."""
+    return any(p.kind is p.VAR_KEYWORD for p in inspect.signature(job).parameters.values())
+
+
+def add_choices(parser: argparse.ArgumentParser) -> None:
+    """Options named after the fields of ``plans.defaults.Scope``; those not given are left out."""
+    group = parser.add_argument_group("what to evaluate", "for evaluation jobs; by default the busiest benchmark and standard, up to today")
+    for name in ("organization", "project", "standard"):
+        group.add_argument(f"--{name}", default=argparse.SUPPRESS)
+    group.add_argument("--batch", dest="batch_id", default=argparse.SUPPRESS)
+    for name in ("start", "end"):
+        group.add_argument(f"--{name}", type=dt.date.fromisoformat, default=argparse.SUPPRESS, help="date of job creation, 00:00 UTC")
+    for name in ("limit", "seed"):
+        group.add_argument(f"--{name}", type=int, default=argparse.SUPPRESS)
+    group.add_argument("--threshold", type=float, default=argparse.SUPPRESS)
+    group.add_argument("--dependent-too", dest="independent_only", action="store_false", default=argparse.SUPPRESS)
+    group.add_argument("--first-claim-only", action="store_true", default=argparse.SUPPRESS)
+    group.add_argument("--balance", action="store_true", default=argparse.SUPPRESS)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="claimbench", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
@@ -41,6 +68,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output", nargs="?", help="folder to write the result to (overwritten)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--show", action="store_true", help="print the result instead of writing it")
+    add_choices(parser)
     args = parser.parse_args(argv)
     available = jobs()
     if args.list or not args.job:
@@ -50,8 +78,14 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in available or not args.source_dir or not (args.output or args.show):
         parser.error("give a known job, a source folder and an output folder (or --show)")
+    job = available[args.job]
+    choices = {f.name: getattr(args, f.name) for f in dataclasses.fields(Scope) if hasattr(args, f.name)}
+    if choices and not takes_choices(job):
+        parser.error(f"{args.job} takes no options on what to evaluate")
+    if takes_choices(job):
+        choices.setdefault("end", dt.datetime.now(dt.timezone.utc))
     spark = build_session(f"claimbench-{args.job}")
-    result = available[args.job](spark, args.source_dir)
+    result = job(spark, args.source_dir, **choices)
     if args.show:
         result.show(50, truncate=False)
     else:

@@ -240,9 +240,12 @@ def tag_outcomes(scored: DataFrame) -> DataFrame:
     return scored.withColumn("outcome", outcome)
 
 
+def prediction_name(threshold: float) -> str:
+    return f"is_predicted_ess_above_{threshold:g}"
+
 
 def evaluation_table(scored: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The scored rows laid out for case review: ``label`` becomes ``expected_essentiality`` and
     ``prediction`` becomes ``is_predicted_ess_above_<threshold>``. Applied last, because the
     dotted name needs backticks in any later expression."""
-    return scored.withColumnsRenamed({"label": "expected_essentiality", "prediction": f"is_predicted_ess_above_{threshold:g}"})
+    return scored.withColumnsRenamed({"label": "expected_essentiality", "prediction": prediction_name(threshold)})

@@ -105,9 +105,16 @@ def busiest_batches(t: Tables, n: int = 2) -> list[str]:
     return [r["batch_id"] for r in rows]
 
 
-def default_scope(t: Tables) -> Scope:
-    organization, project = busiest_benchmark(t)
-    return Scope(organization=organization, project=project, standard=busiest_standard(t))
+def default_scope(t: Tables, **choices) -> Scope:
+    """The scope of a run: ``choices`` are fields of ``Scope``; what they leave open comes from
+    the data. A project needs its organization, since other organizations may use its name."""
+    if ("organization" in choices) != ("project" in choices):
+        raise ValueError("give organization and project together")
+    if "project" not in choices:
+        choices["organization"], choices["project"] = busiest_benchmark(t)
+    if "standard" not in choices:
+        choices["standard"] = busiest_standard(t)
+    return Scope(**choices)
 
 
 # Common table expressions of the default parameters: the busiest benchmark (org,

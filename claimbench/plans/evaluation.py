@@ -27,7 +27,7 @@ from claimbench.operators.filters import filter_batch, filter_claim_kind, filter
 from claimbench.operators.joins import project_claims
 from claimbench.operators.labels import merged_labels, project_labels
 from claimbench.operators import inspection
-from claimbench.operators.metrics import classification_metrics, evaluation_table, label_coverage
+from claimbench.operators.metrics import classification_metrics, confusion_counts, confusion_table, evaluation_table, label_coverage, metrics_from_counts, prediction_name
 from claimbench.operators.records import invalid_job_records
 from claimbench.operators.sampling import balance_classes, sample_labels
 from claimbench.operators.scoring import add_prediction
@@ -48,7 +48,7 @@ class ProjectEvaluation:
     metrics: DataFrame  # the nine figures; no row when nothing was scored
     coverage: DataFrame  # n_rows, n_claims, n_labelled, n_positive, n_negative
     records: DataFrame  # typed job records of the scored claims
-    invalid_records: DataFrame  # records missing a required field
+    invalid_records: DataFrame  # selected jobs whose record lacks a required field
     job_stats: DataFrame  # total_jobs, unique_patents for the same filters
 
 
@@ -94,19 +94,19 @@ def evaluate(t: Tables, scope: Scope) -> ProjectEvaluation:
         "implementation_reasoning",
     )
     records = records.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in JOB_RECORD.fields])
-    stats = project_job_stats(
-        t,
-        s.organization,
-        s.project,
-        s.start,
-        s.end,
-        limit=s.limit,
-        standard=s.standard,
-        batch_id=s.batch_id,
-        independent_only=s.independent_only,
-        first_claim_only=s.first_claim_only,
+    stats = scope_job_stats(t, s)
+    required = selected.join(inspection.claim_details(t).drop("claim_text"), "claim_id", "left").select(
+        F.col("job_id").alias("job_uuid"), F.col("claim_id").alias("claim_uuid"), "publication_number", F.col("created_at").alias("job_created_at"), "claim_number"
+    )
+    return ProjectEvaluation(s, labels, selected, scored, metrics, coverage, records, invalid_job_records(required), stats)
+
+
+def scope_job_stats(t: Tables, s: Scope) -> DataFrame:
+    """Claims and patents covered by the jobs that pass the filters of ``s``; labels play no part."""
+    return project_job_stats(
+        t, s.organization, s.project, s.start, s.end, limit=s.limit, standard=s.standard, batch_id=s.batch_id,
+        independent_only=s.independent_only, first_claim_only=s.first_claim_only,
     )
-    return ProjectEvaluation(s, labels, selected, scored, metrics, coverage, records, invalid_job_records(records), stats)
 
 
 def evaluate_all(
@@ -173,14 +173,14 @@ def evaluate_all(
 # --- jobs of (spark, source_dir) -------------------------------------------------------
 
 
-def evaluate_project(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Metrics of the busiest benchmark project against the busiest standard.
+def evaluate_project(spark: SparkSession, source_dir: str, **choices) -> DataFrame:
+    """Metrics of one benchmark project, by default the busiest, against one standard.
 
     Job records that lack a required field and the job statistics are written next to each
     other, as ``invalid_records`` and ``job_stats``, in a new folder below the working folder.
     """
     t = load_tables(spark, source_dir)
-    return report_evaluation(evaluate(t, default_scope(t)), output_dir(spark, "evaluation"))
+    return report_evaluation(evaluate(t, default_scope(t, **choices)), output_dir(spark, "evaluation"))
 
 
 def report_evaluation(evaluation: ProjectEvaluation, folder: str) -> DataFrame:
@@ -190,10 +190,40 @@ def report_evaluation(evaluation: ProjectEvaluation, folder: str) -> DataFrame:
     return evaluation.metrics
 
 
-def project_job_stats_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Claims and patents the busiest benchmark's filtered jobs cover (no limit)."""
+def run_evaluation(spark: SparkSession, source_dir: str, **choices) -> DataFrame:
+    """One evaluation with every choice a user has: its figures, job statistics and number of invalid records.
+
+    Writes ``invalid_records``, ``evaluated_claims`` (with texts) and ``confusion_table`` below a
+    new folder of the working folder.
+    """
+    t = load_tables(spark, source_dir)
+    return write_evaluation(t, default_scope(t, **choices), output_dir(spark, "evaluation"))
+
+
+def write_evaluation(t: Tables, scope: Scope, folder: str) -> DataFrame:
+    """Write an evaluation's three reports below ``folder`` and return its summary, always one row.
+
+    The figures are counted from the claims as written, so the jobs are chosen once for both.
+    """
+    ev = evaluate(t, scope)
+    ev.invalid_records.distinct().write.parquet(f"{folder}/invalid_records")
+    _evaluation_rows(ev, t).write.parquet(f"{folder}/evaluated_claims")
+    written = t.spark.read.parquet(f"{folder}/evaluated_claims")
+    counts = confusion_counts(written.select(F.col("expected_essentiality").alias("label"), F.col(f"`{prediction_name(scope.threshold)}`").alias("prediction")))
+    confusion_table(counts).write.parquet(f"{folder}/confusion_table")
+
+    invalid = t.spark.read.parquet(f"{folder}/invalid_records").agg(F.count_distinct("job_uuid").alias("invalid_records"))
+    figures = metrics_from_counts(counts)
+    zero_when_empty = [F.coalesce(c, F.lit(0)).alias(c) if c in ("total_records", "tp", "tn", "fp", "fn") else F.col(c) for c in figures.columns]
+    # Each side has one row at most, and the first always has one.
+    one_row = ev.job_stats.join(invalid, F.lit(True)).join(figures, F.lit(True), "left")
+    return one_row.select("total_jobs", "unique_patents", "invalid_records", *zero_when_empty)
+
+
+def project_job_stats_report(spark: SparkSession, source_dir: str, **choices) -> DataFrame:
+    """Claims and patents that the filtered jobs of one benchmark, by default the busiest, cover."""
     t = load_tables(spark, source_dir)
-    return evaluate(t, default_scope(t)).job_stats
+    return scope_job_stats(t, default_scope(t, **choices))
 
 
 def approx_job_stats_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -210,8 +240,11 @@ def evaluation_rows(t: Tables, scope: Scope) -> DataFrame:
     """One row per scored claim of a project evaluation: the job record fields, the
     expected label and the prediction, under the names reviewers see. Text fields are
     joined back only for the scored claims."""
-    ev = evaluate(t, scope)
-    detailed = inspection.with_details(ev.scored, t, scope.standard)
+    return _evaluation_rows(evaluate(t, scope), t)
+
+
+def _evaluation_rows(ev: ProjectEvaluation, t: Tables) -> DataFrame:
+    detailed = inspection.with_details(ev.scored, t, ev.scope.standard)
     rows = detailed.select(
         F.col("job_id").alias("job_uuid"),
         F.col("claim_id").alias("claim_uuid"),
@@ -227,27 +260,27 @@ def evaluation_rows(t: Tables, scope: Scope) -> DataFrame:
         "label",
         "prediction",
     )
-    return evaluation_table(rows, scope.threshold)
+    return evaluation_table(rows, ev.scope.threshold)
 
 
-def evaluation_table_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The review table of the busiest benchmark's evaluation: one row per scored claim."""
+def evaluation_table_report(spark: SparkSession, source_dir: str, **choices) -> DataFrame:
+    """The review table of one benchmark's evaluation, by default the busiest: one row per scored claim."""
     t = load_tables(spark, source_dir)
-    return evaluation_rows(t, default_scope(t))
+    return evaluation_rows(t, default_scope(t, **choices))
 
 
-def metrics_by_project_month(spark: SparkSession, source_dir: str) -> DataFrame:
+def metrics_by_project_month(spark: SparkSession, source_dir: str, **choices) -> DataFrame:
     """The nine figures per benchmark, standard and UTC month of job creation, for the
     busiest benchmark's organization: each month is measured on its own latest jobs."""
     t = load_tables(spark, source_dir)
-    s = default_scope(t)
+    s = default_scope(t, **choices)
     return evaluate_all(t, s.organization, s.start, s.end, s.independent_only, s.first_claim_only, s.threshold, by_month=True)
 
 
-def evaluate_all_benchmarks(spark: SparkSession, source_dir: str) -> DataFrame:
+def evaluate_all_benchmarks(spark: SparkSession, source_dir: str, **choices) -> DataFrame:
     """Every benchmark of the busiest benchmark's organization against its standards."""
     t = load_tables(spark, source_dir)
-    s = default_scope(t)
+    s = default_scope(t, **choices)
     return evaluate_all(t, s.organization, s.start, s.end, s.independent_only, s.first_claim_only, s.threshold)
 
 
@@ -301,6 +334,21 @@ kept AS (
 )
 SELECT count(DISTINCT claim_id) AS total_jobs, count(DISTINCT patent_id) AS unique_patents FROM kept"""
 
+# With no limit and no balancing, the figures are those of the project evaluation.
+RUN_EVALUATION_SQL = f"""
+WITH figures AS ({EVALUATE_PROJECT_SQL}),
+stats AS ({PROJECT_JOB_STATS_SQL}),
+invalid AS (
+  {EVALUATE_PROJECT_SQL.split("SELECT " + METRICS_SELECT_SQL)[0]}
+  SELECT count(DISTINCT l.job_id) AS invalid_records
+  FROM latest l JOIN patent_claims c ON c.id = l.claim_id LEFT JOIN patents p ON p.id = c.patent_id
+  WHERE c.number_in_patent IS NULL OR p.publication_number IS NULL
+)
+SELECT total_jobs, unique_patents, invalid_records, coalesce(total_records, 0) AS total_records, precision, recall, f1, accuracy,
+       coalesce(tp, 0) AS tp, coalesce(tn, 0) AS tn, coalesce(fp, 0) AS fp, coalesce(fn, 0) AS fn
+FROM stats CROSS JOIN invalid LEFT JOIN figures ON true"""
+
+
 def _all_benchmarks_sql(by_month: bool) -> str:
     """Every benchmark name of the busiest benchmark's organization against its standards,
     optionally per UTC month of job creation (the month joins the latest-job key)."""

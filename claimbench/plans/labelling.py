@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimbench.operators import labels
 from claimbench.plans.defaults import SCOPE_CTES_SQL, default_scope, busiest_standard
+from claimbench.schemas import POSITIVE_SHEET
 from claimbench.session import output_dir
 from claimbench.sources import manifests, sheets
 from claimbench.sources.sinks import write_parquet
@@ -113,6 +114,23 @@ def build_label_set(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_and_save_label_set(t, output_dir(spark, "sheet-label-set"))
 
 
+def import_label_sheets(t: Tables, paths: dict[str, str], folder: str) -> DataFrame:
+    """Read exported label sheets, save the manifest of their claim ids, and report per sheet
+    what was lost on the way.
+
+    ``paths`` maps each sheet name to its CSV export. Below ``folder``, ``manifest`` holds the
+    claim ids by class, ``incomplete`` and ``unmatched`` the rows set aside for review.
+    """
+    rows = sheets.read_label_sheets(t.spark, paths)
+    write_parquet(rows.where("publication_number IS NULL OR claim_number IS NULL"), f"{folder}/incomplete")
+    write_parquet(sheets.resolve_claim_ids(rows, t.patents, t.patent_claims), f"{folder}/resolved")
+    resolved = t.spark.read.parquet(f"{folder}/resolved")
+    write_parquet(sheets.unresolved_rows(resolved), f"{folder}/unmatched")
+    found = resolved.where("claim_id IS NOT NULL")
+    manifests.write_label_manifest(found.select("claim_id", (F.col("sheet") == F.lit(POSITIVE_SHEET)).alias("label")), f"{folder}/manifest")
+    return sheets.sheet_report(rows, resolved)
+
+
 # --- reference SQL ------------------------------------------------------------------
 
 BINARY_LABELS_SQL = f"""WITH {SCOPE_CTES_SQL}

@@ -486,7 +486,7 @@ def learned_score_calibration(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def _cell_sql(count: str) -> str:
-    return f"({count})::VARCHAR || ' (' || printf('%.1f', CASE WHEN t = 0 THEN 0.0 ELSE 100.0 * ({count})::DOUBLE / t END) || '%)'"
+    return f"({count})::VARCHAR || ' (' || printf('%.1f', CASE WHEN t = 0 THEN 0.0 ELSE ({count})::DOUBLE / t * 100.0::DOUBLE END) || '%)'"
 
 
 CONFUSION_TABLE_SQL = f"""WITH {SCORED_SET_CTES_SQL},

@@ -21,11 +21,13 @@ def read_label_sheets(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """Read CSV exports of the sheets, tag each row with its sheet name and stack them.
 
     ``paths`` maps a sheet name (``TRUE POSITIVES`` or ``TRUE NEGATIVES``) to a CSV file
-    or folder with ``publication_number`` and ``claim_number`` header columns.
+    or folder with ``publication_number`` and ``claim_number`` header columns. Cells may hold
+    quotes (doubled), commas and line breaks, and come back unchanged; an empty cell is null.
     """
     frames = []
+    reader = spark.read.options(header=True, multiLine=True, quote='"', escape='"', lineSep="\n")
     for sheet, path in paths.items():
-        df = spark.read.option("header", True).schema("publication_number string, claim_number bigint").csv(path)
+        df = reader.schema("publication_number string, claim_number bigint").csv(path)
         frames.append(df.select(F.lit(sheet).alias("sheet"), "publication_number", "claim_number"))
     out = frames[0]
     for f in frames[1:]:
@@ -80,3 +82,41 @@ def unresolved_rows(resolved: DataFrame) -> DataFrame:
 def sheet_labels(label_set: DataFrame) -> DataFrame:
     """(claim_id, label): 1 if any of the claim's rows is on the positives sheet, else 0."""
     return label_set.groupBy("claim_id").agg(F.max((F.col("label") == F.lit(POSITIVE_SHEET)).cast("int")).alias("label"))
+
+
+def sheet_report(sheets: DataFrame, resolved: DataFrame) -> DataFrame:
+    """What became of each sheet's rows: read, incomplete, matching no claim, and the claim ids
+    found (all, distinct, and distinct under both sheets). Both sheets always have a row."""
+
+    def of(sheet: str, *conditions):
+        condition = F.col("sheet") == F.lit(sheet)
+        for c in conditions:
+            condition = condition & c
+        return F.count_if(condition)
+
+    names = {"p": POSITIVE_SHEET, "n": NEGATIVE_SHEET}
+    incomplete = F.col("publication_number").isNull() | F.col("claim_number").isNull()
+    rows = sheets.agg(
+        *[of(sheet).alias(f"rows_{k}") for k, sheet in names.items()],
+        *[of(sheet, incomplete).alias(f"incomplete_{k}") for k, sheet in names.items()],
+    )
+    per_claim = resolved.groupBy("claim_id").agg(*[of(sheet).alias(k) for k, sheet in names.items()])
+    found = F.col("claim_id").isNotNull()
+    claims = per_claim.agg(
+        *[F.coalesce(F.sum(F.when(~found, F.col(k))), F.lit(0)).alias(f"unmatched_{k}") for k in names],
+        *[F.coalesce(F.sum(F.when(found, F.col(k))), F.lit(0)).alias(f"ids_{k}") for k in names],
+        *[F.count_if(found & (F.col(k) > 0)).alias(f"claims_{k}") for k in names],
+        F.count_if(found & (F.col("p") > 0) & (F.col("n") > 0)).alias("in_both"),
+    )
+    report = F.array(
+        *[
+            F.struct(
+                F.lit(sheet).alias("label"),
+                *[F.col(f"{c}_{k}").alias(f"n_{c}") for c in ("rows", "incomplete", "unmatched", "ids", "claims")],
+                F.col("in_both").alias("n_in_both"),
+            )
+            for k, sheet in names.items()
+        ]
+    )
+    # Both sides are aggregates of one row.
+    return rows.join(claims, F.lit(True)).select(F.inline(report))

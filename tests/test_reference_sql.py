@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from claimbench.plans import catalogue, evaluation, labelling, manifests, measurement, review, selection
+from claimbench.plans import catalogue, coverage, evaluation, labelling, manifests, measurement, reliability, review, selection
 from claimbench.streaming import latest_scores
 
 TABLES = ["projects", "project_patents", "patents", "patent_claims", "jobs", "job_results", "claim_labels", "label_sheets", "label_manifests"]
@@ -80,6 +80,10 @@ CASES = [
     (evaluation.evaluate_all_benchmarks, evaluation.EVALUATE_ALL_BENCHMARKS_SQL),
     (evaluation.evaluation_table_report, evaluation.EVALUATION_TABLE_SQL),
     (evaluation.metrics_by_project_month, evaluation.METRICS_BY_PROJECT_MONTH_SQL),
+    (evaluation.run_evaluation, evaluation.RUN_EVALUATION_SQL),
+    (coverage.evaluation_funnel, coverage.EVALUATION_FUNNEL_SQL),
+    (coverage.patent_essentiality, coverage.PATENT_ESSENTIALITY_SQL),
+    (reliability.score_stability, reliability.SCORE_STABILITY_SQL),
     (manifests.evaluate_manifest, manifests.EVALUATE_MANIFEST_SQL),
     (manifests.scored_manifest_rows, manifests.SCORED_MANIFEST_ROWS_SQL),
     (manifests.evaluate_manifest_strict, manifests.EVALUATE_MANIFEST_STRICT_SQL),

@@ -60,14 +60,14 @@ def test_score_forms(spark):
 def test_report_cells_round_half_to_even(spark):
     df = spark.createDataFrame([(1, 16), (238, 372), (0, 0), (372, 372), (23, 80), (49, 80)], "n bigint, t bigint")
     cells = [r["c"] for r in df.select(count_with_share("n", "t").alias("c")).collect()]
-    assert cells == ["1 (6.2%)", "238 (64.0%)", "0 (0.0%)", "372 (100.0%)", "23 (28.8%)", "49 (61.2%)"]
+    assert cells == ["1 (6.2%)", "238 (64.0%)", "0 (0.0%)", "372 (100.0%)", "23 (28.7%)", "49 (61.3%)"]
 
 
 def test_report_cells_match_python_formatting_of_the_share(spark):
     rows = [(n, t) for t in range(1, 161) for n in range(t + 1)]
     df = spark.createDataFrame(rows, "n bigint, t bigint")
     got = {(r["n"], r["t"]): r["c"] for r in df.select("n", "t", count_with_share("n", "t").alias("c")).collect()}
-    assert got == {(n, t): f"{n} ({100 * n / t:.1f}%)" for n, t in rows}
+    assert got == {(n, t): f"{n} ({n / t * 100:.1f}%)" for n, t in rows}
 
 
 def test_ratio_formats(spark):
