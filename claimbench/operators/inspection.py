@@ -99,8 +99,19 @@ ERROR_COLUMNS = (
 
 
 def inspect_outcome(tagged: DataFrame, t: Tables, standard: str | None, outcome: str, offset: int = 0, size: int = 1) -> DataFrame:
+    """One page of cases with their texts.
+
+    The page is found first. It has at most ``size`` rows, so its ids become scan filters, and
+    only the texts that are shown are read and moved.
+    """
     page = page_of_outcome(number_outcomes(tagged), outcome, offset, size)
-    return with_details(page, t, standard).select(*INSPECT_COLUMNS)
+    shown = page.collect()
+    wanted = {
+        "patent_claims": F.col("id").isin([r["claim_id"] for r in shown]),
+        "job_results": F.col("job_id").isin([r["job_id"] for r in shown]),
+    }
+    texts = Tables(t.spark, t.source_dir, reader=lambda name: t.get(name).where(wanted.get(name, F.lit(True))))
+    return with_details(t.spark.createDataFrame(shown, page.schema), texts, standard).select(*INSPECT_COLUMNS)
 
 
 def error_cases(tagged: DataFrame, t: Tables, standard: str | None) -> DataFrame:
@@ -110,11 +121,20 @@ def error_cases(tagged: DataFrame, t: Tables, standard: str | None) -> DataFrame
 
 
 def flag_missing_reasoning(tagged: DataFrame, results: DataFrame, standard: str | None) -> DataFrame:
-    """Per scored claim, whether the chosen result's reasoning is null or empty."""
-    joined = chosen_results(tagged, results, standard)
-    return joined.select(
+    """Per scored claim, whether the chosen result's reasoning is null or empty.
+
+    Texts become flags in the scan and are never shuffled. If a job holds several results with
+    the chosen score text, the one with the most reasoning counts, essentiality first.
+    """
+    r = results if standard is None else results.where(F.col("standard") == F.lit(standard))
+    present = F.struct(
+        (~is_missing_text("essentiality_reasoning")).alias("essentiality"), (~is_missing_text("implementation_reasoning")).alias("implementation")
+    )
+    flags = r.groupBy(F.col("job_id").alias("_job"), F.col("essentiality_likelihood").alias("_text")).agg(F.max(present).alias("_present"))
+    chosen = (F.col("job_id") == F.col("_job")) & F.col("essentiality_likelihood").eqNullSafe(F.col("_text"))
+    return tagged.join(flags, chosen, "left").select(
         "claim_id",
         "outcome",
-        is_missing_text("essentiality_reasoning").alias("no_essentiality_reasoning"),
-        is_missing_text("implementation_reasoning").alias("no_implementation_reasoning"),
+        (~F.coalesce("_present.essentiality", F.lit(False))).alias("no_essentiality_reasoning"),
+        (~F.coalesce("_present.implementation", F.lit(False))).alias("no_implementation_reasoning"),
     )

@@ -37,7 +37,8 @@ def job_records(t: Tables, jobs: DataFrame | None = None) -> DataFrame:
         "implementation_likelihood",
         "implementation_reasoning",
     )
-    joined = j.join(claims, "claim_uuid").join(patents, "patent_id").join(results, "job_uuid", "left")
+    # Each long text meets its small partner first and is shuffled once more, to bring both together.
+    joined = j.join(results, "job_uuid", "left").join(claims.join(patents, "patent_id"), "claim_uuid")
     return joined.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in JOB_RECORD.fields])
 
 
@@ -53,13 +54,8 @@ def invalid_job_records(records: DataFrame, required: tuple[str, ...] = REQUIRED
     return flagged.where(F.size("missing") > 0).select("job_uuid", "claim_uuid", "missing")
 
 
-def quarantine_job_records(records: DataFrame, valid_path: str, invalid_path: str, required: tuple[str, ...] = REQUIRED_JOB_FIELDS) -> None:
-    """Write valid records and invalid ones (with their missing fields) to separate
-    folders, overwriting, from one pass over the records."""
+def quarantine_job_records(records: DataFrame, path: str, required: tuple[str, ...] = REQUIRED_JOB_FIELDS) -> None:
+    """Write all records with their missing fields below ``path``, in one pass: valid ones to the
+    folder ``valid=true``, the others to ``valid=false``."""
     flagged = records.withColumn("missing", missing_fields(required))
-    flagged.persist()
-    try:
-        flagged.where(F.size("missing") == 0).drop("missing").write.mode("overwrite").parquet(valid_path)
-        flagged.where(F.size("missing") > 0).write.mode("overwrite").parquet(invalid_path)
-    finally:
-        flagged.unpersist()
+    flagged.withColumn("valid", F.size("missing") == 0).write.partitionBy("valid").parquet(path)

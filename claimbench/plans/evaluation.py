@@ -140,12 +140,15 @@ def evaluate_all(
     # Standards of each name: results of jobs launched through the name's memberships. Jobs
     # are reduced to distinct (membership, standard) pairs before meeting the memberships,
     # so a membership that launched a third of all jobs is a handful of rows.
-    launched = (
-        t.jobs.select(F.col("id").alias("job_id"), F.col("project_patent_id").alias("membership_id"))
-        .join(t.job_results.select("job_id", "standard").where(F.col("standard").isNotNull()), "job_id")
-        .select("membership_id", "standard")
-        .distinct()
+    columns = ["job_id", "claim_id", "created_at", "batch_id", "standard", "essentiality_likelihood"]
+    finished = t.jobs.select(F.col("id").alias("job_id"), "claim_id", "created_at", "batch_id", F.col("project_patent_id").alias("membership_id")).join(
+        t.job_results.where(F.col("standard").isNotNull()).select("job_id", "standard", "essentiality_likelihood"), "job_id"
     )
+    # Both uses below read these narrow rows, so jobs and results are joined once.
+    folder = output_dir(t.spark, "finished-jobs")
+    finished.write.parquet(folder)
+    finished = t.spark.read.schema(finished.schema).parquet(folder)
+    launched = finished.select("membership_id", "standard").distinct()
     name_standards = launched.join(members.select("membership_id", "project_name"), "membership_id").select("project_name", "standard").distinct()
 
     # Claims of each name (the patent must exist), after the claim-kind filters.
@@ -156,8 +159,7 @@ def evaluate_all(
     labels = merged_labels(t.claim_labels)
     wanted = name_claims.join(labels, "claim_id").join(name_standards, ["project_name", "standard"], "left_semi")
 
-    jobs = filter_created(t.jobs, start, end)
-    candidates = result_candidates(jobs, t.job_results, non_null_standard=True)
+    candidates = filter_created(finished, start, end).select(*columns)
     keys, groups = ["claim_id", "standard"], ["project_name", "standard"]
     if by_month:
         # The month joins the latest-job key, so each month keeps its own latest job.

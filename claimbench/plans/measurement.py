@@ -186,12 +186,12 @@ def score_text_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
 def batch_agreement_of(t: Tables, standard: str, batch_a: str, batch_b: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Agreement of two batches' latest predictions on the claims both scored."""
 
-    def latest_in(batch: str, tag: str) -> DataFrame:
-        jobs = t.jobs.where(F.col("batch_id") == F.lit(batch))
-        latest = selection.latest_job_per_claim(jobs, t.job_results, standard)
-        return latest.select("claim_id", predict(parse_score("essentiality_likelihood"), threshold).alias(f"pred_{tag}"))
-
-    common = latest_in(batch_a, "a").join(latest_in(batch_b, "b"), "claim_id")
+    jobs = t.jobs.where(F.col("batch_id").isin(batch_a, batch_b))
+    latest = selection.latest_per_key(selection.result_candidates(jobs, t.job_results, standard), ["claim_id", "batch_id"])
+    prediction = predict(parse_score("essentiality_likelihood"), threshold)
+    common = latest.groupBy("claim_id").agg(
+        *[F.max(F.when(F.col("batch_id") == F.lit(batch), prediction)).alias(name) for batch, name in ((batch_a, "pred_a"), (batch_b, "pred_b"))]
+    ).where("claim_id IS NOT NULL AND pred_a IS NOT NULL AND pred_b IS NOT NULL")
     labelled = common.join(claim_label_set(t.claim_labels, standard), "claim_id", "left")
     a, b, label = F.col("pred_a"), F.col("pred_b"), F.col("label")
     return labelled.agg(

@@ -11,6 +11,7 @@ express "latest per key, revised by late rows", so each micro-batch is merged wi
 - ``latest/v=<v>/bucket=<b>``: the buckets of the latest-score table that merge ``v``
   rewrote, and ``index/v=<v>``: which version holds each bucket after merge ``v``;
 - ``counts/v=<v>``: tp/tn/fp/fn per standard after merge ``v``, when labels are given;
+- ``layout``: the number of buckets, fixed by the first merge;
 - ``commits/v=<v>``: written last; a version exists once its commit marker does.
 
 A merge pairs only the new rows (new jobs with all results, all jobs with new results),
@@ -70,7 +71,9 @@ class LatestScoreStore:
         self.path = path.rstrip("/")
         self.labels = labels
         self.threshold = threshold
-        self.n_buckets = n_buckets
+        # A table that exists keeps the number of buckets it was made with.
+        stored = self._read("layout", "n_buckets int").first()
+        self.n_buckets = stored["n_buckets"] if stored else n_buckets
 
     def _read(self, folder: str, schema: str) -> DataFrame:
         try:
@@ -145,6 +148,8 @@ class LatestScoreStore:
         results the result schema. Writes for ``version`` overwrite only that version's
         folders, and everything read comes from older versions, so a repeat is harmless."""
         prev_version = self.committed_version(below=version)
+        if not prev_version:
+            self.spark.createDataFrame([(self.n_buckets,)], "n_buckets int").write.mode("overwrite").parquet(f"{self.path}/layout")
         jobs = new_jobs.select(
             F.col("job_id") if "job_id" in new_jobs.columns else F.col("id").alias("job_id"), "claim_id", "created_at", "batch_id"
         )

@@ -83,3 +83,25 @@ def test_hot_claim_is_limited_before_the_shuffle_and_scored_exactly(spark, tmp_p
                count(*) FILTER (WHERE label = 0 AND p = 1), count(*) FILTER (WHERE label = 1 AND p = 0) FROM s""").fetchone()
     assert (got["tp"], got["tn"], got["fp"], got["fn"]) == (tp, tn, fp, fn)
     assert got["total_records"] == 5001
+
+
+def test_long_texts_stay_out_of_shuffles(spark, small_dir):
+    from claimbench.plans import review
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        flags = review.flag_missing_reasoning(spark, small_dir)
+        plan = flags._jdf.queryExecution().optimizedPlan().toString()
+        aggregates = [line for line in plan.splitlines() if "Aggregate" in line and "_present" in line]
+        assert aggregates and "BatchEvalPython" not in plan
+        page = plan_text(review.inspect_outcome(spark, small_dir))
+        assert "EqualTo(job_id" in page or "In(job_id" in page
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_sketches_need_no_distinct(spark, small_dir):
+    from claimbench.plans.evaluation import approx_job_stats_report
+
+    plan = approx_job_stats_report(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate") == 1 and "Distinct" not in plan
