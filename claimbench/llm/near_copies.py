@@ -1,7 +1,9 @@
 """Near copies: texts whose sets of five-word shingles have a Jaccard similarity of 0.8 or more.
 
-The join is exact. Two such sets share one of their smallest shingles, so only texts that share
-one meet. They meet in tiles: texts with a shingle in common and of about the same size. Each
+The join is exact. With all shingles in one order, two such sets share one of their first, so only
+texts that share one meet. Shingles that many texts hold come last in that order: a passage
+that a third of all texts quote brings them together only if they hold little else.
+Texts meet in tiles: texts with a shingle in common and of about the same size. Each
 brings a bitmap of its hashed shingles; the bits that one has and the other lacks bound
 their overlap from above and rule out nearly all pairs. What the bitmaps allow ties texts
 into groups, which hold all links; within them, shingles are intersected.
@@ -26,6 +28,8 @@ from claimbench.session import output_dir
 WORDS, PERCENT = 5, 80
 #: Most texts on one side of a tile, and most shingles on one side of a group.
 TILE_ROWS, GROUP_SHINGLES = 4096, 2_000_000
+#: Common shingles counted by each task, and put last in the order of all.
+COUNTED, COMMON = 1 << 16, 100_000
 
 
 def shingle_sets(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
@@ -60,7 +64,7 @@ def set_id(shingles: np.ndarray) -> int:
 
 
 def prefix_size(n: int) -> int:
-    """How many of the smallest shingles of a set of ``n`` hold one that every similar set shares."""
+    """How many of the first shingles of a set of ``n``, in any order of all shingles, hold one that every similar set shares."""
     return n - -(-PERCENT * n // 100) + 1
 
 
@@ -73,13 +77,65 @@ def bitmap(shingles: np.ndarray, width: int = 0) -> bytes:
     return np.packbits(bits, bitorder="little").tobytes()
 
 
-def features(docs: DataFrame) -> DataFrame:
+def most_frequent(keys: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Counts of distinct keys, brought down to ``size`` keys by taking the largest count left out from all.
+
+    However often counts are merged this way, each is too low by at most the sum of all over ``size``.
+    """
+    keys, place = np.unique(keys, return_inverse=True)
+    counts = np.bincount(place, counts, len(keys)).astype(np.int64)
+    if len(keys) > size:
+        counts -= np.partition(counts, -size - 1)[-size - 1]
+        keys, counts = keys[counts > 0], counts[counts > 0]
+    return keys, counts
+
+
+def common_shingles(docs: DataFrame) -> np.ndarray:
+    """Up to ``COMMON`` shingles that most texts hold, the most frequent last.
+
+    All texts are counted, equal ones that one task reads once. The counts decide only the order of
+    shingles, so their error changes no link.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, keys, counts = set(), np.empty(0, np.uint64), np.empty(0, np.int64)
+        for batch in batches:
+            for _, texts in in_chunks(batch.column("text")):
+                shingles, bounds = shingle_sets(texts)
+                new = np.zeros(len(texts), bool)
+                for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
+                    node = set_id(shingles[a:b])
+                    new[i] = node not in seen
+                    seen.add(node)
+                shingles = shingles[np.repeat(new, np.diff(bounds))]
+                keys, counts = most_frequent(np.concatenate([keys, shingles]), np.concatenate([counts, np.ones(len(shingles), np.int64)]), COUNTED)
+        often = counts > 1
+        yield pa.RecordBatch.from_arrays([pa.array(keys[often].view(np.int64)), pa.array(counts[often])], ["shingle", "n"])
+
+    counted = docs.select("text").mapInArrow(read, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    rows = counted.orderBy(F.desc("n"), "shingle").limit(COMMON).collect()
+    return np.array([r["shingle"] for r in reversed(rows)], np.int64).view(np.uint64)
+
+
+def features(docs: DataFrame, common: np.ndarray) -> DataFrame:
     """doc_id, n_shingles, node (what stands for the set), prefix and bits of every text.
 
+    The prefix holds the first shingles of the set: those not in ``common`` by size, then the others in its order.
+
     Of equal sets that one task reads, only the first has prefix and bits, so that a text copied
     very often weighs little in what follows.
     """
 
+    by_size = np.argsort(common)
+    ordered = common[by_size]
+
+    def first_of(shingles: np.ndarray) -> np.ndarray:
+        if len(ordered):
+            at = np.minimum(np.searchsorted(ordered, shingles), len(ordered) - 1)
+            place = np.where(ordered[at] == shingles, by_size[at] + 1, 0)
+            shingles = shingles[np.argsort(place, kind="stable")]
+        return shingles[: prefix_size(len(shingles))]
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
         for batch in batches:
@@ -94,7 +150,7 @@ def features(docs: DataFrame) -> DataFrame:
                         seen.add(node)
                     nodes.append(node)
                     # 40 bits are enough to find texts that may share a shingle.
-                    prefixes.append((shingles[a : a + prefix_size(b - a)] >> np.uint64(24)).astype(np.int64) if new else None)
+                    prefixes.append((first_of(shingles[a:b]) >> np.uint64(24)).astype(np.int64) if new else None)
                     bits.append(bitmap(shingles[a:b]) if new else None)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id")[first : first + len(texts)], pa.array(np.diff(bounds)), pa.array(nodes, pa.int64()), pa.array(prefixes, pa.list_(pa.int64())), pa.array(bits, pa.binary())],
@@ -259,7 +315,7 @@ def mark_near_copies(docs: DataFrame, folder: str, doc_id: str = "doc_id", text:
         table.write.parquet(f"{folder}/{name}")
         return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
 
-    found = stored(features(docs), "features")
+    found = stored(features(docs, common_shingles(docs)), "features")
     known = found.where("bits IS NOT NULL")
     roots = connected_components(stored(possible_links(tiles(known)), "possible"), f"{folder}/groups")
     # Roots belong to their groups too.

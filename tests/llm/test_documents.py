@@ -124,10 +124,11 @@ def test_chunks_make_up_the_text(docs):
     assert docs.where(F.array_join(exact_copies.chunks(F.col("text")), "") != F.col("text")).count() == 0
 
 
-@pytest.mark.parametrize("tile_rows, group_shingles", [(4096, 2_000_000), (3, 900)])
-def test_near_copies_match_all_pairs(spark, docs, rows, empty, tmp_path, monkeypatch, tile_rows, group_shingles):
+@pytest.mark.parametrize("tile_rows, group_shingles, common", [(4096, 2_000_000, 100_000), (3, 900, 40), (3, 900, 0)])
+def test_near_copies_match_all_pairs(spark, docs, rows, empty, tmp_path, monkeypatch, tile_rows, group_shingles, common):
     monkeypatch.setattr(near_copies, "TILE_ROWS", tile_rows)
     monkeypatch.setattr(near_copies, "GROUP_SHINGLES", group_shingles)
+    monkeypatch.setattr(near_copies, "COMMON", common)
     sets, root = [], {}
     for i, x in rows:
         words = words_of(x)
@@ -144,6 +145,29 @@ def test_near_copies_match_all_pairs(spark, docs, rows, empty, tmp_path, monkeyp
     assert near_copies.mark_near_copies(empty, str(tmp_path / "b")).count() == 0
 
 
+def test_a_shared_passage_brings_no_texts_together(spark):
+    # Made up: 300 texts of 100 words of their own, with the same 80 words in their midst.
+    passage = " ".join(f"p{i}" for i in range(80))
+    texts = [" ".join(f"w{n}x{i}" for i in range(50)) + f" {passage} " + " ".join(f"w{n}y{i}" for i in range(50)) for n in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    common = near_copies.common_shingles(docs)
+    assert len(common) == 76
+    assert near_copies.tiles(near_copies.features(docs, common)).count() == 0
+    assert near_copies.tiles(near_copies.features(docs, common[:0])).count() > 0
+
+
+def test_most_frequent_keeps_what_is_common():
+    rng = np.random.default_rng(5)
+    keys, counts, seen = np.empty(0, np.uint64), np.empty(0, np.int64), Counter()
+    for _ in range(20):
+        new = np.concatenate([np.repeat(np.arange(5), 40), rng.integers(5, 1 << 40, 300)]).astype(np.uint64)
+        seen.update(new.tolist())
+        keys, counts = near_copies.most_frequent(np.concatenate([keys, new]), np.concatenate([counts, np.ones(len(new), np.int64)]), 50)
+        assert len(keys) <= 50
+    found = dict(zip(keys.tolist(), counts.tolist()))
+    assert all(0 <= seen[k] - found[k] <= seen.total() / 50 for k in range(5))
+
+
 def test_mixing_keeps_all_documents_and_meets_the_limit(docs, rows, empty, tmp_path):
     plan = mixing.plan_mix(docs, str(tmp_path / "a"), max_passes=1.5)
     shares = {r["source"]: r for r in plan.collect()}
