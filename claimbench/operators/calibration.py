@@ -1,14 +1,12 @@
 """Learning calibrated probabilities of essentiality from raw scores.
 
 Per standard, an isotonic (non-decreasing) step function maps a score to the observed rate
-of essential claims. The fit runs on aggregates, not rows: the scored set is first reduced to
-positives and totals per (standard, score on a 1e-4 grid), so each standard's pool-adjacent-
-violators pass sees at most 10,001 weighted points however many claims were scored. Scores
-are read as the evaluation reads them (null counts 0.0, NaN above every number) and clamped to
-[0, 1] as likelihoods.
-
-The fitted steps are expanded to every grid point, which makes applying the calibration an
-equi-join on (standard, grid point) against a table of at most 10,001 rows per standard.
+of essential claims. The fit needs only the order of the scores, so they are used exactly as
+the evaluation reads them: null counts 0.0 and NaN is above every number.
+
+Scored claims are first reduced to positives and totals per distinct score. Neighbouring scores
+whose rates fall are then pooled, at first within slices of the score range, in parallel, and
+then across them; pooling in two steps gives the same blocks as pooling all at once.
 """
 
 from __future__ import annotations
@@ -16,19 +14,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-GRID = 10_000
+from claimbench.operators.ranking import double_bucket
+
+#: Bits of the number of a slice of the score range.
+SLICE_BITS = 12
 
 
-def grid_point(score: str | Column) -> Column:
-    """The score as an integer point on the 1e-4 grid of [0, 1]."""
-    s = F.col(score) if isinstance(score, str) else score
-    s = F.coalesce(s, F.lit(0.0))
-    clamped = F.when(F.isnan(s), F.lit(1.0)).otherwise(F.greatest(F.lit(0.0), F.least(F.lit(1.0), s)))
-    return F.round(clamped * F.lit(GRID)).cast("int")
+def as_likelihood(score: Column) -> Column:
+    """The nearest number from 0 to 1; NaN becomes 1."""
+    return F.when(F.isnan(score), F.lit(1.0)).otherwise(F.greatest(F.lit(0.0), F.least(F.lit(1.0), score)))
 
 
 def holdout_fraction(key: str | Column, seed: int) -> Column:
@@ -37,73 +34,70 @@ def holdout_fraction(key: str | Column, seed: int) -> Column:
     return (F.xxhash64(F.lit("holdout"), F.lit(int(seed)), c).bitwiseAND(F.lit(0xFFFFFFFF))).cast("double") / F.lit(float(1 << 32))
 
 
-def fit_isotonic(scored: DataFrame, by: Sequence[str] = ("standard",)) -> DataFrame:
-    """Isotonic steps per group: by columns, grid_from, grid_to (the grid points a step
-    covers), score_from, score_to (the training scores it pools), probability and n."""
-    by = list(by)
-    points = scored.groupBy(*by, grid_point("score").alias("g")).agg(
-        F.sum(F.col("label").cast("long")).alias("pos"), F.count(F.lit(1)).alias("n")
+def score_points(scored: DataFrame, by: Sequence[str] = ("standard",)) -> DataFrame:
+    """Positives and claims per group and distinct score: by columns, score, positives, n."""
+    return scored.groupBy(*by, F.coalesce("score", F.lit(0.0)).alias("score")).agg(
+        F.sum(F.col("label").cast("long")).alias("positives"), F.count(F.lit(1)).alias("n")
     )
-    key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in scored.select(*by).schema.fields)
-    schema = f"{key_schema}, grid_from int, grid_to int, score_from double, score_to double, probability double, n bigint"
 
-    grid = GRID
-    columns = [*by, "grid_from", "grid_to", "score_from", "score_to", "probability", "n"]
+
+def fit_isotonic(points: DataFrame, by: Sequence[str] = ("standard",)) -> DataFrame:
+    """Isotonic steps per group: by columns, score_from, score_to (the first and last score
+    pooled in the step), probability and n."""
+    by = list(by)
+    blocks = points.select(*by, double_bucket("score", SLICE_BITS).alias("slice"), F.col("score").alias("score_from"), F.col("score").alias("score_to"), "positives", "n")
 
     # Defined here so the function travels to the Python workers by value.
-    def fit(keys, pdf):
-        """Weighted pool-adjacent-violators over one group's sorted grid points. Each step
-        covers the grid up to the next step's first point; the range before the first
-        point takes the first step."""
-        pdf = pdf.sort_values("g")
-        starts, ends, sums, weights = [], [], [], []
-        for g, pos, n in zip(pdf["g"].to_numpy(), pdf["pos"].to_numpy(), pdf["n"].to_numpy()):
-            starts.append(int(g))
-            ends.append(int(g))
-            sums.append(float(pos))
-            weights.append(float(n))
-            while len(sums) > 1 and sums[-2] / weights[-2] > sums[-1] / weights[-1]:
-                pooled_sum, pooled_weight, pooled_end = sums.pop(), weights.pop(), ends.pop()
-                starts.pop()
-                sums[-1] += pooled_sum
-                weights[-1] += pooled_weight
-                ends[-1] = pooled_end
-        covers_from = np.array(starts)
-        covers_from[0] = 0
-        steps = pd.DataFrame(
-            {
-                "grid_from": covers_from.astype("int32"),
-                "grid_to": np.append(np.array(starts[1:]) - 1, grid).astype("int32"),
-                "score_from": np.array(starts) / grid,
-                "score_to": np.array(ends) / grid,
-                "probability": np.array(sums) / np.array(weights),
-                "n": np.array(weights).astype("int64"),
-            }
-        )
-        for name, value in zip(by, keys):
-            steps[name] = value
-        return steps[columns]
-
-    return points.groupBy(*by).applyInPandas(fit, schema)
-
-
-def calibration_grid(steps: DataFrame, by: Sequence[str] = ("standard",)) -> DataFrame:
-    """Every grid point of every group with its calibrated probability."""
-    return steps.select(*by, F.explode(F.sequence("grid_from", "grid_to")).alias("g"), "probability")
+    def pool(pdf):
+        """Pool neighbouring blocks until their rates rise."""
+        pdf = pdf.sort_values("score_from")
+        kept = []
+        for at, (positives, n) in enumerate(zip(pdf["positives"].tolist(), pdf["n"].tolist())):
+            first = at
+            while kept and kept[-1][2] * n >= positives * kept[-1][3]:
+                first, _, more_positives, more = kept.pop()
+                positives, n = positives + more_positives, n + more
+            kept.append((first, at, positives, n))
+        first, last, positives, n = (np.array(x) for x in zip(*kept))
+        pooled = pdf.iloc[first].reset_index(drop=True)
+        return pooled.assign(score_to=pdf["score_to"].to_numpy()[last], positives=positives, n=n)
+
+    # Pandas hands NaN back as null, which columns of this schema may hold.
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in blocks.dtypes)
+    for keys in ([*by, "slice"], by):
+        blocks = blocks.groupBy(*keys).applyInPandas(pool, schema)
+    score_from, score_to = (F.coalesce(c, F.lit(float("nan"))).alias(c) for c in ("score_from", "score_to"))
+    return blocks.select(*by, score_from, score_to, (F.col("positives") / F.col("n")).alias("probability"), "n")
 
 
 def apply_calibration(scored: DataFrame, steps: DataFrame, by: Sequence[str] = ("standard",), out: str = "calibrated") -> DataFrame:
-    """Add the calibrated probability of each row's score (null when its group has no fit)."""
-    grid = calibration_grid(steps, by).withColumnRenamed("probability", out)
-    return scored.withColumn("_g", grid_point("score")).join(grid.withColumnRenamed("g", "_g"), [*by, "_g"], "left").drop("_g")
-
-
-def brier_scores(scored: DataFrame, by: Sequence[str] = ("standard",), calibrated: str = "calibrated") -> DataFrame:
-    """Mean squared error of the raw (clamped) score and of the calibrated probability."""
-    raw = grid_point("score").cast("double") / F.lit(float(GRID))
-    label = F.col("label").cast("double")
-    return scored.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n_test"),
-        F.avg((raw - label) * (raw - label)).alias("brier_raw"),
-        F.avg((F.col(calibrated) - label) * (F.col(calibrated) - label)).alias("brier_calibrated"),
+    """Add the calibrated probability of each row's score (null when its group has no fit).
+
+    A step holds from its first score up to the next step's; scores below all steps take the first.
+    """
+    in_order = Window.partitionBy(*by).orderBy("score_from")
+    ranges = steps.select(
+        *by,
+        F.col("probability").alias(out),
+        F.when(F.row_number().over(in_order) > 1, F.col("score_from")).alias("_from"),
+        F.lead("score_from").over(in_order).alias("_next"),
+    )
+    slices = F.sequence(F.coalesce(double_bucket("_from", SLICE_BITS), F.lit(0)), F.coalesce(double_bucket("_next", SLICE_BITS), F.lit(1 << SLICE_BITS)))
+    ranges = ranges.withColumn("_slice", F.explode(slices)).alias("ranges")
+    rows = scored.withColumn("_score", F.coalesce("score", F.lit(0.0))).withColumn("_slice", double_bucket("_score", SLICE_BITS)).alias("rows")
+    same = [F.col(f"rows.{c}") == F.col(f"ranges.{c}") for c in [*by, "_slice"]]
+    inside = (F.col("_from").isNull() | (F.col("_score") >= F.col("_from"))) & (F.col("_next").isNull() | (F.col("_score") < F.col("_next")))
+    return rows.join(ranges, [*same, inside], "left").select("rows.*", out).drop("_score", "_slice")
+
+
+def brier_scores(points: DataFrame, by: Sequence[str] = ("standard",), calibrated: str = "calibrated") -> DataFrame:
+    """Mean squared error, over the claims of all points, of the raw score (read as the nearest
+    number from 0 to 1) and of the calibrated probability."""
+
+    def error(p: Column) -> Column:
+        misses = F.col("n") - F.col("positives")
+        return F.sum(F.col("positives") * (1 - p) * (1 - p) + misses * p * p) / F.sum(F.when(p.isNotNull(), F.col("n")))
+
+    return points.groupBy(*by).agg(
+        F.sum("n").alias("n_test"), error(as_likelihood(F.col("score"))).alias("brier_raw"), error(F.col(calibrated)).alias("brier_calibrated")
     )

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from claimbench.functions.scores import NUMBER_REGEX_SQL, DEFAULT_THRESHOLD, is_finite, parse_score, parse_score_strict, predict
 from claimbench.operators import catalogue, metrics, selection
-from claimbench.operators.calibration import apply_calibration, brier_scores, fit_isotonic, holdout_fraction
+from claimbench.operators.calibration import apply_calibration, brier_scores, fit_isotonic, holdout_fraction, score_points
 from claimbench.operators.labels import claim_label_set
 from claimbench.operators.scoring import scored_claims
 from claimbench.plans.defaults import BUSIEST_BATCHES_SQL, SCOPE_CTES_SQL, busiest_batches, busiest_standard
+from claimbench.session import output_dir
 from claimbench.sources.tables import Tables, load_tables
 
 QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
@@ -464,22 +465,24 @@ SELECT standard, count(*) AS n FROM job_results
 WHERE standard IS NOT NULL AND isfinite({score_sql("essentiality_likelihood")}) GROUP BY standard"""
 
 
-def calibrate_scores(t: Tables, holdout: float = 0.2, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+def calibrate_scores(t: Tables, folder: str, holdout: float = 0.2, seed: int = 42) -> tuple[DataFrame, DataFrame]:
     """Fit isotonic calibration per standard on most labelled claims and measure it on the
-    rest: returns (steps, held-out Brier scores of raw and calibrated probabilities)."""
-    scored = _scored(t).withColumn("_u", holdout_fraction("claim_id", seed))
-    train = scored.where(F.col("_u") >= F.lit(holdout))
-    test = scored.where(F.col("_u") < F.lit(holdout))
-    steps = fit_isotonic(train, ["standard"])
-    report = brier_scores(apply_calibration(test, steps, ["standard"]), ["standard"])
-    return steps, report
+    rest: returns (steps, held-out Brier scores of raw and calibrated probabilities).
+
+    Claims are scored once; their counts per score are written to ``folder`` and read for both.
+    """
+    scored = _scored(t).withColumn("held_out", holdout_fraction("claim_id", seed) < F.lit(holdout))
+    score_points(scored, ["standard", "held_out"]).write.parquet(folder)
+    points = scored.sparkSession.read.parquet(folder)
+    steps = fit_isotonic(points.where(~F.col("held_out")))
+    return steps, brier_scores(apply_calibration(points.where("held_out"), steps))
 
 
 def learned_score_calibration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per standard, the isotonic steps from score to probability of essentiality, with the
     held-out Brier scores of raw scores and of the calibration."""
     t = load_tables(spark, source_dir)
-    steps, report = calibrate_scores(t)
+    steps, report = calibrate_scores(t, output_dir(spark, "calibration"))
     return steps.join(report, "standard", "left").select(
         "standard", "score_from", "score_to", "probability", "n", "n_test", "brier_raw", "brier_calibrated"
     )
