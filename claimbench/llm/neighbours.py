@@ -36,19 +36,19 @@ def matrix(column: pa.Array, dims: int) -> np.ndarray:
 def needed_cells(pivots: np.ndarray, data: dict[int, tuple[int, float]], queries: dict[int, float], k: int) -> list[tuple[int, int]]:
     """Pairs (cell of queries, cell of data) that can hold one of a query's ``k`` best matches.
 
-    ``data`` has each cell's size and radius, ``queries`` the radius of each cell's queries.
+    ``data`` has each cell's number of different ids and its radius, ``queries`` the radius of each cell's queries.
     """
     norms = np.linalg.norm(pivots, axis=1)
     cells = np.array(sorted(data))
-    sizes, radii = np.array([data[c][0] for c in cells]), np.array([data[c][1] for c in cells])
+    ids, radii = np.array([data[c][0] for c in cells]), np.array([data[c][1] for c in cells])
     pairs = []
     for own, radius in queries.items():
         middle = pivots[cells] @ pivots[own]
         spread = (norms[own] * radii + radius * norms[cells] + radius * radii) * (1 + 1e-9) + 1e-6
         lowest = middle - spread
         order = np.argsort(-lowest)
-        # One more than k, as a query may be among the vectors itself.
-        enough = np.searchsorted(np.cumsum(sizes[order]), k + 1)
+        # One id less in each cell, as it may be the query's own.
+        enough = np.searchsorted(np.cumsum(ids[order] - 1), k)
         least = lowest[order[enough]] if enough < len(order) else -np.inf
         pairs += [(int(own), int(c)) for c in cells[middle + spread >= least]]
     return pairs
@@ -112,10 +112,10 @@ def top_products(vectors: DataFrame, folder: str, k: int = 20) -> DataFrame:
     vectors.select("vec_id", "is_query", "vector").mapInArrow(assign, POINTS).write.parquet(f"{folder}/points")
     points = spark.read.schema(POINTS).parquet(f"{folder}/points")
 
-    # At most 1,024 rows: size and radius of each cell.
-    summary = points.groupBy("cell").agg(F.count("*").alias("n"), F.max("distance").alias("radius"), F.count_if("is_query").alias("asked"), F.max(F.when(F.col("is_query"), F.col("distance"))).alias("asked_radius")).collect()
+    # At most 1,024 rows: size and radius of each cell. Repeated rows are no further matches, so ids are counted too.
+    summary = points.groupBy("cell").agg(F.count("*").alias("n"), F.count_distinct("vec_id").alias("ids"), F.max("distance").alias("radius"), F.count_if("is_query").alias("asked"), F.max(F.when(F.col("is_query"), F.col("distance"))).alias("asked_radius")).collect()
     queries = {r["cell"]: r["asked_radius"] for r in summary if r["asked"]}
-    pairs = needed_cells(pivots, {r["cell"]: (r["n"], r["radius"]) for r in summary}, queries, k)
+    pairs = needed_cells(pivots, {r["cell"]: (r["ids"], r["radius"]) for r in summary}, queries, k)
     blocks = {r["cell"]: -(-r["n"] // BLOCK_ROWS) for r in summary}
     parts = max(1, -(-sum(r["asked"] for r in summary) // BLOCK_ROWS))
 

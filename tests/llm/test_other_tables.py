@@ -8,6 +8,7 @@ import zlib
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimbench.llm import chat, components, neighbours, warc
 
@@ -56,6 +57,17 @@ def test_nearest_match_all_pairs(spark, tmp_path, monkeypatch, block_rows, cell_
     assert neighbours.top_products(table.limit(0), str(tmp_path / "b")).count() == 0
 
 
+def test_copies_of_a_query_hide_no_matches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 25)
+    # The first two ids become pivots, so the query's copies have a cell of their own.
+    other, query, *rest = [r["id"] for r in spark.range(40).orderBy(F.xxhash64("id"), "id").collect()]
+    rows = [(query, [0.0, 1000.0], True), (other, [10.0, 0.0], False)] + [(i, [10.0, i % 7.0], False) for i in rest]
+    table = spark.createDataFrame(rows + 9 * rows[:1], "vec_id long, vector array<double>, is_query boolean")
+    found = neighbours.top_products(table, str(tmp_path / "a"), k=5).orderBy("rank").collect()
+    wanted = sorted((-1000 * int(v[1]), i) for i, v, _ in rows[1:])[:5]
+    assert [(-r["score"], r["vec_id"]) for r in found] == wanted
+
+
 def test_components_of_long_chains_and_stars(spark, tmp_path):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(8, 40)] + [(50, 50), (3, 2), (2, 3)]
     found = {r["node"]: r["root"] for r in components.connected_components(spark.createDataFrame(links, "a long, b long"), str(tmp_path)).collect()}
