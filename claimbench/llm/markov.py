@@ -1,16 +1,17 @@
 """A hidden Markov language model over words, trained on a whole corpus, and exact scores of texts.
 
-Frequent words are symbols of their own. All others are grouped by the end of their last bytes
-into classes; the model gives the class, and a word's share of its class follows from its count.
-States come to stand for languages and styles. Training is Baum-Welch: each task computes
-expected counts over its texts, Spark adds them up, and the sums are the next model. The
+Every word has a probability of its own in each state. States come to stand for languages and
+styles. Training is Baum-Welch: each task computes expected counts over its texts, Spark adds them
+up, and the sums are the next model. They form a table with a row for each word, however many
+there are: tasks have the most frequent words at hand, and the others are joined to the texts that
+need them. Only the model that training starts from groups rare words, by their last bytes. The
 likelihood of a text is that of the scaled forward recursion over all its words and its end.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +21,17 @@ from pyspark.sql import functions as F
 from claimbench.llm.words import in_chunks, word_hashes
 from claimbench.session import output_dir
 
-#: Hidden states, words with a symbol of their own, word classes, and words whose counts every task has at hand.
+#: Hidden states, words with a symbol of their own and word classes at the start, and words that every task has at hand.
 STATES, SYMBOLS, CLASSES, AT_HAND = 6, 30_000, 256, 250_000
-#: Longest run of words that training treats as one sequence, and words trained on at once.
-SEGMENT, BATCH_WORDS = 1024, 250_000
+#: Longest run of words that training treats as one sequence, words trained on at once, and words of the texts that share one lookup.
+SEGMENT, BATCH_WORDS, GROUP_WORDS = 1024, 250_000, 1_000_000
 #: Stands for the end of a text.
 END = np.uint64(1)
 #: Added to each count, also to that of the one word that stands for all unseen ones.
 PRIOR = 0.1
+#: Expected counts by state, and the rows in which tasks return them.
+STATE_COLUMNS = [f"s{k}" for k in range(STATES)]
+COUNTS = f"kind byte, word long, n long, {', '.join(f'{c} float' for c in STATE_COLUMNS)}"
 
 
 def tokens_of(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -54,41 +58,40 @@ def count_words(docs: DataFrame) -> DataFrame:
 class Vocabulary:
     """Counts of the most frequent words, ordered by hash, and totals of all words.
 
-    ``symbol`` is a word's own symbol, or -1 if it has none. ``class_mass`` is the sum, over the
-    words of a class without a symbol and the unseen word, of count and prior.
+    ``class_mass`` is the sum, over the other words of a class and the unseen word, of count and prior.
     """
 
     words: np.ndarray
     counts: np.ndarray
-    symbol: np.ndarray
     class_mass: np.ndarray
     total: int
     distinct: int
 
-    def look_up(self, hashes: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each token: its symbol, its count (-1 if not at hand) and whether its symbol is a class."""
-        if not len(self.words):
-            return endings.astype(np.int64), np.full(len(hashes), -1), np.ones(len(hashes), bool)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        found = self.words[at] == hashes
-        symbol = np.where(found, self.symbol[at], -1)
-        in_class = symbol < 0
-        return np.where(in_class, endings, symbol + CLASSES), np.where(found, self.counts[at], -1), in_class
+    def symbols(self, hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
+        """A symbol for each token: its word's own, or else that of its class."""
+        at, found = positions(self.words, hashes)
+        return np.where(found, at + CLASSES, endings)
+
+
+def positions(words: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each hash is in the sorted ``words``, and whether it is there at all."""
+    if not len(words):
+        return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
+    at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
+    return at, words[at] == hashes
 
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
-    """What tasks need to know of the counts; bounded by ``AT_HAND`` whatever the corpus."""
-    top = counts.orderBy(F.desc("n"), "word").limit(AT_HAND).toArrow()
+    """What the start of training needs to know of the counts; bounded by ``SYMBOLS`` whatever the corpus."""
+    top = counts.orderBy(F.desc("n"), "word").limit(SYMBOLS).toArrow()
     totals = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()
     words, n = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
-    symbol = np.where(np.arange(len(words)) < SYMBOLS, np.arange(len(words)), -1)
     mass = np.full(CLASSES, PRIOR)
     for row in totals:
         mass[row["ending"]] += row["n"] + PRIOR * row["words"]
-    own = symbol >= 0
-    np.subtract.at(mass, top["ending"].to_numpy()[own], n[own] + PRIOR)
+    np.subtract.at(mass, top["ending"].to_numpy(), n + PRIOR)
     order = np.argsort(words)
-    return Vocabulary(words[order], n[order], symbol[order], np.maximum(mass, PRIOR), sum(r["n"] for r in totals), sum(r["words"] for r in totals))
+    return Vocabulary(words[order], n[order], np.maximum(mass, PRIOR), sum(r["n"] for r in totals), sum(r["words"] for r in totals))
 
 
 @dataclass
@@ -183,7 +186,7 @@ def first_model(docs: DataFrame, words: Vocabulary, prior: np.ndarray, sample: i
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes, endings, bounds = tokens_of(batch.column("text"))
-            symbols = words.look_up(hashes, endings)[0].astype("<i4")
+            symbols = words.symbols(hashes, endings).astype("<i4")
             yield pa.RecordBatch.from_pydict({"symbols": pa.array([symbols[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())})
 
     rows = sorted(r["symbols"] for r in docs.where(draw < sample / max(n, 1)).select("text").mapInArrow(look_up, "symbols binary").collect())
@@ -198,87 +201,170 @@ def first_model(docs: DataFrame, words: Vocabulary, prior: np.ndarray, sample: i
     return model
 
 
-def train(docs: DataFrame, words: Vocabulary, sample: int = 1000, rounds: int = 20, passes: int = 2) -> MarkovModel:
-    """Baum-Welch: ``rounds`` on a sample to start from, then ``passes`` over all of ``docs`` (doc_id, text)."""
-    n_symbols = CLASSES + SYMBOLS
-    prior = np.full(n_symbols, PRIOR)
+def start_model(docs: DataFrame, words: Vocabulary, sample: int, rounds: int) -> MarkovModel:
+    """``first_model``, with each symbol's share of all words as prior."""
+    prior = np.full(CLASSES + SYMBOLS, PRIOR)
     prior[:CLASSES] += words.class_mass
-    own = words.symbol >= 0
-    prior[CLASSES + words.symbol[own]] += words.counts[own]
-    prior /= prior.sum()
-    model = first_model(docs, words, prior, sample, rounds)
-    columns = [f"s{k}" for k in range(STATES)]
-    for _ in range(passes):
-        shared = docs.sparkSession.sparkContext.broadcast((words, model))
-
-        def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            words, model = shared.value
-            sums = None
-            for batch in batches:
-                for _, texts in in_chunks(batch.column("text")):
-                    hashes, endings, bounds = tokens_of(texts)
-                    found = add_up(model, words.look_up(hashes, endings)[0], bounds)
-                    sums = found if sums is None else tuple(a + b for a, b in zip(sums, found))
-            if sums is not None:
-                # Rows of first states and of moves come before those of symbols.
-                table = np.concatenate([sums[0][None], sums[1], sums[2]])
-                some = np.flatnonzero(table.any(axis=1))
-                yield pa.RecordBatch.from_arrays([pa.array(some, pa.int64()), *(pa.array(table[some, k]) for k in range(STATES))], ["row", *columns])
-
-        counts = docs.select("text").mapInArrow(expect, f"row long, {', '.join(f'{c} double' for c in columns)}")
-        summed = counts.groupBy("row").agg(*(F.sum(c).alias(c) for c in columns)).toArrow()
-        table = np.zeros((1 + STATES + n_symbols, STATES))
-        table[summed["row"].to_numpy()] = np.stack([summed[c].to_numpy() for c in columns], axis=1)
-        model = estimate(table[0], table[1 : 1 + STATES], table[1 + STATES :], prior)
-        shared.unpersist()
+    prior[CLASSES : CLASSES + len(words.counts)] += words.counts
+    return first_model(docs, words, prior / prior.sum(), sample, rounds)
+
+
+@dataclass
+class TrainedModel:
+    """Probabilities of the first and the next state, and expected state counts of every word.
+
+    ``table`` has them for all words (word, n and a column for each state); ``words``, ``counts``
+    and ``states`` repeat the most frequent ones, ordered by hash. ``occupied`` is the sum over all words.
+    """
+
+    start: np.ndarray
+    move: np.ndarray
+    occupied: np.ndarray
+    words: np.ndarray
+    counts: np.ndarray
+    states: np.ndarray
+    total: int
+    distinct: int
+    table: DataFrame | None
+
+    def emissions(self, hashes: np.ndarray, others: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Count of each word and its probability in each state; ``others`` has the rows of ``table`` for words not at hand."""
+        n, states = np.zeros(len(hashes), np.int64), np.zeros((len(hashes), STATES))
+        more = others["word"].to_numpy().view(np.uint64)
+        order = np.argsort(more)
+        more_states = np.stack([others[c].to_numpy() for c in STATE_COLUMNS], axis=1)[order]
+        for words, counts, known in ((self.words, self.counts, self.states), (more[order], others["n"].to_numpy()[order], more_states)):
+            at, found = positions(words, hashes)
+            n[found], states[found] = counts[at[found]], known[at[found]]
+        # As in ``estimate``, with a word's share of all words as prior.
+        weight = self.occupied * 1e-3 + 100
+        share = (n + PRIOR) / (self.total + PRIOR * (self.distinct + 1))
+        return n, (states + share[:, None] * weight) / (self.occupied + weight)
+
+
+def state_counts(bounds: np.ndarray, model: MarkovModel, words: np.ndarray, symbols: np.ndarray) -> pa.RecordBatch:
+    """Expected counts over texts as rows of ``COUNTS``; ``symbols`` has the place in ``words`` of each token.
+
+    Words have kind 0; first states have kind 1, and moves from each state kind 2.
+    """
+    start, moves, pairs = add_up(model, symbols, bounds)
+    table = np.concatenate([pairs, start[None], moves]).astype(np.float32)
+    kind = np.repeat([0, 1, 2], [len(words), 1, STATES]).astype(np.int8)
+    keys = np.concatenate([words.view(np.int64), np.arange(1 + STATES) - 1])
+    n = np.concatenate([np.bincount(symbols, minlength=len(words)), np.zeros(1 + STATES, np.int64)])
+    return pa.RecordBatch.from_arrays([pa.array(kind), pa.array(keys), pa.array(n), *(pa.array(table[:, k]) for k in range(STATES))], ["kind", "word", "n", *STATE_COLUMNS])
+
+
+def next_model(counts: DataFrame, path: str) -> TrainedModel:
+    """The model with the highest likelihood for the expected ``counts``, whose sums are written to ``path``."""
+    spark = counts.sparkSession
+    counts.groupBy("kind", "word").agg(F.sum("n").alias("n"), *(F.sum(c).cast("float").alias(c) for c in STATE_COLUMNS)).write.parquet(path)
+    summed = spark.read.parquet(path)
+    table = summed.where("kind = 0").drop("kind")
+    rest = summed.where("kind > 0").orderBy("kind", "word").toArrow()
+    rest = np.stack([rest[c].to_numpy() for c in STATE_COLUMNS], axis=1).astype(np.float64) if rest.num_rows else np.zeros((1 + STATES, STATES))
+    totals = table.agg(F.sum("n").alias("total"), F.count("*").alias("distinct"), *(F.sum(c).alias(c) for c in STATE_COLUMNS)).first()
+    top = table.orderBy(F.desc("n"), "word").limit(AT_HAND).toArrow()
+    words = top["word"].to_numpy().view(np.uint64)
+    order = np.argsort(words)
+    start, moves = rest[0] + 1, rest[1:] + 1
+    return TrainedModel(
+        start / start.sum(), moves / moves.sum(axis=1, keepdims=True), np.array([totals[c] or 0.0 for c in STATE_COLUMNS]),
+        words[order], top["n"].to_numpy()[order], np.stack([top[c].to_numpy() for c in STATE_COLUMNS], axis=1)[order],
+        totals["total"] or 0, totals["distinct"], table,
+    )
+
+
+def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (doc_id, text, group) compressed, those of one group and batch together, as texts take most of a shuffle's disk."""
+    options = pa.ipc.IpcWriteOptions(compression="zstd")
+    for batch in batches:
+        batch = batch.sort_by("group")
+        groups, first = np.unique(batch.column("group").to_numpy(), return_index=True)
+        packed = []
+        for a, b in zip(first, [*first[1:], batch.num_rows]):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema, options=options) as stream:
+                stream.write_batch(batch[a:b])
+            packed.append(sink.getvalue().to_pybytes())
+        yield pa.RecordBatch.from_arrays([pa.array(groups), pa.array(packed, pa.binary())], ["group", "packed"])
+
+
+def unpack(packed: pa.Table) -> pa.Table:
+    return pa.concat_tables(pa.ipc.open_stream(x.as_buffer()).read_all() for x in packed["packed"])
+
+
+def with_model(docs: DataFrame, model: TrainedModel, use: Callable[[TrainedModel, pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+    """What ``use`` makes of the model, groups of ``docs`` (doc_id, text) and the rows of the model's table that these need beyond those at hand."""
+    shared = docs.sparkSession.sparkContext.broadcast(replace(model, table=None))
+    groups = -(-max(model.total, 1) // GROUP_WORDS)
+    docs = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).alias("group"))
+
+    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, texts in in_chunks(batch.column("text")):
+                hashes, _, bounds = tokens_of(texts)
+                rare = ~positions(shared.value.words, hashes)[1]
+                group = np.repeat(batch.column("group")[first : first + len(texts)].to_numpy(), np.diff(bounds))
+                yield pa.RecordBatch.from_arrays([pa.array(group[rare]), pa.array(hashes[rare].view(np.int64))], ["needed_by", "word"])
+
+    needed = docs.select("text", "group").mapInArrow(others, "needed_by long, word long").join(model.table, "word")
+    packed = docs.mapInArrow(pack, "group long, packed binary")
+    return packed.groupBy("group").cogroup(needed.groupBy("needed_by")).applyInArrow(lambda texts, rows: use(shared.value, unpack(texts), rows), schema)
+
+
+def train(docs: DataFrame, words: Vocabulary, folder: str, sample: int = 1000, rounds: int = 20, passes: int = 2) -> TrainedModel:
+    """Baum-Welch: ``rounds`` on a sample to start from, then ``passes`` (at least one) over all of ``docs`` (doc_id, text).
+
+    The expected counts of each pass are written below ``folder``.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((words, start_model(docs, words, sample, rounds)))
+
+    def first_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, model = shared.value
+        for batch in batches:
+            for _, texts in in_chunks(batch.column("text"), 16 << 20):
+                hashes, endings, bounds = tokens_of(texts)
+                found, first, symbols = np.unique(hashes, return_index=True, return_inverse=True)
+                # Shares within a class are the same in all states and so don't change expected counts.
+                emit = model.emit[vocabulary.symbols(found, endings[first])]
+                yield state_counts(bounds, MarkovModel(model.start, model.move, emit), found, symbols)
+
+    def later_pass(model: TrainedModel, texts: pa.Table, others: pa.Table) -> pa.Table:
+        hashes, _, bounds = tokens_of(texts["text"].combine_chunks())
+        found, symbols = np.unique(hashes, return_inverse=True)
+        emit = model.emissions(found, others)[1]
+        return pa.Table.from_batches([state_counts(bounds, MarkovModel(model.start, model.move, emit), found, symbols)])
+
+    model = next_model(docs.select("text").mapInArrow(first_pass, COUNTS), f"{folder}/states-0")
+    for n in range(1, passes):
+        model = next_model(with_model(docs, model, later_pass, COUNTS), f"{folder}/states-{n}")
     return model
 
 
-def score_texts(docs: DataFrame, counts: DataFrame, words: Vocabulary, model: MarkovModel, folder: str) -> DataFrame:
+def score_texts(docs: DataFrame, model: TrainedModel) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, n_tokens, n_known, train_tokens, base_score, score.
 
     ``score`` is the model's log10 probability of the text and its end, ``base_score`` that of
     its words by their counts alone. Every row is scored, repeated ones too; a null text is
-    empty and has only its end. Words that tasks don't have at hand are looked up in ``counts``
-    by a join. Scores without them are written below ``folder``.
+    empty and has only its end.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((words, model))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, model = shared.value
-        rest = np.log10(words.total + PRIOR * (words.distinct + 1))
-        for batch in batches:
-            for first, texts in in_chunks(batch.column("text"), 16 << 20):
-                hashes, endings, bounds = tokens_of(texts)
-                symbols, n, in_class = words.look_up(hashes, endings)
-                at_hand = n >= 0
-                weight = np.where(at_hand, np.log10(np.maximum(n, 0) + PRIOR), 0.0)
-                within = np.where(in_class, weight - np.log10(words.class_mass[endings]), 0.0)
-                missing = np.concatenate([[0], np.cumsum(~at_hand)])[bounds]
-                # Every text has its end, so no slice is empty.
-                known, base, inside = (np.add.reduceat(x, bounds[:-1]) for x in ((n > 0).astype(np.int64), weight, within))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column("doc_id")[first : first + len(texts)], pa.array(np.diff(bounds)), pa.array(known),
-                        pa.array(base - np.diff(bounds) * rest), pa.array(inside + log10_likelihood(model, symbols, bounds)),
-                        pa.ListArray.from_arrays(pa.array(missing, pa.int32()), pa.array(hashes[~at_hand].view(np.int64))),
-                    ],
-                    ["doc_id", "n_tokens", "n_known", "base_score", "score", "missing"],
-                )
-
-    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double, missing array<long>"
-    partial = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(score, schema)
-    partial.withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/partial")
-    partial = docs.sparkSession.read.parquet(f"{folder}/partial")
-
-    looked_up = partial.select("row", F.explode("missing").alias("word")).join(counts.select("word", "n"), "word", "left")
-    n = F.coalesce("n", F.lit(0))
-    more = looked_up.groupBy("row").agg(F.sum(F.log10(n + PRIOR)).alias("weight"), F.count_if(n > 0).alias("known"))
-    weight = F.coalesce("weight", F.lit(0.0))
-    return partial.join(more, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"), F.lit(words.total).cast("long").alias("train_tokens"),
-        (F.col("base_score") + weight).alias("base_score"), (F.col("score") + weight).alias("score"),
-    )
+    def score(model: TrainedModel, texts: pa.Table, others: pa.Table) -> pa.Table:
+        hashes, _, bounds = tokens_of(texts["text"].combine_chunks())
+        found, symbols = np.unique(hashes, return_inverse=True)
+        n, emit = model.emissions(found, others)
+        weight = np.log10((n + PRIOR) / (model.total + PRIOR * (model.distinct + 1)))
+        # Every text has its end, so no slice is empty.
+        known, base = (np.add.reduceat(x[symbols], bounds[:-1]) for x in ((n > 0).astype(np.int64), weight))
+        scores = log10_likelihood(MarkovModel(model.start, model.move, emit), symbols, bounds)
+        return pa.table({
+            "doc_id": texts["doc_id"], "n_tokens": np.diff(bounds), "n_known": known,
+            "train_tokens": np.full(len(known), model.total), "base_score": base, "score": scores,
+        })
+
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return with_model(docs, model, score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def held_out(doc_id: Column) -> Column:
@@ -294,5 +380,5 @@ def scored_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     count_words(seen).write.parquet(f"{folder}/counts")
     counts = spark.read.parquet(f"{folder}/counts")
     words = vocabulary(counts)
-    scores = score_texts(docs, counts, words, train(seen, words), folder)
+    scores = score_texts(docs, train(seen, words, folder))
     return scores.withColumn("held_out", held_out(F.col("doc_id"))).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

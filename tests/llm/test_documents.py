@@ -186,20 +186,37 @@ def test_mixing_keeps_all_documents_and_meets_the_limit(docs, rows, empty, tmp_p
     assert mixing.apply_mix(empty, mixing.plan_mix(empty, str(tmp_path / "b"))).count() == 0
 
 
-def test_markov_scores(spark, docs, rows, empty, tmp_path):
+@pytest.mark.parametrize("at_hand, passes", [(250_000, 1), (3, 2)])
+def test_markov_scores(spark, docs, rows, empty, tmp_path, monkeypatch, at_hand, passes):
+    monkeypatch.setattr(markov, "AT_HAND", at_hand)
+    monkeypatch.setattr(markov, "GROUP_WORDS", 5000)
     counts = markov.count_words(docs)
     counts.write.parquet(str(tmp_path / "counts"))
     counts = spark.read.parquet(str(tmp_path / "counts"))
     words = markov.vocabulary(counts)
-    model = markov.train(docs, words, sample=50, rounds=5, passes=1)
-    found = markov.score_texts(docs, counts, words, model, str(tmp_path / "a")).collect()
+    model = markov.train(docs, words, str(tmp_path / "a"), sample=50, rounds=5, passes=passes)
+    found = markov.score_texts(docs, model).collect()
     tokens = [(i, [*words_of(x), None]) for i, x in rows]
     n = Counter(w for _, x in tokens for w in x)
     total = sum(n.values())
     base = lambda x: sum(np.log10((n[w] + 0.1) / (total + 0.1 * (len(n) + 1))) for w in x)
     assert sorted((r["doc_id"] or -1, r["n_tokens"], r["n_known"], round(r["base_score"], 6)) for r in found) == sorted((i or -1, len(x), len(x), round(base(x), 6)) for i, x in tokens)
     assert sum(r["score"] for r in found) > sum(r["base_score"] for r in found)
-    assert markov.score_texts(empty, counts, words, model, str(tmp_path / "b")).count() == 0
+    assert markov.score_texts(empty, model).count() == 0
+
+
+def test_rare_words_tell_states_apart(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(markov, "SYMBOLS", 10)
+    monkeypatch.setattr(markov, "AT_HAND", 12)
+    # Two made-up languages; their rare words end alike, so only the words themselves tell them apart.
+    rng = random.Random(3)
+    text = lambda x: " ".join(rng.choice([f"{x}{rng.randrange(5)}", f"{x}{rng.randrange(60)}xx"]) for _ in range(40))
+    docs = spark.createDataFrame([(i, text("ab"[i % 2])) for i in range(400)], "doc_id long, text string")
+    model = markov.train(docs, markov.vocabulary(markov.count_words(docs)), str(tmp_path / "a"))
+    rare = [" ".join(f"{x}{i}xx" for i in range(40)) for x in "ab"]
+    mixed = " ".join(f"{'ab'[i % 2]}{i}xx" for i in range(40))
+    pure, other, both = (r["score"] - r["base_score"] for r in markov.score_texts(spark.createDataFrame(enumerate([*rare, mixed]), "doc_id long, text string"), model).orderBy("doc_id").collect())
+    assert min(pure, other) > both + 5
 
 
 def test_forward_recursion_sums_over_all_paths():
