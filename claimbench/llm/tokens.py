@@ -13,8 +13,9 @@ from tokenizers import Tokenizer
 #: Tokenizer file that the jobs use, in the folder named by TOKENIZER_DIR.
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
-#: Pieces kept per process in each of two generations; about 200 bytes each.
-MAX_PIECES = 200_000
+#: Bytes of pieces with their ids kept per process in each of two generations, what a piece takes beside
+#: its text and ids, and letters of the longest piece kept; longer ones hardly ever come again.
+CACHE_BYTES, PIECE_BYTES, LONGEST = 32 << 20, 190, 32
 
 #: Pieces whose ids, in a row, are those of the text: white space with the letters after it, if
 #: ASCII that is no letter follows, or else with all up to the next white space. Byte-level
@@ -35,7 +36,7 @@ class TextEncoder(dict):
 
     def __init__(self, path: str):
         super().__init__()
-        self.older = {}
+        self.older, self.size = {}, 0
         self.tokenizer = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as f:
             config = json.load(f)
@@ -49,10 +50,13 @@ class TextEncoder(dict):
         )
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= MAX_PIECES:
-            self.older = dict(self)
-            self.clear()
-        ids = self[piece] = self.older.get(piece) or self.whole(piece)
+        ids = self.older.get(piece) or self.whole(piece)
+        if len(piece) <= LONGEST:
+            if self.size >= CACHE_BYTES:
+                self.older, self.size = dict(self), 0
+                self.clear()
+            self[piece] = ids
+            self.size += PIECE_BYTES + len(piece) + len(ids)
         return ids
 
     def whole(self, text: str) -> bytes:
