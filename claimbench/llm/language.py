@@ -112,21 +112,20 @@ def fit(features: list[tuple[np.ndarray, np.ndarray]], labels: list[str], dims:
     temperature = float(min(loss, key=loss.get))
     p = softmax(logits / temperature)
     right = p.max(axis=1)[p.argmax(axis=1) == y[check]]
-    least = min(0.5, float(np.quantile(right, lost))) if len(right) else 0.0
+    least = float(np.quantile(right, lost)) if len(right) else 0.0
     return LanguageModel(languages, table.astype(np.float32), temperature, least)
 
 
-def train(docs: DataFrame, per_language: int = 400, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> LanguageModel:
+def train(docs: DataFrame, per_language: int = 400, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> LanguageModel | None:
     """Fit a model on about ``per_language`` of the texts of each language in ``docs``.
 
     Texts are chosen by a hash of their ids; those without a language, an id or a subword are
-    left out. A text reaches the driver as at most 65,536 subwords. With no labelled text there
-    is no model, and a ValueError says so.
+    left out. A text reaches the driver as at most 65,536 subwords. With no such text there is no model.
     """
     labelled = docs.where(F.col(lang).isNotNull() & F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     counts = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
     if not counts:
-        raise ValueError("no labelled text to learn from")
+        return None
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
     chosen = F.lit(False)
     for language, n in counts.items():
@@ -145,17 +144,20 @@ def train(docs: DataFrame, per_language: int = 400, doc_id: str = "doc_id", text
 
     rows = sorted(labelled.where(chosen).mapInArrow(shares, "doc_id string, lang string, ids binary, share binary").collect(), key=lambda r: r["doc_id"])
     if not rows:
-        raise ValueError("no labelled text to learn from")
+        return None
     features = [(np.frombuffer(r["ids"], "<u2").astype(np.int64), np.frombuffer(r["share"], "<f4").astype(np.float64)) for r in rows]
     return fit(features, [r["lang"] for r in rows])
 
 
-def identify(docs: DataFrame, model: LanguageModel, text: str = "text", into: tuple[str, str, str] = ("lang_pred", "score", "accepted")) -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text", into: tuple[str, str, str] = ("lang_pred", "score", "accepted")) -> DataFrame:
     """``docs`` with the columns ``into``: language, score (0 to 1) and whether it is accepted, from the whole text alone.
 
     A text that is null or has no letter is `und`, scores 0 and is not accepted; nor is one that
-    scores less than the model's least score. Columns of ``docs`` with these names are replaced.
+    scores less than the model's least score. Without a model, every text is `und`. Columns of
+    ``docs`` with these names are replaced.
     """
+    if model is None:
+        return docs.withColumns({into[0]: F.lit(UNKNOWN), into[1]: F.lit(0.0), into[2]: F.lit(False)})
     broadcast = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("struct<at: int, score: double>")
