@@ -289,7 +289,7 @@ def links_within(groups: DataFrame) -> DataFrame:
 
             def similar(i: int, j: int) -> bool:
                 common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                return 100 * common >= PERCENT * (sizes[i] + sizes[j] - common)
+                return common > 0 and 100 * common >= PERCENT * (sizes[i] + sizes[j] - common)
 
             found += [(int(nodes[i]), int(nodes[j])) for i, j in ties(sizes, bits, blocks, similar)]
             if len(found) > 100_000:

@@ -7,8 +7,9 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from claimbench.llm import exact_copies, language, markov, mixing, near_copies, packing, token_files
+from claimbench.llm import exact_copies, language, markov, mixing, near_copies, packing, token_files, tokens
 from claimbench.llm.tokens import default_tokenizer, text_encoder
 
 SCHEMA = "doc_id long, text string, source string, node string, ids string, row string"
@@ -173,16 +174,16 @@ def test_mixing_keeps_all_documents_and_meets_the_limit(docs, rows, empty, tmp_p
     shares = {r["source"]: r for r in plan.collect()}
     used = mixing.apply_mix(docs, plan).collect()
     assert len(used) == len(rows) and min(r["copies"] for r in used) == 1
-    tokens, all_tokens = Counter(), Counter()
+    size, all_size = Counter(), Counter()
     for r in used:
-        n = len((r["text"] or "").split())
-        tokens[r["source"]] += n * r["copies"]
-        all_tokens[r["source"]] += n
-    passes = {s: tokens[s] / all_tokens[s] for s in tokens}
-    assert {s: r["tokens"] for s, r in shares.items()} == dict(all_tokens)
-    assert max(passes.values()) <= 1.5 + 460 / min(all_tokens.values()) and sum(r["weight"] for r in shares.values()) == pytest.approx(1)
+        n = len((r["text"] or "").encode())
+        size[r["source"]] += n * r["copies"]
+        all_size[r["source"]] += n
+    passes = {s: size[s] / all_size[s] for s in size}
+    assert {s: r["size"] for s, r in shares.items()} == dict(all_size)
+    assert max(passes.values()) <= 1.5 + 3000 / min(all_size.values()) and sum(r["weight"] for r in shares.values()) == pytest.approx(1)
     for s, r in shares.items():
-        assert tokens[s] / sum(tokens.values()) == pytest.approx(r["weight"], abs=0.06)
+        assert size[s] / sum(size.values()) == pytest.approx(r["weight"], abs=0.06)
     assert mixing.apply_mix(empty, mixing.plan_mix(empty, str(tmp_path / "b"))).count() == 0
 
 
@@ -250,5 +251,50 @@ def test_languages_of_odd_rows(spark, small_dir, docs, rows, empty):
         known = any(c.isalpha() for c in r["text"] or "")
         assert (r["lang_pred"] in model.languages) == known and 0 <= r["score"] <= 1 and (known or not r["accepted"])
     assert language.identify(empty, model).count() == 0
-    with pytest.raises(ValueError):
-        language.train(empty, lang="source")
+    assert language.train(empty, lang="source") is None
+    assert {(r["lang_pred"], r["score"], r["accepted"]) for r in language.identify(docs, None).collect()} == {("und", 0.0, False)}
+
+
+def test_a_language_that_training_did_not_see_is_rejected(spark, small_dir):
+    documents = spark.read.parquet(f"{small_dir}/documents.parquet")
+    model = language.train(documents)
+    # Sentences made up for the test, in a language without labels and in one with.
+    said = ["Gli uccelli volano verso il mare quando il vento soffia dalla montagna e i ragazzi giocano nella piazza", "The children play in the market square when the wind comes down from the mountains towards the sea"]
+    found = language.identify(spark.createDataFrame(enumerate(said), "doc_id long, text string"), model).orderBy("doc_id").collect()
+    assert [r["accepted"] for r in found] == [False, True]
+    kept = language.identify(documents.where("lang IS NOT NULL"), model)
+    assert kept.where("NOT accepted").count() < 0.02 * kept.count()
+
+
+def test_sources_of_equal_size_get_equal_weight_in_any_script(spark, tmp_path):
+    said = [(i, "市场上的孩子们在玩耍" * 10 if i % 2 else "the children play in one square " * 10, "ab"[i % 2]) for i in range(40)]
+    size = {s: sum(len(x.encode()) for _, x, of in said if of == s) for s in "ab"}
+    said.append((40, "x" * abs(size["a"] - size["b"]), min(size, key=size.get)))
+    plan = mixing.plan_mix(spark.createDataFrame(said, "doc_id long, text string, source string"), str(tmp_path / "out"))
+    assert [r["weight"] for r in plan.collect()] == [0.5, 0.5]
+
+
+def test_selection_matches_a_plain_one(spark, docs, tmp_path):
+    plan = mixing.plan_mix(docs, str(tmp_path / "out"), max_passes=1.7)
+    found = mixing.apply_mix(docs, plan).select("doc_id", "text", "source", "copies", mixing.place(F.col("doc_id"), 0).alias("place")).collect()
+    plan = {r["source"]: r for r in plan.collect()}
+    least = min(r["weight"] / r["share"] for r in plan.values())
+    for source, r in plan.items():
+        use, so_far = r["weight"] / r["share"] / least, 0
+        of_source = sorted((x for x in found if x["source"] == source), key=lambda x: x["place"])
+        for x in of_source:
+            # A partial pass takes documents until its budget is used up; rows with one id go together.
+            before = sum(len((y["text"] or "").encode()) for y in of_source if y["place"] < x["place"])
+            assert x["copies"] == int(use + 1e-9) + (before < (use - int(use + 1e-9)) * r["size"] - 1e-6), (source, x)
+
+
+def test_texts_without_blanks_do_not_fill_memory(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHE_BYTES", 1 << 16)
+    encoder = tokens.TextEncoder(default_tokenizer())
+    rng = random.Random(2)
+    for _ in range(400):
+        encoder.encode("".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(300)))
+    assert not encoder and not encoder.older
+    for i in range(2000):
+        assert encoder.encode(f" word{i}x") == encoder.whole(f" word{i}x")
+    assert len(encoder) + len(encoder.older) < 2 * (1 << 16) / tokens.PIECE_BYTES + 2
