@@ -17,14 +17,15 @@ from claimbench.llm.tokens import default_tokenizer
 from claimbench.session import output_dir
 
 #: How often a source may be used for each use of the least used one.
-MAX_PASSES = 1.25
+MAX_PASSES = 2.0
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language a model trained on the labelled ones accepts. With no labels, all stay."""
-    if docs.where("lang IS NOT NULL AND doc_id IS NOT NULL AND text RLIKE '\\\\p{L}'").isEmpty():
+    """Documents whose language a model trained on the labelled ones accepts. With nothing to learn from, all stay."""
+    model = train(docs)
+    if model is None:
         return docs
-    found = identify(docs, train(docs), into=("__language", "__score", "__accepted"))
+    found = identify(docs, model, into=("__language", "__score", "__accepted"))
     return found.where("__accepted").select(docs.columns)
 
 
@@ -42,9 +43,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, those of small sources repeated so that these sources count for more."""
+    """All documents, those of small sources repeated so that these sources count for more.
+
+    Rows are dealt out and sorted by a hash, which keeps the copies of a document apart.
+    """
     mixed = apply_mix(docs, plan_mix(docs, output_dir(spark, "mix"), max_passes=MAX_PASSES), into="__copies")
-    return mixed.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies")))).select(docs.columns)
+    repeated = mixed.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
+    dealt = repeated.withColumn("__place", F.xxhash64("doc_id", F.xxhash64("text"), "__copy"))
+    return dealt.repartition("__place").sortWithinPartitions("__place").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
