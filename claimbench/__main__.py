@@ -18,12 +18,12 @@ import datetime as dt
 import inspect
 import sys
 
-from claimbench.plans import catalogue, coverage, evaluation, labelling, manifests, measurement, reliability, review, selection
+from claimbench.plans import catalogue, claim_texts, coverage, evaluation, labelling, manifests, measurement, reliability, review, selection, trends
 from claimbench.plans.defaults import Scope
 from claimbench.session import build_session
 from claimbench.streaming import latest_scores
 
-MODULES = (selection, labelling, measurement, review, catalogue, evaluation, coverage, reliability, manifests, latest_scores)
+MODULES = (selection, labelling, measurement, review, catalogue, evaluation, coverage, reliability, manifests, claim_texts, trends, latest_scores)
 
 
 def jobs() -> dict:

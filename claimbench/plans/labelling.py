@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimbench.operators import labels
+from claimbench.operators import label_repair, labels
 from claimbench.plans.defaults import SCOPE_CTES_SQL, default_scope, busiest_standard
 from claimbench.schemas import POSITIVE_SHEET
 from claimbench.session import output_dir
@@ -131,8 +131,40 @@ def import_label_sheets(t: Tables, paths: dict[str, str], folder: str) -> DataFr
     return sheets.sheet_report(rows, resolved)
 
 
+def publication_suggestions(spark: SparkSession, source_dir: str, most: int = 2) -> DataFrame:
+    """The patents probably meant by sheet rows whose publication number matches none."""
+    t = load_tables(spark, source_dir)
+    return label_repair.publication_suggestions(t.label_sheets, t.patents, t.patent_claims, most)
+
+
+def next_claims_to_label(spark: SparkSession, source_dir: str, budget: int = 500, seed: int = 42) -> DataFrame:
+    """The busiest standard's scored but unlabelled claims whose labels would tell most."""
+    t = load_tables(spark, source_dir)
+    return label_repair.next_claims_to_label(t.jobs, t.job_results, t.patent_claims, t.claim_labels, busiest_standard(t), budget, seed)
+
+
 # --- reference SQL ------------------------------------------------------------------
 
+# Every lost number is compared with every patent's here.
+PUBLICATION_SUGGESTIONS_SQL = r"""
+WITH numbers AS (
+  SELECT DISTINCT publication_number AS suggestion, nullif(regexp_replace(upper(publication_number), '[^\p{L}\p{Nd}]', '', 'g'), '') AS stored
+  FROM patents WHERE publication_number IS NOT NULL
+),
+lost AS (
+  SELECT publication_number, nullif(regexp_replace(upper(publication_number), '[^\p{L}\p{Nd}]', '', 'g'), '') AS read, count(*) AS n_rows
+  FROM label_sheets WHERE publication_number NOT IN (SELECT suggestion FROM numbers) GROUP BY publication_number
+),
+near AS (
+  SELECT publication_number, suggestion, levenshtein(read, stored) AS distance FROM lost JOIN numbers ON levenshtein(read, stored) <= 2
+  QUALIFY rank() OVER (PARTITION BY publication_number ORDER BY levenshtein(read, stored)) = 1
+)
+SELECT publication_number, suggestion, distance::INT AS distance, n_rows,
+       (SELECT count(*) FROM label_sheets s WHERE s.publication_number = lost.publication_number AND EXISTS (
+          SELECT 1 FROM patents p JOIN patent_claims c ON c.patent_id = p.id
+          WHERE p.publication_number = near.suggestion AND c.number_in_patent = s.claim_number)) AS n_resolved
+FROM lost LEFT JOIN near USING (publication_number)"""
+
 BINARY_LABELS_SQL = f"""WITH {SCOPE_CTES_SQL}
 SELECT claim_id, expected_essentiality AS label FROM claim_labels
 WHERE standard = (SELECT standard FROM scope) AND expected_essentiality IN (0, 1)"""

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from claimbench.plans import catalogue, coverage, evaluation, labelling, manifests, measurement, reliability, review, selection
+from claimbench.plans import catalogue, claim_texts, coverage, evaluation, labelling, manifests, measurement, reliability, review, selection, trends
 from claimbench.streaming import latest_scores
 
 TABLES = ["projects", "project_patents", "patents", "patent_claims", "jobs", "job_results", "claim_labels", "label_sheets", "label_manifests"]
@@ -88,6 +88,10 @@ CASES = [
     (manifests.scored_manifest_rows, manifests.SCORED_MANIFEST_ROWS_SQL),
     (manifests.evaluate_manifest_strict, manifests.EVALUATE_MANIFEST_STRICT_SQL),
     (manifests.evaluate_label_sheets, manifests.EVALUATE_LABEL_SHEETS_SQL),
+    (labelling.publication_suggestions, labelling.PUBLICATION_SUGGESTIONS_SQL),
+    (claim_texts.inconsistent_claim_trees, claim_texts.INCONSISTENT_CLAIM_TREES_SQL),
+    (claim_texts.search_cases, claim_texts.SEARCH_CASES_SQL),
+    (trends.metrics_as_of, trends.METRICS_AS_OF_SQL),
     (latest_scores.stream_latest_scores, latest_scores.LATEST_SCORES_SQL),
     (latest_scores.stream_metrics_by_standard, measurement.METRICS_BY_STANDARD_SQL),
 ]
