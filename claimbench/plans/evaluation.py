@@ -35,7 +35,7 @@ from claimbench.operators.selection import latest_per_key, limit_claims, result_
 from claimbench.plans.defaults import SCOPE_CTES_SQL, Scope, default_scope
 from claimbench.plans.measurement import METRICS_SELECT_SQL, score_sql, utc_month
 from claimbench.schemas import JOB_RECORD
-from claimbench.session import output_dir
+from claimbench.session import output_dir, stored
 from claimbench.sources.tables import Tables, load_tables
 
 
@@ -52,7 +52,9 @@ class ProjectEvaluation:
     job_stats: DataFrame  # total_jobs, unique_patents for the same filters
 
 
-def evaluate(t: Tables, scope: Scope) -> ProjectEvaluation:
+def evaluate(t: Tables, scope: Scope, folder: str | None = None) -> ProjectEvaluation:
+    """All outputs of an evaluation. With the new folder ``folder``, each claim's latest job is chosen
+    right away and written there, without texts, and all outputs start from it; else nothing is computed yet."""
     s = scope
     labels = project_labels(t, s.organization, s.project, s.standard)
     if s.limit > 0:
@@ -65,7 +67,10 @@ def evaluate(t: Tables, scope: Scope) -> ProjectEvaluation:
     eligible = labels.select("claim_id").join(claims.select("claim_id"), "claim_id", "left_semi")
     jobs = filter_batch(filter_created(t.jobs, s.start, s.end), s.batch_id).join(eligible, "claim_id", "left_semi")
     selected = latest_per_key(result_candidates(jobs, t.job_results, s.standard), ["claim_id"])
-    selected = limit_claims(selected, s.limit).select("claim_id", "job_id", "created_at", "batch_id", "essentiality_likelihood")
+    selected = selected.select("claim_id", "job_id", "created_at", "batch_id", "essentiality_likelihood")
+    if folder:
+        selected = stored(selected, folder)
+    selected = limit_claims(selected, s.limit)
 
     # Labels of claims that kept a job; the inner join below applies that restriction, so it
     # is only spelled out when balancing needs the class sizes after selection.
@@ -182,7 +187,8 @@ def evaluate_project(spark: SparkSession, source_dir: str, **choices) -> DataFra
     other, as ``invalid_records`` and ``job_stats``, in a new folder below the working folder.
     """
     t = load_tables(spark, source_dir)
-    return report_evaluation(evaluate(t, default_scope(t, **choices)), output_dir(spark, "evaluation"))
+    folder = output_dir(spark, "evaluation")
+    return report_evaluation(evaluate(t, default_scope(t, **choices), f"{folder}/chosen_jobs"), folder)
 
 
 def report_evaluation(evaluation: ProjectEvaluation, folder: str) -> DataFrame:
@@ -205,11 +211,11 @@ def run_evaluation(spark: SparkSession, source_dir: str, **choices) -> DataFrame
 def write_evaluation(t: Tables, scope: Scope, folder: str) -> DataFrame:
     """Write an evaluation's three reports below ``folder`` and return its summary, always one row.
 
-    The figures are counted from the claims as written, so the jobs are chosen once for both.
+    Jobs are chosen once, and the figures are counted from the claims as written.
     """
-    ev = evaluate(t, scope)
+    ev = evaluate(t, scope, f"{folder}/chosen_jobs")
     ev.invalid_records.distinct().write.parquet(f"{folder}/invalid_records")
-    _evaluation_rows(ev, t).write.parquet(f"{folder}/evaluated_claims")
+    _evaluation_rows(ev, t, "score").write.parquet(f"{folder}/evaluated_claims")
     written = t.spark.read.parquet(f"{folder}/evaluated_claims")
     counts = confusion_counts(written.select(F.col("expected_essentiality").alias("label"), F.col(f"`{prediction_name(scope.threshold)}`").alias("prediction")))
     confusion_table(counts).write.parquet(f"{folder}/confusion_table")
@@ -245,7 +251,7 @@ def evaluation_rows(t: Tables, scope: Scope) -> DataFrame:
     return _evaluation_rows(evaluate(t, scope), t)
 
 
-def _evaluation_rows(ev: ProjectEvaluation, t: Tables) -> DataFrame:
+def _evaluation_rows(ev: ProjectEvaluation, t: Tables, *more: str) -> DataFrame:
     detailed = inspection.with_details(ev.scored, t, ev.scope.standard)
     rows = detailed.select(
         F.col("job_id").alias("job_uuid"),
@@ -259,6 +265,7 @@ def _evaluation_rows(ev: ProjectEvaluation, t: Tables) -> DataFrame:
         "essentiality_reasoning",
         "implementation_likelihood",
         "implementation_reasoning",
+        *more,
         "label",
         "prediction",
     )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimbench.operators import filters, joins, labels, sampling, selection
 from claimbench.plans.defaults import BUSIEST_BATCHES_SQL, DEFAULT_SEED, SCOPE_CTES_SQL, busiest_batches, default_scope, busiest_standard
+from claimbench.session import output_dir, stored
 from claimbench.sources.tables import load_tables
 
 DEFAULT_LIMIT = 100
@@ -55,7 +56,8 @@ def limit_claims(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first 100 claims, in claim id order, of the latest finished jobs."""
     t = load_tables(spark, source_dir)
     latest = selection.latest_job_per_claim(t.jobs, t.job_results, busiest_standard(t))
-    return selection.limit_claims(latest, DEFAULT_LIMIT)
+    # The limit counts rows before it numbers them.
+    return selection.limit_claims(stored(latest, output_dir(spark, "latest-jobs")), DEFAULT_LIMIT)
 
 
 def sample_labels(spark: SparkSession, source_dir: str) -> DataFrame:

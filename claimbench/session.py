@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -60,6 +60,12 @@ def output_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, folder: str) -> DataFrame:
+    """``df`` written to the new folder ``folder`` and read back, so that several uses compute it once."""
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python file APIs can read a local folder Spark wrote."""
     if path.startswith("file://"):

@@ -24,15 +24,12 @@ def read_label_sheets(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     or folder with ``publication_number`` and ``claim_number`` header columns. Cells may hold
     quotes (doubled), commas and line breaks, and come back unchanged; an empty cell is null.
     """
-    frames = []
-    reader = spark.read.options(header=True, multiLine=True, quote='"', escape='"', lineSep="\n")
-    for sheet, path in paths.items():
-        df = reader.schema("publication_number string, claim_number bigint").csv(path)
-        frames.append(df.select(F.lit(sheet).alias("sheet"), "publication_number", "claim_number"))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    if not set(paths) <= {POSITIVE_SHEET, NEGATIVE_SHEET}:
+        raise ValueError(f"sheets are named {POSITIVE_SHEET!r} and {NEGATIVE_SHEET!r}")
+    schema = "publication_number string, claim_number bigint"
+    reader = spark.read.schema(schema).options(header=True, multiLine=True, quote='"', escape='"', lineSep="\n")
+    positives, negatives = (reader.csv(paths[sheet]) if sheet in paths else spark.createDataFrame([], schema) for sheet in (POSITIVE_SHEET, NEGATIVE_SHEET))
+    return union_label_sheets(positives, negatives)
 
 
 def union_label_sheets(positives: DataFrame, negatives: DataFrame) -> DataFrame:

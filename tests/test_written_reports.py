@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 
 from claimbench.plans.defaults import Scope
 from claimbench.plans.evaluation import evaluate, report_evaluation
-from claimbench.plans.manifests import evaluate_manifest_strict
+from claimbench.plans.manifests import evaluate_manifest_strict, evaluate_manifests
 from claimbench.plans.measurement import parse_score_strict_report
 from claimbench.schemas import SOURCE_SCHEMAS
 from claimbench.sources.tables import load_tables
@@ -56,6 +56,14 @@ def test_strict_manifest_checks_only_the_chosen_text(spark, tmp_path):
         evaluate_manifest_strict(spark, root)
 
 
+def test_a_malformed_text_leaves_nothing_written(spark, tmp_path):
+    t = load_tables(spark, write_tables(spark, tmp_path / "in", ["high"]))
+    with pytest.raises(ValueError):
+        evaluate_manifests(t, str(tmp_path / "out"), strict=True)
+    assert not (tmp_path / "out").exists()
+    assert [(r["total_records"], r["fn"]) for r in evaluate_manifests(t, str(tmp_path / "out")).collect()] == [(1, 1)]
+
+
 def test_strict_parsing_fails_whatever_is_read(spark, tmp_path):
     root = write_tables(spark, tmp_path, ["0.9", None, " 1 "])
     assert parse_score_strict_report(spark, root).count() == 3
