@@ -1,12 +1,13 @@
-"""Reliability jobs: repeatability of scores and confidence intervals of the figures."""
+"""Reliability jobs: repeatability of scores, confidence intervals, and what wrong predictions have in common."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimbench.operators import reliability
+from claimbench.operators import combined_score, phrases, reliability
 from claimbench.operators.scoring import scored_claims
 from claimbench.plans.measurement import score_sql
+from claimbench.session import output_dir
 from claimbench.sources.tables import load_tables
 
 
@@ -22,6 +23,18 @@ def metric_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
     return reliability.metric_intervals(scored_claims(t.jobs, t.job_results, t.claim_labels), t.patent_claims)
 
 
+def error_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Phrases typical of the reasoning behind false positives and false negatives, per standard."""
+    t = load_tables(spark, source_dir)
+    return phrases.error_phrases(scored_claims(t.jobs, t.job_results, t.claim_labels), t.job_results, output_dir(spark, "phrases"))
+
+
+def combined_score_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether essentiality and implementation likelihood together predict better than the 0.7 cut-off."""
+    t = load_tables(spark, source_dir)
+    return combined_score.combined_score_model(scored_claims(t.jobs, t.job_results, t.claim_labels), t.job_results, output_dir(spark, "combined-score"))
+
+
 # --- reference SQL ------------------------------------------------------------------
 
 # Differing predictions are counted here over actual pairs of scorings.
