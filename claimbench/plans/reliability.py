@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimbench.operators import combined_score, phrases, reliability
+from claimbench.operators import batch_quality, combined_score, phrases, reliability
 from claimbench.operators.scoring import scored_claims
 from claimbench.plans.measurement import score_sql
 from claimbench.session import output_dir
@@ -35,6 +35,12 @@ def combined_score_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return combined_score.combined_score_model(scored_claims(t.jobs, t.job_results, t.claim_labels), t.job_results, output_dir(spark, "combined-score"))
 
 
+def batch_reliability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How reliable each scoring batch is, estimated without labels from how batches agree."""
+    t = load_tables(spark, source_dir)
+    return batch_quality.batch_reliability(t.jobs, t.job_results, output_dir(spark, "batch-reliability"))
+
+
 # --- reference SQL ------------------------------------------------------------------
 
 # Differing predictions are counted here over actual pairs of scorings.
