@@ -23,20 +23,26 @@ def referred_number(text: str | Column = "text") -> Column:
     return F.regexp_extract(text, REFERENCE, 1).try_cast("bigint")
 
 
-def claim_parents(claims: DataFrame) -> DataFrame:
-    """(claim_id, parent_id) for every claim and claim of the same patent that it builds on.
+def referring_claims(claims: DataFrame) -> DataFrame:
+    """(claim_id, patent_id, refers_to) for every claim that builds on another.
 
-    A reference counts if the claim isn't marked independent and its own number, if known, is
-    higher. A number that was loaded twice gives two parents.
+    A reference counts if the claim isn't marked independent and its own number, if known, is higher.
     """
     numbered = claims.select(
         F.col("id").alias("claim_id"), "patent_id", F.col("number_in_patent").alias("number"), "is_independent", referred_number("text").alias("refers_to")
     )
-    dependent = numbered.where(
+    return numbered.where(
         F.col("refers_to").isNotNull() & ~F.coalesce("is_independent", F.lit(False)) & (F.col("number").isNull() | (F.col("refers_to") < F.col("number")))
-    )
+    ).select("claim_id", "patent_id", "refers_to")
+
+
+def claim_parents(claims: DataFrame) -> DataFrame:
+    """(claim_id, parent_id) for every claim and claim of the same patent that it builds on.
+
+    A number that was loaded twice gives two parents.
+    """
     parents = claims.select(F.col("id").alias("parent_id"), "patent_id", F.col("number_in_patent").alias("refers_to"))
-    return dependent.select("claim_id", "patent_id", "refers_to").join(parents, ["patent_id", "refers_to"]).select("claim_id", "parent_id")
+    return referring_claims(claims).join(parents, ["patent_id", "refers_to"]).select("claim_id", "parent_id")
 
 
 def claim_ancestors(parents: DataFrame, folder: str) -> DataFrame:

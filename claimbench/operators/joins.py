@@ -20,6 +20,17 @@ def project_memberships(t: Tables, organization: str, name: str) -> DataFrame:
     return t.project_patents.join(projects, "project_id", "left_semi")
 
 
+def benchmark_memberships(t: Tables, organization: str) -> DataFrame:
+    """Memberships of all usable benchmarks of an organization: membership_id, project_id, patent_id, project_name.
+
+    Projects that share a benchmark's name belong to it.
+    """
+    own = t.projects.where(F.col("organization_id") == F.lit(organization))
+    names = own.where(F.coalesce("is_benchmark", F.lit(False)) & F.col("name").isNotNull() & (F.col("name") != "")).select(F.col("name").alias("project_name")).distinct()
+    named = own.join(names, F.col("name") == F.col("project_name")).select(F.col("id").alias("project_id"), "project_name")
+    return t.project_patents.join(named, "project_id").select(F.col("id").alias("membership_id"), "project_id", "patent_id", "project_name")
+
+
 def project_claim_rows(t: Tables, organization: str, name: str) -> DataFrame:
     """patent_claims rows whose patent is a member of the project (patents not consulted)."""
     members = project_memberships(t, organization, name).select(F.col("patent_id"))

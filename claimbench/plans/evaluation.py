@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from claimbench.operators.catalogue import approx_job_stats, project_job_stats
 from claimbench.operators.filters import filter_batch, filter_claim_kind, filter_created
-from claimbench.operators.joins import project_claims
+from claimbench.operators.joins import benchmark_memberships, project_claims
 from claimbench.operators.labels import merged_labels, project_labels
 from claimbench.operators import inspection
 from claimbench.operators.metrics import classification_metrics, confusion_counts, confusion_table, evaluation_table, label_coverage, metrics_from_counts, prediction_name
@@ -131,16 +131,7 @@ def evaluate_all(
     on the project, and each (project name, standard) pair then takes the claims it labels.
     Same-named projects are evaluated as one.
     """
-    projects = t.projects.where(
-        (F.col("organization_id") == F.lit(organization))
-        & F.coalesce(F.col("is_benchmark"), F.lit(False))
-        & F.col("name").isNotNull()
-        & (F.col("name") != "")
-    ).select(F.col("name").alias("project_name")).distinct()
-    named = t.projects.where(F.col("organization_id") == F.lit(organization)).join(
-        projects, F.col("name") == F.col("project_name"), "inner"
-    ).select(F.col("id").alias("project_id"), "project_name")
-    members = t.project_patents.join(named, "project_id").select(F.col("id").alias("membership_id"), "project_id", "patent_id", "project_name")
+    members = benchmark_memberships(t, organization)
 
     # Standards of each name: results of jobs launched through the name's memberships. Jobs
     # are reduced to distinct (membership, standard) pairs before meeting the memberships,

@@ -91,6 +91,8 @@ CASES = [
     (labelling.publication_suggestions, labelling.PUBLICATION_SUGGESTIONS_SQL),
     (claim_texts.inconsistent_claim_trees, claim_texts.INCONSISTENT_CLAIM_TREES_SQL),
     (claim_texts.search_cases, claim_texts.SEARCH_CASES_SQL),
+    (claim_texts.benchmark_scoring_requests, claim_texts.BENCHMARK_SCORING_REQUESTS_SQL),
+    (claim_texts.doubtful_labels, claim_texts.DOUBTFUL_LABELS_SQL),
     (trends.metrics_as_of, trends.METRICS_AS_OF_SQL),
     (latest_scores.stream_latest_scores, latest_scores.LATEST_SCORES_SQL),
     (latest_scores.stream_metrics_by_standard, measurement.METRICS_BY_STANDARD_SQL),
