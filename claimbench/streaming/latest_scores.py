@@ -2,22 +2,26 @@
 jobs and results arrive, and the per-standard metrics that follow from it.
 
 Jobs and results arrive on separate streams, in any order: a result may come before its
-job or long after it, and jobs come out of creation order. A stream-stream join cannot
-express "latest per key, revised by late rows", so each micro-batch is merged with
+job or long after it, and jobs come out of creation order. A stream-stream join pairs them;
+rows still waiting for a partner are its state, which Spark keeps beside the checkpoint. Which
+job is the latest can change with every late row, so each micro-batch of pairs is merged with
 ``foreachBatch`` into a store that keeps
 
-- ``jobs/batch=<v>`` and ``results/batch=<v>``: the narrow columns of every row seen,
-  partitioned by a hash of the job id, so a late partner can still be paired;
+- ``candidates/v=<v>``: the best new row per claim and standard of merge ``v``;
 - ``latest/v=<v>/bucket=<b>``: the buckets of the latest-score table that merge ``v``
   rewrote, and ``index/v=<v>``: which version holds each bucket after merge ``v``;
 - ``counts/v=<v>``: tp/tn/fp/fn per standard after merge ``v``, when labels are given;
 - ``layout``: the number of buckets, fixed by the first merge;
 - ``commits/v=<v>``: written last; a version exists once its commit marker does.
 
-A merge pairs only the new rows (new jobs with all results, all jobs with new results),
-picks the best new candidate per (claim, standard) and combines it with the previous
-version. Metrics are revised by the difference between each changed key's old and new
-outcome, so a newer job replaces its claim's contribution instead of adding to it.
+A merge combines the best new candidate per (claim, standard) with the previous version.
+Metrics are revised by the difference between each changed key's old and new outcome, so a
+newer job replaces its claim's contribution instead of adding to it.
+
+Deliveries can be merged without a stream too. If jobs and their results may come in different
+deliveries, ``merge`` also keeps the narrow columns of every row in ``jobs/batch=<v>`` and
+``results/batch=<v>``, partitioned by a hash of the job id, to pair late partners;
+``merge_scores`` takes rows that are paired already and needs no such history.
 
 Every write of version ``v`` overwrites that version's own folders and reads only older
 versions, so replaying a micro-batch after a failure (the stream checkpoint replays the
@@ -54,9 +58,7 @@ class LatestScoreStore:
 
     The table is split into ``n_buckets`` buckets by a hash of the claim id. A merge
     rewrites only the buckets its new candidates fall in, under ``latest/v=<v>``, and
-    ``index/v=<v>`` records for every bucket the version holding its current rows. The
-    history of seen jobs and results is partitioned by a hash of the job id, so pairing new
-    rows reads only the history buckets those rows fall in.
+    ``index/v=<v>`` records for every bucket the version holding its current rows.
     """
 
     def __init__(
@@ -146,10 +148,9 @@ class LatestScoreStore:
     def merge(self, new_jobs: DataFrame, new_results: DataFrame, version: int) -> None:
         """Merge one delivery as ``version``; jobs have the job schema (or ``job_id``),
         results the result schema. Writes for ``version`` overwrite only that version's
-        folders, and everything read comes from older versions, so a repeat is harmless."""
-        prev_version = self.committed_version(below=version)
-        if not prev_version:
-            self.spark.createDataFrame([(self.n_buckets,)], "n_buckets int").write.mode("overwrite").parquet(f"{self.path}/layout")
+        folders, and everything read comes from older versions, so a repeat is harmless.
+        Rows are paired with those of earlier deliveries, of which only the history buckets are
+        read that the new rows fall in."""
         jobs = new_jobs.select(
             F.col("job_id") if "job_id" in new_jobs.columns else F.col("id").alias("job_id"), "claim_id", "created_at", "batch_id"
         )
@@ -174,63 +175,53 @@ class LatestScoreStore:
         result_buckets = [r["b"] for r in buckets if r["kind"] == "result"]
         all_r = self._seen("results", SEEN_RESULTS_SCHEMA, version, job_buckets).where(F.col("standard").isNotNull())
         all_j = self._seen("jobs", SEEN_JOBS_SCHEMA, version, result_buckets)
-        pairs = new_j.join(all_r, "job_id").unionByName(all_j.join(new_r, "job_id"))
-        best_new = latest_per_key(pairs, KEYS).select(*LATEST_COLUMNS).withColumn("bucket", self._bucket("claim_id"))
-        best_new = best_new.persist()
-        try:
-            touched_buckets = sorted(r[0] for r in best_new.select("bucket").distinct().collect())
-            prev_index = self._index(prev_version) if prev_version else {}
-            prev_rows = self._bucket_rows(prev_index, touched_buckets).withColumn("bucket", self._bucket("claim_id"))
-            # Clustering by bucket first lets the window reuse that partitioning and each
-            # bucket be written by one task as one file.
-            merged = latest_per_key(prev_rows.unionByName(best_new).repartition("bucket"), ["bucket", *KEYS]).select(*LATEST_COLUMNS, "bucket")
-            merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/latest/v={version}")
-
-            index = {**prev_index, **{b: version for b in touched_buckets}}
-            self.spark.createDataFrame(sorted(index.items()), "bucket int, holder long").coalesce(1).write.mode("overwrite").parquet(
-                f"{self.path}/index/v={version}"
-            )
+        self.merge_scores(new_j.join(all_r, "job_id").unionByName(all_j.join(new_r, "job_id")), version)
 
-            if self.labels is not None:
-                touched = best_new.select(*KEYS).distinct()
-                current = self._bucket_rows(index, touched_buckets).join(touched, KEYS, "left_semi")
-                before = prev_rows.drop("bucket").join(touched, KEYS, "left_semi")
-                delta = self._outcomes(current, 1).unionByName(self._outcomes(before, -1))
-                counts = (
-                    self.counts(prev_version)
-                    .unionByName(delta)
-                    .groupBy("standard")
-                    .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("tp", "tn", "fp", "fn")])
-                )
-                counts.write.mode("overwrite").parquet(f"{self.path}/counts/v={version}")
-        finally:
-            best_new.unpersist()
+    def merge_scores(self, scores: DataFrame, version: int) -> None:
+        """Merge jobs with their results (the columns of the table) as ``version``; a repeat is harmless."""
+        prev_version = self.committed_version(below=version)
+        if not prev_version:
+            self.spark.createDataFrame([(self.n_buckets,)], "n_buckets int").write.mode("overwrite").parquet(f"{self.path}/layout")
+        # Written, as a micro-batch must be computed only once.
+        candidates = f"{self.path}/candidates/v={version}"
+        latest_per_key(scores, KEYS).select(*LATEST_COLUMNS).write.mode("overwrite").parquet(candidates)
+        best_new = self.spark.read.schema(LATEST_SCHEMA).parquet(candidates).withColumn("bucket", self._bucket("claim_id"))
+        touched_buckets = sorted(r[0] for r in best_new.select("bucket").distinct().collect())
+        prev_index = self._index(prev_version) if prev_version else {}
+        prev_rows = self._bucket_rows(prev_index, touched_buckets).withColumn("bucket", self._bucket("claim_id"))
+        # Clustering by bucket first lets the window reuse that partitioning and each
+        # bucket be written by one task as one file.
+        merged = latest_per_key(prev_rows.unionByName(best_new).repartition("bucket"), ["bucket", *KEYS]).select(*LATEST_COLUMNS, "bucket")
+        merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/latest/v={version}")
+
+        index = {**prev_index, **{b: version for b in touched_buckets}}
+        self.spark.createDataFrame(sorted(index.items()), "bucket int, holder long").coalesce(1).write.mode("overwrite").parquet(
+            f"{self.path}/index/v={version}"
+        )
 
-        self.spark.createDataFrame([(version,)], "version long").write.mode("overwrite").parquet(f"{self.path}/commits/v={version}")
+        if self.labels is not None:
+            touched = best_new.select(*KEYS).distinct()
+            current = self._bucket_rows(index, touched_buckets).join(touched, KEYS, "left_semi")
+            before = prev_rows.drop("bucket").join(touched, KEYS, "left_semi")
+            delta = self._outcomes(current, 1).unionByName(self._outcomes(before, -1))
+            counts = (
+                self.counts(prev_version)
+                .unionByName(delta)
+                .groupBy("standard")
+                .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("tp", "tn", "fp", "fn")])
+            )
+            counts.write.mode("overwrite").parquet(f"{self.path}/counts/v={version}")
 
+        self.spark.createDataFrame([(version,)], "version long").write.mode("overwrite").parquet(f"{self.path}/commits/v={version}")
 
-def _job_events(jobs: DataFrame) -> DataFrame:
-    return jobs.select(
-        F.lit("job").alias("kind"),
-        F.col("id").alias("job_id"),
-        "claim_id",
-        "created_at",
-        "batch_id",
-        F.lit(None).cast("string").alias("standard"),
-        F.lit(None).cast("string").alias("essentiality_likelihood"),
-    )
 
+def scored_jobs(jobs: DataFrame, results: DataFrame) -> DataFrame:
+    """Every job with each of its results that names a standard, as columns of the latest-score table.
 
-def _result_events(results: DataFrame) -> DataFrame:
-    return results.select(
-        F.lit("result").alias("kind"),
-        "job_id",
-        F.lit(None).cast("string").alias("claim_id"),
-        F.lit(None).cast("timestamp").alias("created_at"),
-        F.lit(None).cast("string").alias("batch_id"),
-        "standard",
-        "essentiality_likelihood",
-    )
+    Both may be streams; then either side waits for the other.
+    """
+    named = results.where("standard IS NOT NULL").select(F.col("job_id").alias("result_of"), "standard", "essentiality_likelihood")
+    return jobs.join(named, F.col("id") == F.col("result_of")).select("claim_id", "standard", F.col("id").alias("job_id"), "created_at", "batch_id", "essentiality_likelihood")
 
 
 def run_latest_scores_stream(
@@ -246,18 +237,8 @@ def run_latest_scores_stream(
     resumes without losing or double-counting rows."""
     jobs = stream_reader(spark, jobs_path, JOBS, max_files_per_trigger)
     results = stream_reader(spark, results_path, JOB_RESULTS, max_files_per_trigger)
-    events = _job_events(jobs).unionByName(_result_events(results))
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            new_jobs = batch.where(F.col("kind") == "job").select("job_id", "claim_id", "created_at", "batch_id")
-            new_results = batch.where(F.col("kind") == "result").select("job_id", "standard", "essentiality_likelihood")
-            store.merge(new_jobs, new_results, batch_id + 1)
-        finally:
-            batch.unpersist()
-
-    query = events.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    pairs = scored_jobs(jobs, results).writeStream.foreachBatch(lambda batch, number: store.merge_scores(batch, number + 1))
+    query = pairs.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
 
