@@ -10,7 +10,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from claimbench.llm import chat, components, neighbours, warc
+from claimbench.llm import chat, components, neighbours, shards, warc
 
 
 def test_archives_round_trip(spark, tmp_path):
@@ -29,6 +29,11 @@ def test_archives_round_trip(spark, tmp_path):
     assert warc.read_archives(warc.write_archives(table.limit(0), str(tmp_path / "b"))).count() == 0
 
 
+@pytest.mark.parametrize("path, found", [("s3a://b/x/y", "s3://b/x/y"), ("dbfs:/x", "/dbfs/x"), ("file:/x", "file:/x"), ("/x y", "/x y"), ("gs://b/x", "gs://b/x")])
+def test_shard_addresses(path, found):
+    assert shards.address(path) == found
+
+
 def test_damaged_records_are_refused():
     whole = zlib.decompress(warc.record(1, "u", b"payload", None, warc.DATE), wbits=31)
     assert warc.parse_record(whole)[6] == b"payload"
