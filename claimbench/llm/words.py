@@ -16,9 +16,16 @@ import pyarrow as pa
 WINDOW = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 
-LOWER = np.arange(256, dtype=np.uint64) + np.uint64(1)
-LOWER[65:91] += np.uint64(32)
-SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+
+def is_space(data: np.ndarray) -> np.ndarray:
+    # Unsigned bytes below 9 wrap around to large ones. Comparisons are several times as fast as a lookup table.
+    return (data == 32) | (data - np.uint8(9) < 5)
+
+
+def lowered(data: np.ndarray) -> np.ndarray:
+    """Bytes with A to Z in lower case, plus one, as 64-bit integers."""
+    capital = data - np.uint8(65) < 26
+    return (data + capital.view(np.uint8) * np.uint8(32)).astype(np.uint64) + np.uint64(1)
 
 
 def column_bytes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
@@ -64,21 +71,22 @@ def word_hashes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarr
     for begin in range(0, len(data), WINDOW):
         end = min(begin + WINDOW, len(data))
         inside = np.zeros(end - begin + 2, bool)
-        around = ~SPACE[data[max(begin - 1, 0) : end + 1]]
+        around = ~is_space(data[max(begin - 1, 0) : end + 1])
         inside[begin == 0 :][: len(around)] = around
         cut = np.zeros(end - begin + 1, bool)
         cut[bounds[np.searchsorted(bounds, begin) : np.searchsorted(bounds, end, side="right")] - begin] = True
         first = np.flatnonzero(inside[1:-1] & (~inside[:-2] | cut[:-1]))
         last = np.flatnonzero(inside[1:-1] & (~inside[2:] | cut[1:]))
         scale = np.full(1, pow(BASE, begin, 1 << 64), np.uint64)
-        sums = np.concatenate([sum_so_far, LOWER[data[begin:end]] * powers(BASE)[: end - begin] * scale])
+        sums = np.zeros(end - begin + 1, np.uint64)
+        np.multiply(lowered(data[begin:end]), powers(BASE)[: end - begin], out=sums[1:])
         np.cumsum(sums, out=sums)
-        sum_so_far = sums[-1:]
-        sums_before.append(sums[first])
+        sums_before.append(sums[first] * scale + sum_so_far)
         begins.append(powers(inverse)[first] * np.full(1, pow(inverse, begin, 1 << 64), np.uint64))
-        sums_after.append(sums[last + 1])
+        sums_after.append(sums[last + 1] * scale + sum_so_far)
+        sum_so_far = sums[-1:] * scale + sum_so_far
         at = last + begin
-        endings.append((LOWER[data[at]] * np.uint64(37) + LOWER[data[np.maximum(at - 1, 0)]]) & np.uint64(255))
+        endings.append((lowered(data[at]) * np.uint64(37) + lowered(data[np.maximum(at - 1, 0)])) & np.uint64(255))
         places.append(first + begin)
     if not len(data):
         return np.empty(0, np.uint64), np.empty(0, np.uint8), np.zeros(len(bounds), np.int64)
