@@ -23,8 +23,8 @@ from claimbench.session import output_dir
 
 #: Hidden states, words with a symbol of their own and word classes at the start, and words that every task has at hand.
 STATES, SYMBOLS, CLASSES, AT_HAND = 6, 30_000, 256, 250_000
-#: Longest run of words that training treats as one sequence, words trained on at once, and words of the texts that share one lookup.
-SEGMENT, BATCH_WORDS, GROUP_WORDS = 1024, 250_000, 1_000_000
+#: Longest run of words that training works through in one go, words trained on at once, and words of the texts that share one lookup.
+PIECE, BATCH_WORDS, GROUP_WORDS = 512, 250_000, 1_000_000
 #: Stands for the end of a text.
 END = np.uint64(1)
 #: Added to each count, also to that of the one word that stands for all unseen ones.
@@ -126,30 +126,84 @@ def log10_likelihood(model: MarkovModel, symbols: np.ndarray, bounds: np.ndarray
     return out
 
 
-def expected_counts(model: MarkovModel, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Expected first states, moves and (symbol, state) pairs over all sequences, by forward and backward recursion."""
+def transfers(model: MarkovModel, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each piece of a text, how its last state depends on its first: a matrix, up to a factor, that also weighs the symbols."""
+    order, running = steps(lengths)
+    first, states = starts[order], len(model.start)
+    weights = np.tile(np.eye(states), (len(order), 1, 1))
+    for t, n in enumerate(running):
+        moved = weights[:n] if t == 0 else (weights[:n].reshape(-1, states) @ model.move).reshape(-1, states, states)
+        np.multiply(moved, model.emit[symbols[first[:n] + t]][:, None], out=weights[:n])
+        # Often enough to stay far from the smallest number a double can hold.
+        if t % 8 == 7:
+            weights[:n] /= weights[:n].sum(axis=(1, 2), keepdims=True)
+    out = np.empty_like(weights)
+    out[order] = weights
+    return out
+
+
+def over_cuts(model: MarkovModel, symbols: np.ndarray, cuts: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the rest of a text says about each piece of it: the state before the piece, by all that comes
+    earlier, and weights of its last state, by all that comes later.
+
+    ``opens`` marks pieces that begin a text; nothing comes before these, and their first row is not used.
+    """
+    before, after = np.ones((2, len(opens), len(model.start)))
+    parts = np.flatnonzero(~opens | ~np.append(opens[1:], True))
+    weights = transfers(model, symbols, cuts[parts], cuts[parts + 1] - cuts[parts])
+    state = later = None
+    for i, matrix in zip(parts, weights):
+        if not opens[i]:
+            before[i] = state
+        state = (model.start if opens[i] else state @ model.move) @ matrix
+        state /= state.sum()
+    for i, matrix in zip(parts[::-1], weights[::-1]):
+        if i + 1 < len(opens) and not opens[i + 1]:
+            after[i] = later
+        later = model.move @ (matrix @ after[i])
+        later /= later.sum()
+    return before, after
+
+
+def expected_counts(
+    model: MarkovModel, symbols: np.ndarray, bounds: np.ndarray, opens: np.ndarray | None = None, before: np.ndarray | None = None, after: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Expected first states, moves and (symbol, state) pairs over all sequences, by forward and backward recursion.
+
+    Sequences are whole texts or, with the last three arguments, pieces as ``over_cuts`` describes them.
+    """
     order, running = steps(np.diff(bounds))
+    if not len(running):
+        return np.zeros(len(model.start)), np.zeros_like(model.move), np.zeros_like(model.emit)
+    if opens is None:
+        opens, before, after = np.ones(len(order), bool), *np.ones((2, len(order), len(model.start)))
     starts, offsets = bounds[:-1][order], np.concatenate([[0], np.cumsum(running)])
+    opens, before, after = (x[order][: running[0]] for x in (opens, before, after))
     # Steps one after another, and in each step the sequences that still run.
-    packed = np.concatenate([starts[:n] + t for t, n in enumerate(running)]) if len(running) else np.empty(0, np.int64)
+    packed = np.concatenate([starts[:n] + t for t, n in enumerate(running)])
     emitted = model.emit[symbols[packed]]
-    forward, backward = np.empty_like(emitted), np.ones_like(emitted)
+    forward, backward = np.empty_like(emitted), np.empty_like(emitted)
     for t, n in enumerate(running):
         now = slice(offsets[t], offsets[t] + n)
-        before = model.start if t == 0 else forward[offsets[t - 1] : offsets[t - 1] + n] @ model.move
-        forward[now] = emitted[now] * before
+        entered = np.where(opens[:, None], model.start, before @ model.move) if t == 0 else forward[offsets[t - 1] : offsets[t - 1] + n] @ model.move
+        forward[now] = emitted[now] * entered
         scale = forward[now].sum(axis=1, keepdims=True)
         forward[now] /= scale
         emitted[now] /= scale
+    last = offsets[np.diff(bounds)[order][: running[0]] - 1] + np.arange(running[0])
+    backward[last] = after / (forward[last] * after).sum(axis=1, keepdims=True)
     for t in range(len(running) - 2, -1, -1):
         n = running[t + 1]
         later = slice(offsets[t + 1], offsets[t + 1] + n)
         backward[offsets[t] : offsets[t] + n] = (emitted[later] * backward[later]) @ model.move.T
     occupied = forward * backward
-    previous = np.concatenate([np.arange(offsets[t], offsets[t] + n) for t, n in enumerate(running[1:])]) if len(running) > 1 else np.empty(0, np.int64)
-    moves = model.move * (forward[previous].T @ (emitted * backward)[offsets[1] if len(running) else 0 :])
+    reached = emitted * backward
+    moves = before[~opens].T @ reached[: running[0]][~opens]
+    if len(running) > 1:
+        previous = np.concatenate([np.arange(offsets[t], offsets[t] + n) for t, n in enumerate(running[1:])])
+        moves = moves + forward[previous].T @ reached[offsets[1] :]
     pairs = np.stack([np.bincount(symbols[packed], occupied[:, k], len(model.emit)) for k in range(len(model.start))], axis=1)
-    return occupied[: running[0] if len(running) else 0].sum(axis=0), moves, pairs
+    return occupied[: running[0]][opens].sum(axis=0), model.move * moves, pairs
 
 
 def estimate(start: np.ndarray, moves: np.ndarray, pairs: np.ndarray, prior: np.ndarray) -> MarkovModel:
@@ -161,19 +215,24 @@ def estimate(start: np.ndarray, moves: np.ndarray, pairs: np.ndarray, prior: np.
     return MarkovModel(start / start.sum(), moves / moves.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
 
 
-def segments(bounds: np.ndarray) -> np.ndarray:
-    """Bounds of sequences, with those longer than ``SEGMENT`` cut into such pieces."""
-    return np.unique(np.concatenate([np.arange(a, b, SEGMENT) for a, b in zip(bounds[:-1], bounds[1:])] + [bounds[-1:]]))
+def pieces(bounds: np.ndarray) -> np.ndarray:
+    """Bounds of texts, with those longer than ``PIECE`` cut into such pieces."""
+    return np.unique(np.concatenate([np.arange(a, b, PIECE) for a, b in zip(bounds[:-1], bounds[1:])] + [bounds[-1:]]))
 
 
 def add_up(model: MarkovModel, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``expected_counts`` over segments, some ``BATCH_WORDS`` at a time."""
-    cuts, sums = segments(bounds), None
-    first = 0
+    """``expected_counts`` of whole texts, some ``BATCH_WORDS`` at a time.
+
+    Long texts are worked on in pieces side by side, which changes no count.
+    """
+    cuts = pieces(bounds)
+    opens = np.isin(cuts[:-1], bounds)
+    before, after = over_cuts(model, symbols, cuts, opens)
+    sums, first = expected_counts(model, symbols, cuts[:1]), 0
     while first < len(cuts) - 1:
         last = max(first + 1, int(np.searchsorted(cuts, cuts[first] + BATCH_WORDS, side="right")) - 1)
-        found = expected_counts(model, symbols, cuts[first : last + 1])
-        sums = found if sums is None else tuple(a + b for a, b in zip(sums, found))
+        found = expected_counts(model, symbols, cuts[first : last + 1], opens[first:last], before[first:last], after[first:last])
+        sums = tuple(a + b for a, b in zip(sums, found))
         first = last
     return sums
 

@@ -237,6 +237,20 @@ def test_forward_recursion_sums_over_all_paths():
     assert start.sum() == pytest.approx(2) and moves.sum() == pytest.approx(3) and pairs.sum(axis=1) == pytest.approx([2, 2, 1])
 
 
+def test_long_texts_count_as_if_uncut(monkeypatch):
+    rng = np.random.default_rng(1)
+    draw = lambda *shape: (lambda x: x / x.sum(axis=-1, keepdims=True))(rng.random(shape))
+    model = markov.MarkovModel(draw(3), draw(3, 3), draw(3, 9).T)
+    bounds = np.array([0, 40, 41, 48, 90, 94])
+    symbols = rng.integers(0, 9, bounds[-1])
+    whole = markov.expected_counts(model, symbols, bounds)
+    monkeypatch.setattr(markov, "PIECE", 7)
+    for batch in (1, 20, 1000):
+        monkeypatch.setattr(markov, "BATCH_WORDS", batch)
+        for found, wanted in zip(markov.add_up(model, symbols, bounds), whole):
+            assert found == pytest.approx(wanted)
+
+
 def test_languages_of_unseen_documents(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     found = language.identified_languages(spark, small_dir).where("held_out").join(docs.select("doc_id", "lang"), "doc_id").where("lang IS NOT NULL").collect()
