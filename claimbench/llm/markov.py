@@ -29,6 +29,9 @@ PIECE, BATCH_WORDS, GROUP_WORDS = 512, 250_000, 1_000_000
 END = np.uint64(1)
 #: Added to each count, also to that of the one word that stands for all unseen ones.
 PRIOR = 0.1
+#: Parts of an occurrence to which each task rounds a word's expected counts. They then take much less disk,
+#: and a word's sums are off by less than an 8,000th of its occurrences.
+COUNT_STEPS = 4096
 #: Expected counts by state, and the rows in which tasks return them.
 STATE_COLUMNS = [f"s{k}" for k in range(STATES)]
 COUNTS = f"kind byte, word long, n long, {', '.join(f'{c} float' for c in STATE_COLUMNS)}"
@@ -307,7 +310,7 @@ def state_counts(bounds: np.ndarray, model: MarkovModel, words: np.ndarray, symb
     Words have kind 0; first states have kind 1, and moves from each state kind 2.
     """
     start, moves, pairs = add_up(model, symbols, bounds)
-    table = np.concatenate([pairs, start[None], moves]).astype(np.float32)
+    table = np.concatenate([np.round(pairs * COUNT_STEPS) / COUNT_STEPS, start[None], moves]).astype(np.float32)
     kind = np.repeat([0, 1, 2], [len(words), 1, STATES]).astype(np.int8)
     keys = np.concatenate([words.view(np.int64), np.arange(1 + STATES) - 1])
     n = np.concatenate([np.bincount(symbols, minlength=len(words)), np.zeros(1 + STATES, np.int64)])
@@ -365,7 +368,12 @@ def with_model(docs: DataFrame, model: TrainedModel, use: Callable[[TrainedModel
                 hashes, _, bounds = tokens_of(texts)
                 rare = ~positions(shared.value.words, hashes)[1]
                 group = np.repeat(batch.column("group")[first : first + len(texts)].to_numpy(), np.diff(bounds))
-                yield pa.RecordBatch.from_arrays([pa.array(group[rare]), pa.array(hashes[rare].view(np.int64))], ["needed_by", "word"])
+                group, hashes = group[rare], hashes[rare]
+                order = np.lexsort((hashes, group))
+                group, hashes = group[order], hashes[order]
+                new = np.ones(len(group), bool)
+                new[1:] = (group[1:] != group[:-1]) | (hashes[1:] != hashes[:-1])
+                yield pa.RecordBatch.from_arrays([pa.array(group[new]), pa.array(hashes[new].view(np.int64))], ["needed_by", "word"])
 
     needed = docs.select("text", "group").mapInArrow(others, "needed_by long, word long").join(model.table, "word")
     packed = docs.mapInArrow(pack, "group long, packed binary")
