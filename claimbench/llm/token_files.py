@@ -29,15 +29,18 @@ DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 
 
 class EliasFano:
-    """A non-decreasing sequence of integers with constant-time access by position.
+    """A non-decreasing sequence of integers with access by position.
 
     The low ``low_bits`` bits of each value are stored as they are; the rest as one set bit
-    per value in a bit string, whose k-th set bit ``select`` finds through running bit counts.
+    per value in a bit string. ``select`` finds its k-th set bit by a binary search over running
+    counts, of which there is one of 32 bits for every 512 bits of the string.
     """
 
     def __init__(self, n: int, low_bits: int, low: np.ndarray, high: np.ndarray):
-        self.n, self.low_bits, self.low, self.high = n, low_bits, low, high
-        self.before = np.concatenate([[0], np.cumsum(np.bitwise_count(high), dtype=np.int64)])
+        self.n, self.low_bits, self.low = n, low_bits, low
+        self.high = np.pad(high, (0, -len(high) % 8)).reshape(-1, 8)
+        self.before = np.zeros(len(self.high) + 1, np.uint32)
+        np.cumsum(np.bitwise_count(self.high).sum(axis=1, dtype=np.uint32), out=self.before[1:])
 
     @classmethod
     def encode(cls, values: np.ndarray) -> EliasFano:
@@ -52,12 +55,12 @@ class EliasFano:
     def select(self, k) -> np.ndarray:
         """Values at the positions ``k``, an integer or an array of them."""
         k = np.atleast_1d(np.asarray(k, np.int64))
-        word = np.searchsorted(self.before, k, side="right") - 1
-        bits = np.unpackbits(self.high[word].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        place = np.argmax(np.cumsum(bits, axis=1, dtype=np.int16) > (k - self.before[word])[:, None], axis=1)
+        block = np.searchsorted(self.before, k.astype(np.uint32), side="right") - 1
+        bits = np.unpackbits(self.high[block].view(np.uint8), axis=1, bitorder="little")
+        place = np.argmax(np.cumsum(bits, axis=1, dtype=np.int16) > (k - self.before[block])[:, None], axis=1)
         at = k[:, None] * self.low_bits + np.arange(self.low_bits)
         low = ((self.low[at >> 3] >> (at & 7) & 1).astype(np.int64) << np.arange(self.low_bits)).sum(axis=1)
-        return (word * 64 + place - k) << self.low_bits | low
+        return (block * 512 + place - k) << self.low_bits | low
 
 
 def write_token_files(
