@@ -41,3 +41,11 @@ def test_labels_against_those_of_alike_claims(spark, tmp_path, monkeypatch):
         spark.createDataFrame([(k, "p", 1, v, True) for k, v in claims.items()], CLAIM), spark.createDataFrame(labels, LABEL), str(tmp_path / "out")
     )
     assert sorted(map(tuple, found.collect())) == [("S", "a", 1, 3, 3), ("T", "c", 0, 2, 2), ("U", "x5", 1, 5, 5)]
+
+
+def test_tables_of_phrases_are_never_sent_through_the_driver(spark, tmp_path):
+    claims, labels = [("a", "p", 1, "one two three", True), ("b", "p", 2, "One two three!", True)], [("a", "S", 1), ("b", "S", 0)]
+    found = doubtful.doubtful_labels(spark.createDataFrame(claims, CLAIM), spark.createDataFrame(labels, LABEL), str(tmp_path / "out"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert sorted(map(tuple, found.collect())) == [("S", "a", 1, 1, 1), ("S", "b", 0, 1, 1)]
