@@ -1,8 +1,8 @@
 """Full-text search over scored cases: a stored index of words, and BM25 ranking from the index alone.
 
 A case is a claim with its latest finished job for a standard; its words are those of the claim and
-of the job's reasoning. The index holds one row per word and case with all that ranking needs, sorted by
-word, so a question reads only the parts of the files that hold its words and no text at all.
+of the job's reasoning. The index holds one row per word and case with all that ranking needs. Its files are
+sorted by word, so a question reads only the parts that hold its words and no text at all.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from claimbench.operators.selection import latest_per_key, result_candidates
 
 #: Weight of repeated words and of a case's length in the ranking.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
+#: Cases whose words are counted and sorted in one task and make one file of the index.
+FILE_CASES = 50_000
 
 
 def words_of(text: str | Column) -> Column:
@@ -40,24 +42,34 @@ def chosen_reasoning(chosen: DataFrame, results: DataFrame) -> DataFrame:
 def build_case_index(jobs: DataFrame, results: DataFrame, claims: DataFrame, folder: str) -> None:
     """Write the index of all cases below the new folder ``folder``.
 
-    ``postings`` has word, claim_id, standard, job_id, n (occurrences in the case) and length (all
-    words of the case); ``words`` how many cases have each word; ``cases`` one row per case.
+    ``cases`` has one row per case, with numbers (case_id) that rise with claim and standard;
+    ``postings`` has word, case_id, n (occurrences in the case) and length (all words of the case);
+    ``words`` how many cases have each word.
     """
     spark = jobs.sparkSession
     latest = latest_per_key(result_candidates(jobs.where(F.col("claim_id").isNotNull()), results, non_null_standard=True), ["claim_id", "standard"])
-    latest.select("claim_id", "standard", "job_id", "essentiality_likelihood").write.parquet(f"{folder}/cases")
+    ordered = latest.repartitionByRange("claim_id", "standard").sortWithinPartitions("claim_id", "standard")
+    ordered.select(F.monotonically_increasing_id().alias("case_id"), "claim_id", "standard", "job_id", "essentiality_likelihood").write.parquet(f"{folder}/cases")
     cases = spark.read.parquet(f"{folder}/cases")
 
-    texts = claims.select(F.col("id").alias("claim_id"), "text")
-    told = chosen_reasoning(cases, results).join(texts, "claim_id", "left")
-    words = told.select("claim_id", "standard", "job_id", F.concat(words_of("text"), words_of("essentiality_reasoning")).alias("words"))
-    each = words.select("claim_id", "standard", "job_id", F.size("words").alias("length"), F.explode("words").alias("word"))
-    postings = each.groupBy("word", "claim_id", "standard", "job_id", "length").agg(F.count("*").alias("n"))
-    # A word that most cases have is spread over many files by claim.
-    postings.repartitionByRange("word", "claim_id").sortWithinPartitions("word", "claim_id").write.parquet(f"{folder}/postings")
+    # Words take far more room than the texts they come from, so there are at least so many tasks that none gets too many cases.
+    parts = cases.count() // FILE_CASES + 1
+    texts = claims.select(F.col("id").alias("claim_id"), "text").repartition(parts, "claim_id")
+    told = chosen_reasoning(cases, results).repartition(parts, "claim_id").join(texts.hint("merge"), "claim_id", "left")
+    count_words(told).sortWithinPartitions("word", "case_id").write.parquet(f"{folder}/postings")
     spark.read.parquet(f"{folder}/postings").groupBy("word").agg(F.count("*").alias("n_cases"), F.sum("n").alias("n_words")).repartitionByRange("word").sortWithinPartitions("word").write.parquet(f"{folder}/words")
 
 
+def count_words(told: DataFrame) -> DataFrame:
+    """word, case_id, n and length for each distinct word of a case's text and reasoning, counted within its row."""
+    words = told.select("case_id", F.array_sort(F.concat(words_of("text"), words_of("essentiality_reasoning"))).alias("words"))
+    # Equal words lie side by side: where each one's run starts, and at last the end of all.
+    starts = F.filter(F.sequence(F.lit(0), F.size("words")), lambda i: ~F.get("words", i).eqNullSafe(F.get("words", i - 1)))
+    runs = words.withColumn("starts", starts)
+    counted = F.transform("starts", lambda at, i: F.struct(F.get("words", at).alias("word"), (F.get("starts", i + 1) - at).cast("long").alias("n")))
+    return runs.select("case_id", F.size("words").alias("length"), F.inline(counted)).where("word IS NOT NULL").select("word", "case_id", "n", "length")
+
+
 def search_cases(spark: SparkSession, folder: str, questions: Sequence[str], k: int = 10) -> DataFrame:
     """The ``k`` cases that fit each distinct question best, of those that share a word with it.
 
@@ -74,8 +86,9 @@ def search_cases(spark: SparkSession, folder: str, questions: Sequence[str], k:
     postings = spark.read.parquet(f"{folder}/postings").where(wanted)
 
     rarity = F.log(1 + (n_cases - F.col("n_cases") + 0.5) / (F.col("n_cases") + 0.5))
-    relative_length = F.col("length") * n_cases / max(n_words, 1)
+    relative_length = F.col("length").cast("double") * n_cases / max(n_words, 1)
     weight = rarity * (SATURATION + 1) * F.col("n") / (F.col("n") + SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * relative_length))
-    fits = asked.join(known, "word").join(postings, "word").groupBy("question", "claim_id", "standard", "job_id").agg(F.round(F.sum(weight), 6).alias("fit"))
-    rank = F.row_number().over(Window.partitionBy("question").orderBy(F.desc("fit"), "claim_id", "standard"))
-    return fits.withColumn("rank", rank).where(F.col("rank") <= k).select("question", "rank", "claim_id", "standard", "job_id", "fit")
+    fits = postings.join(F.broadcast(asked.join(known, "word")), "word").groupBy("question", "case_id").agg(F.round(F.sum(weight), 6).alias("fit"))
+    rank = F.row_number().over(Window.partitionBy("question").orderBy(F.desc("fit"), "case_id"))
+    best = fits.withColumn("rank", rank).where(F.col("rank") <= k)
+    return spark.read.parquet(f"{folder}/cases").join(F.broadcast(best), "case_id").select("question", "rank", "claim_id", "standard", "job_id", "fit")

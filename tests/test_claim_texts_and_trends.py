@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from claimbench.operators import claim_trees, history, label_repair, search
 from test_cases import T0, tables
@@ -111,6 +112,18 @@ def test_questions_are_answered_from_the_index_alone(spark, tmp_path):
     assert {(r["question"], r["rank"], r["claim_id"], r["fit"]) for r in found} == {(q, k, c, round(x, 6)) for q, k, c, x in wanted}
 
 
+def test_long_cases_in_large_indexes_are_ranked(spark, tmp_path):
+    claims = spark.createDataFrame([(c, "p", 1, "uplink " + c, True) for c in "abcd"], CLAIM)
+    jobs, results = scored(spark, dict.fromkeys("abcd", "1"))
+    index = str(tmp_path / "index")
+    search.build_case_index(jobs, results, claims, index)
+    # Lengths times cases go beyond 32 bits.
+    postings = spark.read.parquet(f"{index}/postings").withColumn("length", F.lit(2**30))
+    spark.createDataFrame(postings.collect(), postings.schema).write.mode("overwrite").parquet(f"{index}/postings")
+    found = search.search_cases(spark, index, ["uplink"], 3).orderBy("rank").collect()
+    assert [(r["rank"], r["claim_id"]) for r in found] == [(1, "a"), (2, "b"), (3, "c")]
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
