@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from claimbench.schemas import JOB_RECORD, REQUIRED_JOB_FIELDS
 from claimbench.sources.tables import Tables
 
+#: Jobs of one claim that meet the claim's text in one task; a claim with more is dealt to several.
+BLOCK_JOBS = 20_000
+
 
 def job_records(t: Tables, jobs: DataFrame | None = None) -> DataFrame:
     """One record per (job, result row), and one with null result columns for a job
@@ -37,8 +40,13 @@ def job_records(t: Tables, jobs: DataFrame | None = None) -> DataFrame:
         "implementation_likelihood",
         "implementation_reasoning",
     )
-    # Each long text meets its small partner first and is shuffled once more, to bring both together.
-    joined = j.join(results, "job_uuid", "left").join(claims.join(patents, "patent_id"), "claim_uuid")
+    # A claim may hold a tenth of all jobs, whose texts would meet in one task. There are few such claims.
+    counts = j.groupBy("claim_uuid").agg(F.ceil(F.count("*") / BLOCK_JOBS).cast("int").alias("blocks"))
+    blocks, many = F.coalesce("blocks", F.lit(1)), F.broadcast(counts.where("blocks > 1"))
+    told = j.join(results, "job_uuid", "left").join(many, "claim_uuid", "left").withColumn("block", F.pmod(F.xxhash64("job_uuid"), blocks).cast("int"))
+    worded = claims.join(patents, "patent_id").join(many, "claim_uuid", "left").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    # Each long text has met its small partner and is shuffled once more, to bring both together.
+    joined = told.join(worded, ["claim_uuid", "block"])
     return joined.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in JOB_RECORD.fields])
 
 

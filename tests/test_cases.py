@@ -3,7 +3,9 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from claimbench.operators import records as record_operators
 from claimbench.operators.inspection import inspect_outcome
 from claimbench.operators.joins import project_standards
 from claimbench.operators.metrics import tag_outcomes
@@ -114,6 +116,26 @@ def test_job_records_keep_their_columns_and_invalid_fields_are_named(spark, tmp_
     assert [(r["job_uuid"], r["missing"]) for r in bad] == [("j0", ["publication_number", "job_created_at"])]
 
 
+def test_records_of_a_claim_with_many_jobs_come_from_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(record_operators, "BLOCK_JOBS", 5)
+    rows = base_rows(2)
+    rows["jobs"] = [(f"j{i}", "c0", "m1", "b", T0) for i in range(40)] + [("k", "c1", "m1", "b", T0), ("lost", None, "m1", "b", T0)]
+    rows["job_results"] = [(f"j{i}", "S", "0.9", "why", 0.5, "how") for i in range(40)]
+    t = tables(spark, tmp_path, **rows)
+    # Small tables would otherwise be joined and read in one task whatever the plan.
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in plain}
+    try:
+        for k, v in plain.items():
+            spark.conf.set(k, v)
+        found = job_records(t).select("job_uuid", "claim_text", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted((r["job_uuid"], r["claim_text"]) for r in found) == sorted([(f"j{i}", "claim 0") for i in range(40)] + [("k", "claim 1")])
+    assert len({r["task"] for r in found if r["claim_text"] == "claim 0"}) > 1
+
+
 @pytest.mark.parametrize("offset,expected", [(0, "c0"), (1, "c1"), (2, "c0"), (5, "c0")])
 def test_paging_wraps_past_the_end(spark, tmp_path, offset, expected):
     rows = base_rows(2)
