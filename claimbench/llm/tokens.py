@@ -15,7 +15,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 
 #: Bytes of pieces with their ids kept per process in each of two generations, what a piece takes beside
 #: its text and ids, and letters of the longest piece kept; longer ones hardly ever come again.
-CACHE_BYTES, PIECE_BYTES, LONGEST = 48 << 20, 190, 32
+CACHE_BYTES, PIECE_BYTES, LONGEST = 72 << 20, 190, 32
 
 #: Pieces whose ids, in a row, are those of the text: white space with the letters after it, if
 #: ASCII that is no letter follows, or else with all up to the next white space. Byte-level
